@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from headroom import SERIES_KEYS
-from headroom.session import task_parallelism
+from headroom.session import ship_package, task_parallelism
 
 K = list(SERIES_KEYS)
 
@@ -46,6 +46,7 @@ def map_rows(df: DataFrame, fn: Callable[[pd.Series], dict], new_fields: list[St
     ``fn`` receives one row (a pandas Series) and returns a dict of the new
     fields.  Columns not consumed pass through unchanged.
     """
+    ship_package(df.sparkSession)
     kept = [f for f in df.schema.fields if f.name not in consumed]
     schema = StructType(kept + new_fields)
     kept_names = [f.name for f in kept]

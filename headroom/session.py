@@ -46,3 +46,31 @@ def shared_dir(spark: SparkSession) -> str:
 def task_parallelism(spark: SparkSession, per_core: int = 2) -> int:
     """Partitions for CPU-heavy per-series steps: a few per core of the cluster."""
     return max(1, spark.sparkContext.defaultParallelism * per_core)
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``headroom`` importable in Python workers, once per Spark context.
+
+    Steps that run Python in tasks (model fitting, scoring) call this.  The
+    package is zipped on the driver and distributed by Spark with ``addPyFile``.
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    zip_path = os.path.join(tempfile.mkdtemp(prefix="headroom-pkg-"), "headroom.zip")
+    with zipfile.ZipFile(zip_path, "w", zipfile.ZIP_DEFLATED) as zf:
+        for dirpath, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(dirpath, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(zip_path)
+    _SHIPPED.add(id(sc))
