@@ -61,15 +61,16 @@ def model_window(daily: DataFrame, n: int = HISTORY, keys: list[str] | None = No
 
     Adds ``idx``, ``value`` (truncated toward zero), ``lo``/``hi`` (window
     minimum and maximum, back-test included), ``scaled``, ``n_points``,
-    ``segment`` (``'train'`` for ``idx < floor(0.67 N)``) and ``pos`` (position
-    within the segment).
+    ``last_day``, ``segment`` (``'train'`` for ``idx < floor(0.67 N)``) and
+    ``pos`` (position within the segment).
     """
     keys = keys or K
     w = recent_history(daily, n, keys).withColumn("value", F.col("value").cast("long").cast("double"))
     s = by_series(keys)
     w = (w.withColumn("lo", F.min("value").over(s))
           .withColumn("hi", F.max("value").over(s))
-          .withColumn("n_points", F.count(F.lit(1)).over(s)))
+          .withColumn("n_points", F.count(F.lit(1)).over(s))
+          .withColumn("last_day", F.max("day").over(s)))
     t = train_size(F.col("n_points"))
     w = w.withColumn("scaled", scale(F.col("value"), F.col("lo"), F.col("hi"), zero_range_value=0.0))
     w = w.withColumn("segment", F.when(F.col("idx") < t, F.lit("train")).otherwise(F.lit("backtest")))

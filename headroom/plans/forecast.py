@@ -159,3 +159,52 @@ def top_at_risk(report: DataFrame, k: int = 20) -> DataFrame:
 def run_top_at_risk_series(spark: SparkSession, root: str) -> DataFrame:
     """The 20 series with the least forecast headroom under capacity."""
     return top_at_risk(breach_report(telemetry(spark, root)))
+
+
+def run_lstm_fit(spark: SparkSession, root: str, seed: int = 0) -> DataFrame:
+    """Train each series' LSTM on its scaled recent daily peaks; weights, loss and status."""
+    from headroom.operators import lstm
+    return lstm.lstm_fit(rollup.daily_values(telemetry(spark, root), "peak"), seed=seed)
+
+
+def run_lstm_capacity_forecast(spark: SparkSession, root: str, seed: int = 0) -> DataFrame:
+    """20-day LSTM forecast of daily peaks with each series' capacity."""
+    return forecast_capacity(telemetry(spark, root), "peak", "lstm", seed=seed).forecast
+
+
+def run_lstm_trend_capacity_forecast(spark: SparkSession, root: str, seed: int = 0) -> DataFrame:
+    """20-day LSTM forecast trained on each series' min-to-max ramp, from the ramp's end."""
+    return forecast_capacity(telemetry(spark, root), "peak", "lstm", use_trend=True, seed=seed).forecast
+
+
+def export_input(tel: DataFrame, use_trend: bool = False) -> DataFrame:
+    """The actuals and capacity a later LSTM forecast reads: ``K, [j,] date, value, capacity``."""
+    cap = rollup.series_capacity(tel)
+    daily = rollup.daily_values(tel, "peak")
+    if use_trend:
+        ramp = trend.trend_ramp(daily)
+        return ramp.join(cap, K, "left").select(*K, "j", "date", "value", "capacity")
+    return daily.join(cap, K, "left").select(*K, F.col("day").alias("date"), "value", "capacity")
+
+
+def write_export(rows: DataFrame, out_dir: str, overwrite: bool = False) -> None:
+    """Write exported actuals under ``actual/`` and capacity under ``capacity/``."""
+    out = out_dir.rstrip("/")
+    rows.persist()
+    try:
+        sinks.write_dated_values(rows, f"{out}/actual", overwrite=overwrite)
+        cap = rows.select(*K, "capacity").distinct()
+        sinks.write_capacity(cap, f"{out}/capacity", overwrite=overwrite)
+        sinks.write_series_index(cap, f"{out}/series", overwrite=overwrite)
+    finally:
+        rows.unpersist()
+
+
+def run_lstm_input_export(spark: SparkSession, root: str) -> DataFrame:
+    """Each series' daily peaks and capacity, as exported for a later LSTM forecast."""
+    return export_input(telemetry(spark, root))
+
+
+def run_lstm_trend_input_export(spark: SparkSession, root: str) -> DataFrame:
+    """Each series' min-to-max ramp and capacity, as exported for a later LSTM forecast."""
+    return export_input(telemetry(spark, root), use_trend=True)
