@@ -72,7 +72,7 @@ def train_arrays(arrays: DataFrame, keys: list[str], seed: int = 0, horizon: int
         return {"weights": [float(w) for w in theta], "lo": lo, "hi": hi, "loss": loss,
                 "n_obs": int(len(x)), "status": "ok", "forecast": [float(p * width + lo) for p in scaled]}
 
-    return map_rows(arrays.drop("days"), one, FIT_FIELDS)
+    return map_rows(arrays.drop("days", "n_obs"), one, FIT_FIELDS)
 
 
 def lstm_fit(daily: DataFrame, seed: int = 0, keys: list[str] | None = None,

@@ -208,3 +208,34 @@ def run_lstm_input_export(spark: SparkSession, root: str) -> DataFrame:
 def run_lstm_trend_input_export(spark: SparkSession, root: str) -> DataFrame:
     """Each series' min-to-max ramp and capacity, as exported for a later LSTM forecast."""
     return export_input(telemetry(spark, root), use_trend=True)
+
+
+def run_forecast_model_selection(spark: SparkSession, root: str, seed: int = 0) -> DataFrame:
+    """Per series: ARIMA or LSTM by back-test error on the same days, and the winner's forecast."""
+    from headroom.operators.selection import forecast_model_selection
+    return forecast_model_selection(rollup.daily_values(telemetry(spark, root), "peak"), seed=seed)
+
+
+EXPORT_ROOT = "exports/peak"
+
+
+def exported_points(exports_df: DataFrame, export_root: str = EXPORT_ROOT) -> DataFrame:
+    """``K, day, value``: every loaded line under one export root, as points of its series.
+
+    Repeated lines stay as separate points; a series' points are ordered by
+    ``(date, value)`` when they are collected into arrays.
+    """
+    from headroom.sources import exports as export_files
+    prefix = export_root.rstrip("/") + "/"
+    lines = exports_df.where(F.col("path").startswith(prefix))
+    loaded = export_files.load(lines).where(F.col("root") == export_root.rstrip("/"))
+    return loaded.select(*K, F.col("date").alias("day"), "value")
+
+
+def run_lstm_export_forecast(spark: SparkSession, root: str, seed: int = 0,
+                             export_root: str = EXPORT_ROOT) -> DataFrame:
+    """LSTM forecast of 20 days from exported daily series files (last 120 points)."""
+    from headroom.operators import lstm
+    from headroom.sources.tables import read_table
+    points = exported_points(read_table(spark, root, "actual_exports"), export_root)
+    return lstm.lstm_forecast(points, seed=seed).select(*K, "step", "date", "forecast", "status")
