@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from headroom.functions.parse import parse_day_prefix, parse_double, parse_float
+from headroom.functions.parse import as_day, as_number, day_ok, number_ok
 
 FIELDS = ("cbu", "phub", "cmts", "macdomain", "ts", "capacity", "traffic", "extra")
 
@@ -51,36 +51,51 @@ def scan(lines: DataFrame) -> DataFrame:
             .select("file_name", "line_no", "value"))
 
 
-def split_fields(lines: DataFrame) -> DataFrame:
-    """Add ``fields``: comma-separated parts with trailing empty fields removed."""
-    return lines.withColumn("fields", F.split(F.regexp_replace("value", ",+$", ""), ",", -1))
+def field_count(value) -> "F.Column":
+    """Comma-separated fields once trailing empty fields are removed."""
+    return F.size(F.split(F.regexp_replace(value, ",+$", ""), ",", -1))
+
+
+def field(value, i: int):
+    """Field ``i`` (0-based) of a comma-separated line, without regular expressions.
+
+    When a line has at least ``i + 1`` fields after trailing empty ones are
+    removed, removing them does not change fields ``0 .. i``.
+    """
+    return F.substring_index(F.substring_index(value, ",", i + 1), ",", -1)
 
 
 def parse(lines: DataFrame) -> DataFrame:
-    """Scanned lines with at least 8 fields, typed, with ``reason`` null for good lines.
+    """Scanned lines with at least 8 fields, with numbers typed and ``reason`` null for good lines.
 
     ``reason`` is ``'bad_number'`` when capacity or traffic is not a finite
     double or extra not a float, else ``'bad_date'`` when ``ts`` does not start
     with a real ``M/d/yyyy`` date followed by the end or a space.
     """
-    f = split_fields(scan(lines)).where(F.size("fields") >= 8)
-    typed = f.select(
+    v = F.col("value")
+    f = scan(lines).where(field_count(v) >= 8)
+    fld = [field(v, i) for i in range(8)]
+    numbers_ok = number_ok(fld[5]) & number_ok(fld[6]) & number_ok(fld[7], "float")
+    reason = (F.when(~numbers_ok, F.lit("bad_number"))
+              .when(~day_ok(fld[4]), F.lit("bad_date")))
+    return f.select(
         "file_name", "line_no", "value",
-        *[F.get("fields", i).alias(name) for i, name in enumerate(FIELDS[:5])],
-        parse_double(F.get("fields", 5)).alias("capacity"),
-        parse_double(F.get("fields", 6)).alias("traffic"),
-        parse_float(F.get("fields", 7)).alias("extra"),
-        parse_day_prefix(F.get("fields", 4)).alias("day"),
+        *[fld[i].alias(name) for i, name in enumerate(FIELDS[:5])],
+        as_number(fld[5]).alias("capacity"),
+        as_number(fld[6]).alias("traffic"),
+        as_number(fld[7], "float").alias("extra"),
+        reason.alias("reason"),
     )
-    bad_number = F.col("capacity").isNull() | F.col("traffic").isNull() | F.col("extra").isNull()
-    return typed.withColumn(
-        "reason",
-        F.when(bad_number, F.lit("bad_number")).when(F.col("day").isNull(), F.lit("bad_date")))
+
+
+def typed(parsed: DataFrame) -> DataFrame:
+    """Add ``day`` to good parsed lines (its date is known to be real there)."""
+    return parsed.withColumn("day", as_day(F.col("ts")))
 
 
 def good_rows(parsed: DataFrame) -> DataFrame:
     """Typed telemetry rows of the good lines."""
-    return parsed.where(F.col("reason").isNull()).select(
+    return typed(parsed.where(F.col("reason").isNull())).select(
         "file_name", "line_no", "cbu", "phub", "cmts", "macdomain", "ts", "day",
         "capacity", "traffic", "extra")
 

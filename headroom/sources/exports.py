@@ -14,34 +14,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headroom.functions.parse import parse_day, parse_double
+from headroom.functions.parse import as_day, as_number, day_ok, number_ok
 
 PATH_PATTERN = r"^([^/]*/[^/]*)/([^/]*)/([^/]*)/([^/]*)/(.*?)/_actual/[^/]*$"
 PATH_PARTS = ("root", "cbu", "phub", "cmts", "macdomain")
 
 
 def parse(exports: DataFrame) -> DataFrame:
-    """Exported lines with path parts, typed date and value, and ``reason`` (null when good)."""
+    """Exported lines with path parts, typed value and ``reason`` (null when good)."""
     comma = F.instr("value", ",")
-    date_text = F.when(comma > 0, F.substring_index("value", ",", 1))
-    rest = F.when(comma > 0, F.expr("substring(value, instr(value, ',') + 1)"))
-    df = exports.select(
+    date_text = F.substring_index("value", ",", 1)
+    rest = F.expr("substring(value, instr(value, ',') + 1)")
+    reason = (F.when(comma == 0, F.lit("bad_format"))
+              .when(~day_ok(date_text, whole=True), F.lit("bad_date"))
+              .when(~number_ok(rest), F.lit("bad_value")))
+    return exports.select(
         "path", "line_no", "value",
         *[F.regexp_extract("path", PATH_PATTERN, i + 1).alias(name) for i, name in enumerate(PATH_PARTS)],
-        parse_day(date_text).alias("date"),
-        parse_double(rest).alias("number"),
-        (comma > 0).alias("_has_comma"),
+        date_text.alias("_date_text"),
+        as_number(rest).alias("number"),
+        reason.alias("reason"),
     )
-    reason = (F.when(~F.col("_has_comma"), F.lit("bad_format"))
-              .when(F.col("date").isNull(), F.lit("bad_date"))
-              .when(F.col("number").isNull(), F.lit("bad_value")))
-    return df.withColumn("reason", reason).drop("_has_comma")
 
 
 def load(exports: DataFrame) -> DataFrame:
     """Good lines: ``path, line_no, root, cbu, phub, cmts, macdomain, date, value``."""
     return parse(exports).where(F.col("reason").isNull()).select(
-        "path", "line_no", *PATH_PARTS, "date", F.col("number").alias("value"))
+        "path", "line_no", *PATH_PARTS, as_day(F.col("_date_text")).alias("date"),
+        F.col("number").alias("value"))
 
 
 def errors(exports: DataFrame) -> DataFrame:
