@@ -47,18 +47,31 @@ def arima_fit(daily: DataFrame, keys: list[str] | None = None) -> DataFrame:
     return fits.select(*keys, "c", "phi", "theta", "css", "n_obs", "status")
 
 
-def arima_forecast(daily: DataFrame, horizon: int = HORIZON, keys: list[str] | None = None) -> DataFrame:
-    """``K, step, date, forecast, status, last_day`` continuing each series past its last day."""
+def arima_series_forecast(daily: DataFrame, horizon: int = HORIZON, keys: list[str] | None = None,
+                          carry_max: tuple[str, ...] = ()) -> DataFrame:
+    """One row per series: the fit, ``last_day`` and the ``forecast`` array of ``horizon`` steps."""
+    keys = keys or K
+    return fit_arrays(series_arrays(daily, keys, carry_max=carry_max), horizon=horizon)
+
+
+def explode_forecast(fits: DataFrame, keys: list[str] | None = None, extra: tuple[str, ...] = ()) -> DataFrame:
+    """``K, step, date, forecast, …extra`` from per-series rows with a ``forecast`` array."""
     keys = keys or K
-    fits = fit_arrays(series_arrays(daily, keys), horizon=horizon)
-    return fits.select(*keys, "last_day", "status", F.posexplode("forecast").alias("pos", "forecast")).select(
+    out = fits.select(*keys, "last_day", *extra, F.posexplode("forecast").alias("pos", "forecast"))
+    return out.select(
         *keys,
         (F.col("pos") + 1).cast("int").alias("step"),
         F.date_add("last_day", (F.col("pos") + 1).cast("int")).alias("date"),
-        "forecast", "status", "last_day",
+        "forecast", *extra,
     )
 
 
+def arima_forecast(daily: DataFrame, horizon: int = HORIZON, keys: list[str] | None = None) -> DataFrame:
+    """``K, step, date, forecast, status, last_day`` continuing each series past its last day."""
+    keys = keys or K
+    return explode_forecast(arima_series_forecast(daily, horizon, keys), keys, ("status", "last_day"))
+
+
 SCORE_FIELDS = [
     StructField("fit", ArrayType(DoubleType())),
     StructField("residual", ArrayType(DoubleType())),

@@ -22,20 +22,29 @@ from headroom.session import ship_package, task_parallelism
 K = list(SERIES_KEYS)
 
 
-def series_arrays(daily: DataFrame, keys: list[str] | None = None, n_partitions: int | None = None) -> DataFrame:
-    """``keys, days array<date>, values array<double>, n_obs, last_day`` in day order."""
+def series_arrays(daily: DataFrame, keys: list[str] | None = None, n_partitions: int | None = None,
+                  carry_max: tuple[str, ...] = ()) -> DataFrame:
+    """``keys, days array<date>, values array<double>, n_obs, last_day`` in day order.
+
+    Days with a null ``value`` are left out of the arrays; series without any
+    point are dropped.  Each column in ``carry_max`` is carried along as its
+    maximum over all the series' rows (for example the series' capacity).
+    """
     keys = keys or K
     n = n_partitions or task_parallelism(daily.sparkSession)
+    point = F.when(F.col("value").isNotNull(),
+                   F.struct("day", F.col("value").cast("double").alias("value")))
     pts = (daily.repartition(n, *keys)
            .groupBy(*keys)
-           .agg(F.sort_array(F.collect_list(F.struct("day", F.col("value").cast("double").alias("value"))))
-                .alias("pts")))
+           .agg(F.sort_array(F.collect_list(point)).alias("pts"), *[F.max(c).alias(c) for c in carry_max])
+           .where(F.size("pts") > 0))
     return pts.select(
         *keys,
         F.col("pts.day").alias("days"),
         F.col("pts.value").alias("values"),
         F.size("pts").cast("long").alias("n_obs"),
         F.element_at("pts", -1)["day"].alias("last_day"),
+        *carry_max,
     )
 
 

@@ -23,6 +23,24 @@ def capacity_breach(forecast: DataFrame, keys: list[str], capacity_col: str = "c
     )
 
 
+def breach_of_forecast_array(fits: DataFrame, capacity_col: str = "capacity",
+                             forecast_col: str = "forecast", anchor_col: str = "last_day") -> DataFrame:
+    """The breach check on one row per series holding its forecast as an array.
+
+    Adds ``will_breach``, ``first_breach_date`` (anchor plus the first step
+    strictly above capacity) and ``headroom`` (smallest capacity minus
+    forecast) with array functions on the row itself: no explode, no shuffle.
+    """
+    cap = F.col(capacity_col)
+    over = F.transform(forecast_col, lambda f: f > cap)
+    first = F.array_position(over, True)
+    return (fits
+            .withColumn("will_breach", F.coalesce(F.exists(forecast_col, lambda f: f > cap), F.lit(False)))
+            .withColumn("first_breach_date",
+                        F.when(first > 0, F.date_add(F.col(anchor_col), first.cast("int"))))
+            .withColumn("headroom", F.array_min(F.transform(forecast_col, lambda f: cap - f))))
+
+
 def error_metrics(pred: DataFrame, keys: list[str], prediction: str = "prediction",
                   label: str = "label") -> DataFrame:
     """``keys…, n, mse, rmse`` of predictions against labels."""

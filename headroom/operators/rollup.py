@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from headroom import SERIES_KEYS
-from headroom.sources.telemetry import counted_samples
+from headroom.sources.telemetry import counted_samples, has_traffic
 
 K = list(SERIES_KEYS)
 
@@ -62,6 +62,27 @@ def daily_values(telemetry: DataFrame, base: str = "peak") -> DataFrame:
     raise ValueError(f"unknown base {base!r}; expected one of {BASES} (use raw_series for base 'raw')")
 
 
+def daily_values_with_capacity(telemetry: DataFrame, base: str = "peak") -> DataFrame:
+    """``K, day, value, capacity`` from one scan: the model series and each day's capacity.
+
+    ``value`` is the daily peak or average of the day's counted samples, null
+    on days without one; ``capacity`` is the day's largest non-null capacity
+    over *all* its rows, so the series' all-time capacity (the maximum over its
+    days) comes out of the same aggregation instead of a second scan and a join.
+    """
+    traffic = F.when(has_traffic(), F.col("traffic"))
+    if base == "peak":
+        rows = telemetry.select(*K, "ts", "traffic", "capacity")
+        value = F.when(F.max(traffic).isNotNull(), floor_at_zero(F.max(traffic)))
+    elif base == "average":
+        rows = telemetry.select("sample_id", *K, "ts", "traffic", "capacity").distinct()
+        value = F.avg(traffic)
+    else:
+        raise ValueError(f"unknown base {base!r}; expected one of {BASES}")
+    return rows.withColumn("day", F.to_date("ts")).groupBy(*K, "day").agg(
+        value.alias("value"), F.max("capacity").alias("capacity"))
+
+
 def daily_values_by_base(telemetry: DataFrame) -> DataFrame:
     """``K, base, day, value`` for both bases from one scan, for scoring models of either base."""
     s = counted_samples(telemetry, K + ["sample_id", "ts", "traffic"])
@@ -131,5 +152,4 @@ def raw_series(telemetry: DataFrame) -> DataFrame:
 def series_extract(telemetry: DataFrame, phub: str, cmts: str, macdomain: str) -> DataFrame:
     """All distinct samples of one series, keys matched exactly; nulls and NaN kept."""
     cond = (F.col("phub") == phub) & (F.col("cmts") == cmts) & (F.col("macdomain") == macdomain)
-    return (telemetry.where(cond).select("sample_id", "ts", "traffic", "capacity")
-            .dropDuplicates(["sample_id"]))
+    return telemetry.where(cond).select("sample_id", "ts", "traffic", "capacity").distinct()

@@ -133,21 +133,29 @@ def lag_samples(daily: DataFrame, n: int = HISTORY) -> DataFrame:
     return pairs.select(*K, "segment", F.col("label_day").alias("day"), "features", "label")
 
 
-def series_extremes(daily: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """``K, lo, lo_day, lo_idx, hi, hi_day, hi_idx, n_points``; first occurrence wins ties."""
+def series_extremes(daily: DataFrame, keys: list[str] | None = None,
+                    carry_max: tuple[str, ...] = ()) -> DataFrame:
+    """``K, lo, lo_day, lo_idx, hi, hi_day, hi_idx, n_points``; first occurrence wins ties.
+
+    Rows with a null ``value`` are not points (positions count only points),
+    but columns in ``carry_max`` take their maximum over all rows.
+    """
     keys = keys or K
-    p = positions(daily, keys)
+    has = F.col("value").isNotNull()
+    idx = (F.count("value").over(Window.partitionBy(*keys).orderBy("day")) - 1).cast("int")
+    p = daily.withColumn("idx", idx)
     agg = p.groupBy(*keys).agg(
-        F.min(F.struct("value", "idx", "day")).alias("_lo"),
-        F.max(F.struct(F.col("value"), (-F.col("idx")).alias("nidx"), F.col("day"))).alias("_hi"),
-        F.count(F.lit(1)).alias("n_points"),
-    )
+        F.min(F.when(has, F.struct("value", "idx", "day"))).alias("_lo"),
+        F.max(F.when(has, F.struct(F.col("value"), (-F.col("idx")).alias("nidx"), F.col("day")))).alias("_hi"),
+        F.count("value").alias("n_points"),
+        *[F.max(c).alias(c) for c in carry_max],
+    ).where(F.col("n_points") > 0)
     return agg.select(
         *keys,
         F.col("_lo.value").alias("lo"), F.col("_lo.day").alias("lo_day"), F.col("_lo.idx").alias("lo_idx"),
         F.col("_hi.value").alias("hi"), F.col("_hi.day").alias("hi_day"),
         (-F.col("_hi.nidx")).cast("int").alias("hi_idx"),
-        "n_points",
+        "n_points", *carry_max,
     )
 
 

@@ -45,17 +45,19 @@ def trend_span(daily: DataFrame, keys: list[str] | None = None) -> DataFrame:
     )
 
 
-def trend_ramp(daily: DataFrame, span: str = "days30", keys: list[str] | None = None) -> DataFrame:
+def trend_ramp(daily: DataFrame, span: str = "days30", keys: list[str] | None = None,
+               carry_max: tuple[str, ...] = ()) -> DataFrame:
     """``K, j, date, value``: the ramp of every series with ``n >= 1``.
 
-    Ramps are generated from one row of extremes per series, so the work is
+    Columns in ``carry_max`` ride along as their per-series maximum.  Ramps are
+    generated from one row of extremes per series, so the work is
     proportional to the ramp length (at most about 400 points by the 30-day
     rule, the calendar span otherwise).
     """
     keys = keys or K
     if span not in SPANS:
         raise ValueError(f"unknown span {span!r}; expected one of {SPANS}")
-    ex = series_extremes(daily, keys)
+    ex = series_extremes(daily, keys, carry_max)
     n = days30_span(F.col("lo_day"), F.col("hi_day")) if span == "days30" else \
         calendar_span(F.col("lo_day"), F.col("hi_day"))
     ex = ex.withColumn("n", n).where(F.col("n") >= 1)
@@ -66,9 +68,10 @@ def trend_ramp(daily: DataFrame, span: str = "days30", keys: list[str] | None =
         *keys, F.col("j").cast("int").alias("j"),
         F.date_add(F.col("lo_day"), F.col("j") + 1).alias("date"),
         value.alias("value"),
+        *carry_max,
     )
 
 
-def ramp_as_daily(ramp: DataFrame) -> DataFrame:
+def ramp_as_daily(ramp: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """View a ramp as a daily series ``K, day, value`` so models can be fitted to it."""
-    return ramp.select(*K, F.col("date").alias("day"), "value")
+    return ramp.select(*K, F.col("date").alias("day"), "value", *carry)

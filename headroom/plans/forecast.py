@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from headroom import SERIES_KEYS
 from headroom.operators import arima, rollup, trend
-from headroom.operators.evaluate import capacity_breach
+from headroom.operators.arrays import series_arrays
+from headroom.operators.evaluate import breach_of_forecast_array
 from headroom.operators.series import HORIZON
 from headroom.plans.rollups import telemetry
 from headroom.sources import sinks
@@ -27,18 +28,41 @@ MODELS = ("arima", "lstm")
 
 @dataclass
 class ForecastRun:
-    """The three outputs of a forecast: ``actuals`` (``K, date, value``),
-    ``forecast`` (``K, step, date, forecast, capacity, status``) and
-    ``capacity`` (``K, capacity``)."""
+    """A forecast of every series.
+
+    ``fits`` holds one row per series: its key, ``last_day``, ``capacity``,
+    ``status`` and the ``forecast`` array.  ``actuals`` is the fitted series
+    (``K, date, value``).  :attr:`forecast`, :attr:`capacity` and
+    :attr:`breaches` are views of ``fits``.
+    """
 
     actuals: DataFrame
-    forecast: DataFrame
-    capacity: DataFrame
+    fits: DataFrame
+
+    @property
+    def forecast(self) -> DataFrame:
+        """``K, step, date, forecast, capacity, status``."""
+        return arima.explode_forecast(self.fits, K, ("capacity", "status"))
+
+    @property
+    def capacity(self) -> DataFrame:
+        """``K, capacity`` of every forecast series."""
+        return self.fits.select(*K, "capacity")
+
+    @property
+    def breaches(self) -> DataFrame:
+        """``K, capacity, last_day, will_breach, first_breach_date, headroom, status``."""
+        return breach_of_forecast_array(self.fits).select(
+            *K, "capacity", "last_day", "will_breach", "first_breach_date", "headroom", "status")
 
     def write(self, out_dir: str, overwrite: bool = False, forecast: bool = True) -> None:
-        """Write ``actual/``, ``predict/``, ``capacity/`` and the ``series/`` index."""
+        """Write ``actual/``, ``predict/``, ``capacity/`` and the ``series/`` index.
+
+        The per-series fits are kept for the duration of the writes so the
+        models run once for all outputs.
+        """
         out = out_dir.rstrip("/")
-        self.actuals.persist()
+        self.fits.persist()
         try:
             sinks.write_dated_values(self.actuals, f"{out}/actual", overwrite=overwrite)
             if forecast:
@@ -47,15 +71,21 @@ class ForecastRun:
             sinks.write_capacity(self.capacity, f"{out}/capacity", overwrite=overwrite)
             sinks.write_series_index(self.capacity, f"{out}/series", overwrite=overwrite)
         finally:
-            self.actuals.unpersist()
+            self.fits.unpersist()
 
 
 def model_input(tel: DataFrame, base: str = "peak", use_trend: bool = False,
                 span: str = "days30") -> DataFrame:
-    """``K, day, value``: the daily series, or its trend ramp with ``use_trend``."""
-    daily = rollup.daily_values(tel, base)
+    """``K, day, value, capacity``: the daily series (or its trend ramp) and the capacity.
+
+    Without ``use_trend`` days without a counted sample carry a null value (they
+    only contribute capacity); the ramp carries the series' capacity on every
+    point.
+    """
+    daily = rollup.daily_values_with_capacity(tel, base)
     if use_trend:
-        return trend.ramp_as_daily(trend.trend_ramp(daily, span=span))
+        ramp = trend.trend_ramp(daily, span=span, carry_max=("capacity",))
+        return trend.ramp_as_daily(ramp, carry=("capacity",))
     return daily
 
 
@@ -66,20 +96,21 @@ def forecast_capacity(tel: DataFrame, base: str = "peak", model: str = "arima",
     ``base`` is ``'peak'`` or ``'average'``; ``model`` is ``'arima'`` or
     ``'lstm'``.  The forecast continues from the last day of the fitted series
     (the ramp's end in trend mode).  Capacity is the largest non-null capacity
-    of all the series' rows.
+    of all the series' rows.  The plan reads telemetry once: capacity rides
+    along in the daily aggregation and in the per-series arrays.
     """
     if model not in MODELS:
         raise ValueError(f"unknown model {model!r}; expected one of {MODELS}")
     series_in = model_input(tel, base, use_trend, span)
-    capacity = rollup.series_capacity(tel)
+    arrays = series_arrays(series_in, K, carry_max=("capacity",))
     if model == "arima":
-        fc = arima.arima_forecast(series_in, horizon)
+        fits = arima.fit_arrays(arrays, horizon=horizon)
     else:
         from headroom.operators import lstm
-        fc = lstm.lstm_forecast(series_in, horizon=horizon, seed=seed)
-    fc = fc.join(capacity, K, "left").select(*K, "step", "date", "forecast", "capacity", "status")
-    actuals = series_in.select(*K, F.col("day").alias("date"), "value")
-    return ForecastRun(actuals, fc, capacity)
+        fits = lstm.train_arrays(arrays, K, seed=seed, horizon=horizon).withColumn(
+            "status", F.when(F.col("status") == "ok", F.lit("ok")).otherwise(F.lit("last_value")))
+    actuals = series_in.where(F.col("value").isNotNull()).select(*K, F.col("day").alias("date"), "value")
+    return ForecastRun(actuals, fits)
 
 
 def run_arima_fit(spark: SparkSession, root: str) -> DataFrame:
@@ -112,14 +143,7 @@ def breach_report(tel: DataFrame, horizon: int = HORIZON) -> DataFrame:
 
     ``K, capacity, last_day, will_breach, first_breach_date, headroom, status``.
     """
-    daily = rollup.daily_values(tel, "peak")
-    fc = arima.arima_forecast(daily, horizon)
-    cap = rollup.series_capacity(tel)
-    joined = fc.join(cap, K, "left")
-    br = capacity_breach(joined, K)
-    meta = fc.groupBy(*K).agg(F.max("last_day").alias("last_day"), F.max("status").alias("status"))
-    return br.join(meta, K).select(*K, "capacity", "last_day", "will_breach", "first_breach_date",
-                                   "headroom", "status")
+    return forecast_capacity(tel, "peak", "arima", horizon=horizon).breaches
 
 
 def run_capacity_breach_report(spark: SparkSession, root: str) -> DataFrame:

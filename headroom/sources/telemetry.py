@@ -23,26 +23,29 @@ def counted_samples(telemetry: DataFrame, columns: list[str] | None = None, dedu
     """Samples that count: traffic present, one row per ``sample_id``, with ``day``.
 
     The traffic filter runs before the de-duplication so it reaches the Parquet
-    scan; that is safe because copies of a sample are identical.  ``columns``
-    narrows the rows before the shuffle.  Pass ``dedupe=False`` for rollups that
-    copies cannot change (maximum, minimum, distinct days): the shuffle on
-    ``sample_id`` is then skipped entirely.
+    scan; that is safe because copies of a sample are identical.  For the same
+    reason the de-duplication is a ``distinct`` over the narrowed columns (with
+    ``sample_id`` among them): every column is a grouping key, so it stays a
+    hash aggregation with a map-side partial step, where keeping the first row
+    per ``sample_id`` would need a sort-based aggregate.  Pass ``dedupe=False``
+    for rollups that copies cannot change (maximum, minimum, distinct days): the
+    shuffle is then skipped entirely.
     """
     cols = columns or K + ["sample_id", "ts", "capacity", "traffic"]
     if "sample_id" not in cols and dedupe:
         cols = ["sample_id"] + cols
     df = telemetry.where(has_traffic()).select(*cols)
     if dedupe:
-        df = df.dropDuplicates(["sample_id"])
+        df = df.distinct()
     return df.withColumn("day", F.to_date("ts"))
 
 
 def distinct_samples(telemetry: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """One row per ``sample_id`` whatever its traffic, with ``day``."""
+    """One row per ``sample_id`` whatever its traffic, with ``day`` (copies are identical)."""
     cols = columns or telemetry.columns
     if "sample_id" not in cols:
         cols = ["sample_id"] + cols
-    return telemetry.select(*cols).dropDuplicates(["sample_id"]).withColumn("day", F.to_date("ts"))
+    return telemetry.select(*cols).distinct().withColumn("day", F.to_date("ts"))
 
 
 def select_series(telemetry: DataFrame, phub: str | None = None, cmts: str | None = None,

@@ -62,7 +62,7 @@ class RollupTable:
             return False
         counted = (batch.where(has_traffic())
                    .select(*K, "sample_id", "ts", "traffic", "capacity")
-                   .dropDuplicates(["sample_id"])
+                   .distinct()
                    .withColumn("day", F.to_date("ts")))
         counted = counted.withColumn("month", (F.year("day") * 100 + F.month("day")).cast("int"))
         earlier = [b for b in self.committed() if b < batch_id]
