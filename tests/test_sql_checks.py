@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from headroom.plans import ingest, models, quality, rollups, series_jobs
+from headroom.plans import ingest, models, models_sql, quality, rollups, series_jobs
 from tests.oracle import assert_same
 
 CHECKED = [
@@ -24,6 +24,18 @@ CHECKED = [
 ]
 
 
+SCORED = ["lstm_model_predict", "lstm_model_forecast", "lstm_model_replay_forecast", "backtest_error",
+          "forecast_timeline", "arima_model_forecast", "capacity_breach"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", SCORED)
+def test_model_scoring_matches_sql(spark, name, folder):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    df = getattr(models, f"run_{name}")(spark, root)
+    assert_same(df, root, getattr(models_sql, f"{name.upper()}_SQL"))
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("module,name", CHECKED, ids=[n for _, n in CHECKED])
 def test_matches_sql(spark, module, name, folder):
