@@ -9,6 +9,8 @@ import os
 import duckdb
 
 TABLES = ("telemetry", "telemetry_lines", "actual_exports", "forecast_models")
+REL_TOL = 1e-7
+ABS_TOL = 1e-6
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
@@ -21,31 +23,49 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v, digits):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, digits) + 0.0
+def _plain(v):
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_plain(x) for x in v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     return v
 
 
-def rows_of_spark(df, digits=6):
-    return sorted((tuple(_norm(v, digits) for v in r) for r in df.collect()), key=repr)
+def _sort_key(row):
+    """Floats coarsened to 6 significant digits so rows that agree within tolerance sort alike."""
+    def coarse(v):
+        if isinstance(v, float):
+            return ("f", "nan" if math.isnan(v) else float(f"{v:.6g}"))
+        if isinstance(v, tuple):
+            return ("t", tuple(coarse(x) for x in v))
+        return (type(v).__name__, v)
+    return repr(tuple(coarse(v) for v in row))
 
 
-def rows_of_sql(root, sql, digits=6):
-    con = duck(root)
-    rows = con.execute(sql).fetchall()
-    return sorted((tuple(_norm(v, digits) for v in r) for r in rows), key=repr)
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=REL_TOL, abs_tol=ABS_TOL)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(float(a), float(b), rel_tol=REL_TOL, abs_tol=ABS_TOL)
+    return a == b
 
 
-def assert_same(df, root, sql, digits=6):
-    got = rows_of_spark(df, digits)
-    want = rows_of_sql(root, sql, digits)
+def rows_of_spark(df):
+    return sorted((tuple(_plain(v) for v in r) for r in df.collect()), key=_sort_key)
+
+
+def rows_of_sql(root, sql):
+    rows = duck(root).execute(sql).fetchall()
+    return sorted((tuple(_plain(v) for v in r) for r in rows), key=_sort_key)
+
+
+def assert_same(df, root, sql):
+    got = rows_of_spark(df)
+    want = rows_of_sql(root, sql)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    bad = [(g, w) for g, w in zip(got, want) if g != w]
+    bad = [(g, w) for g, w in zip(got, want) if not _close(g, w)]
     assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from headroom.plans import ingest, models, models_sql, quality, rollups, series_jobs
+from headroom.plans import arima_sql, forecast, ingest, models, models_sql, quality, rollups, series_jobs
 from tests.oracle import assert_same
 
 CHECKED = [
@@ -28,6 +28,19 @@ SCORED = ["lstm_model_predict", "lstm_model_forecast", "lstm_model_replay_foreca
           "forecast_timeline", "arima_model_forecast", "capacity_breach"]
 
 
+FITTED = ["arima_fit", "arima_capacity_forecast", "arima_average_capacity_forecast",
+          "arima_trend_capacity_forecast", "arima_backtest_error", "capacity_breach_report",
+          "hub_breach_summary", "top_at_risk_series"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", FITTED)
+def test_arima_jobs_match_sql(spark, name, folder):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    df = getattr(forecast, f"run_{name}")(spark, root)
+    assert_same(df, root, getattr(arima_sql, f"{name.upper()}_SQL"))
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", SCORED)
 def test_model_scoring_matches_sql(spark, name, folder):
