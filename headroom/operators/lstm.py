@@ -28,13 +28,21 @@ K = list(SERIES_KEYS)
 REPLAY_HORIZON = 100
 
 
-def window_arrays(values: np.ndarray, n: int = HISTORY):
-    """Window values (truncated), bounds, scaled values and the training pairs."""
-    v = np.trunc(np.asarray(values, float)[-n:])
-    lo, hi = float(v.min()), float(v.max())
+def window_arrays(values: np.ndarray, n: int = HISTORY, truncate: bool = True, fit_on: str = "window"):
+    """Window values, bounds, scaled values and the training pairs of one series.
+
+    The window is the last ``n`` values, truncated toward zero unless
+    ``truncate=False``; the bounds come from the whole window, or from its
+    training part with ``fit_on='train'``.
+    """
+    v = np.asarray(values, float)[-n:]
+    if truncate:
+        v = np.trunc(v)
+    t = (TRAIN_PERCENT * len(v)) // 100
+    fitted = v if fit_on == "window" or t == 0 else v[:t]
+    lo, hi = float(fitted.min()), float(fitted.max())
     rng = hi - lo if hi != lo else 1.0
     s = (v - lo) / rng
-    t = (TRAIN_PERCENT * len(v)) // 100
     x = s[0:max(t - 2, 0)]
     y = s[1:max(t - 1, 1)] if t >= 3 else s[0:0]
     return v, lo, hi, s, x, y
@@ -52,7 +60,7 @@ FIT_FIELDS = [
 
 
 def train_arrays(arrays: DataFrame, keys: list[str], seed: int = 0, horizon: int = 0,
-                 epochs: int = lstm_net.EPOCHS) -> DataFrame:
+                 epochs: int = lstm_net.EPOCHS, truncate: bool = True, fit_on: str = "window") -> DataFrame:
     """Train one network per row of :func:`series_arrays` and forecast ``horizon`` steps.
 
     Rows without a training pair get status ``'no_data'`` (null weights) and a
@@ -61,7 +69,7 @@ def train_arrays(arrays: DataFrame, keys: list[str], seed: int = 0, horizon: int
     key_names = list(keys)
 
     def one(row):
-        v, lo, hi, s, x, y = window_arrays(row["values"])
+        v, lo, hi, s, x, y = window_arrays(row["values"], truncate=truncate, fit_on=fit_on)
         if len(x) == 0:
             return {"weights": None, "lo": lo, "hi": hi, "loss": None, "n_obs": 0, "status": "no_data",
                     "forecast": [float(v[-1])] * horizon}
@@ -76,22 +84,24 @@ def train_arrays(arrays: DataFrame, keys: list[str], seed: int = 0, horizon: int
 
 
 def lstm_fit(daily: DataFrame, seed: int = 0, keys: list[str] | None = None,
-             epochs: int = lstm_net.EPOCHS) -> DataFrame:
+             epochs: int = lstm_net.EPOCHS, truncate: bool = True, fit_on: str = "window") -> DataFrame:
     """``K, weights, lo, hi, loss, n_obs, status`` for every series with a point."""
     keys = keys or K
-    fits = train_arrays(series_arrays(daily, keys), keys, seed=seed, horizon=0, epochs=epochs)
+    fits = train_arrays(series_arrays(daily, keys), keys, seed=seed, horizon=0, epochs=epochs,
+                        truncate=truncate, fit_on=fit_on)
     return fits.select(*keys, "weights", "lo", "hi", "loss", "n_obs", "status")
 
 
 def lstm_forecast(daily: DataFrame, horizon: int = HORIZON, seed: int = 0,
-                  keys: list[str] | None = None) -> DataFrame:
+                  keys: list[str] | None = None, truncate: bool = True, fit_on: str = "window") -> DataFrame:
     """``K, step, date, forecast, status, last_day``: train, then forecast recursively.
 
     Status is ``'ok'``, or ``'last_value'`` when the series has no training
     pair (the forecast then repeats the last window value).
     """
     keys = keys or K
-    fits = train_arrays(series_arrays(daily, keys), keys, seed=seed, horizon=horizon)
+    fits = train_arrays(series_arrays(daily, keys), keys, seed=seed, horizon=horizon,
+                        truncate=truncate, fit_on=fit_on)
     out = fits.select(
         *keys, "last_day",
         F.when(F.col("status") == "ok", F.lit("ok")).otherwise(F.lit("last_value")).alias("status"),

@@ -56,23 +56,32 @@ def train_size(n: Column) -> Column:
     return F.floor(n * TRAIN_PERCENT / F.lit(100)).cast("int")
 
 
-def model_window(daily: DataFrame, n: int = HISTORY, keys: list[str] | None = None) -> DataFrame:
+FIT_ON = ("window", "train")
+
+
+def model_window(daily: DataFrame, n: int = HISTORY, keys: list[str] | None = None,
+                 truncate: bool = True, fit_on: str = "window") -> DataFrame:
     """The LSTM input window: last ``n`` points, truncated, split and scaled.
 
-    Adds ``idx``, ``value`` (truncated toward zero), ``lo``/``hi`` (window
-    minimum and maximum, back-test included), ``scaled``, ``n_points``,
+    Adds ``idx``, ``value`` (truncated toward zero unless ``truncate=False``),
+    ``lo``/``hi`` (minimum and maximum over the whole window, back-test
+    included, or over the training part only with ``fit_on='train'``),
+    ``scaled``, ``n_points``,
     ``last_day``, ``segment`` (``'train'`` for ``idx < floor(0.67 N)``) and
     ``pos`` (position within the segment).
     """
     keys = keys or K
-    w = recent_history(daily, n, keys).withColumn("value", F.col("value").cast("long").cast("double"))
+    if fit_on not in FIT_ON:
+        raise ValueError(f"unknown fit_on {fit_on!r}; expected one of {FIT_ON}")
+    w = recent_history(daily, n, keys)
+    if truncate:
+        w = w.withColumn("value", F.col("value").cast("long").cast("double"))
     s = by_series(keys)
-    w = (w.withColumn("lo", F.min("value").over(s))
-          .withColumn("hi", F.max("value").over(s))
-          .withColumn("n_points", F.count(F.lit(1)).over(s))
-          .withColumn("last_day", F.max("day").over(s)))
+    w = w.withColumn("n_points", F.count(F.lit(1)).over(s)).withColumn("last_day", F.max("day").over(s))
     t = train_size(F.col("n_points"))
-    w = w.withColumn("scaled", scale(F.col("value"), F.col("lo"), F.col("hi"), zero_range_value=0.0))
+    fitted = F.col("value") if fit_on == "window" else F.when(F.col("idx") < t, F.col("value"))
+    w = w.withColumn("lo", F.min(fitted).over(s)).withColumn("hi", F.max(fitted).over(s))
+    w = w.withColumn("scaled", scale(F.col("value"), F.col("lo"), F.col("hi")))
     w = w.withColumn("segment", F.when(F.col("idx") < t, F.lit("train")).otherwise(F.lit("backtest")))
     return w.withColumn("pos", F.when(F.col("idx") < t, F.col("idx")).otherwise(F.col("idx") - t).cast("int"))
 

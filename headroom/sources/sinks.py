@@ -28,16 +28,21 @@ def _mode(overwrite: bool) -> str:
     return "overwrite" if overwrite else "errorifexists"
 
 
+ISO_DATE = "yyyy-MM-dd"
+US_DATE = "MM/dd/yyyy"        # the padded month/day/year of the collector exports
+
+
 def write_dated_values(df: DataFrame, path: str, date_col: str = "date", value_col: str = "value",
-                       keys: list[str] | None = None, overwrite: bool = False) -> None:
+                       keys: list[str] | None = None, overwrite: bool = False,
+                       date_format: str = ISO_DATE) -> None:
     """Write ``date,value`` rows per series under ``path/series_id=…/``.
 
     Rows are hash-partitioned by series so each series lands in one file, and
-    sorted by date within it.
+    sorted by date within it.  ``date_format`` is a Spark datetime pattern.
     """
     keys = keys or K
     out = (df.select(series_id(keys).alias("series_id"),
-                     F.date_format(F.col(date_col), "yyyy-MM-dd").alias("date"),
+                     F.date_format(F.col(date_col), date_format).alias("date"),
                      F.col(value_col).cast("double").alias("value"), F.col(date_col).alias("_d"))
            .repartition("series_id").sortWithinPartitions("series_id", "_d").drop("_d"))
     out.write.mode(_mode(overwrite)).partitionBy("series_id").csv(path)

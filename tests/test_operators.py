@@ -194,3 +194,14 @@ def test_registered_lstm_row_counts(spark):
     x = 0.0
     first = [r for r in pred if r.segment == "train" and r.day == dt.date(2018, 1, 2)][0]
     assert np.isclose(first.prediction, (0.5 * np.tanh(0.5 * np.tanh(x))) * 119)
+
+
+def test_window_options(spark):
+    d = daily(spark, [1.5, 2.5, 3.5, 10.5])
+    plain = series.model_window(d, truncate=False).orderBy("idx").collect()
+    assert [r.value for r in plain] == [1.5, 2.5, 3.5, 10.5]
+    train_only = series.model_window(d, fit_on="train").orderBy("idx").collect()
+    # floor(0.67 * 4) = 2 training points: bounds 1 and 2, so 10 scales far above 1
+    assert (train_only[0].lo, train_only[0].hi) == (1.0, 2.0) and train_only[3].scaled == 9.0
+    v, lo, hi, s, x, y = lstm.window_arrays(np.array([1.5, 2.5, 3.5, 10.5]), fit_on="train")
+    assert (lo, hi) == (1.0, 2.0) and s[-1] == 9.0
