@@ -98,21 +98,19 @@ def score_models(models: DataFrame, arrays: DataFrame, horizon: int = HORIZON,
                 "forecast": [float(v) for v in f]}
 
     scored = map_rows(joined, one, SCORE_FIELDS, consumed=("values",))
-    fits = scored.select(
-        "model_id",
-        F.posexplode(F.arrays_zip("days", "fit", "residual")).alias("idx", "p"),
-    ).select(
-        "model_id", F.col("idx").cast("int").alias("idx"), F.col("p.days").alias("day"),
-        F.lit("fit").alias("kind"), F.col("p.fit").alias("value"), F.col("p.residual").alias("residual"),
-    )
-    fc = scored.select(
-        "model_id", "n_obs", "last_day", F.posexplode("forecast").alias("pos", "value"),
-    ).select(
-        "model_id", (F.col("n_obs") + F.col("pos")).cast("int").alias("idx"),
-        F.date_add("last_day", (F.col("pos") + 1).cast("int")).alias("day"),
-        F.lit("forecast").alias("kind"), "value", F.lit(None).cast("double").alias("residual"),
-    )
-    return fits.unionByName(fc)
+    # fit rows and forecast rows come out of one explode, so the scoring runs once
+    fit_rows = F.transform(
+        F.arrays_zip("days", "fit", "residual"),
+        lambda z, i: F.struct(i.cast("int").alias("idx"), z["days"].alias("day"), F.lit("fit").alias("kind"),
+                              z["fit"].alias("value"), z["residual"].alias("residual")))
+    forecast_rows = F.transform(
+        "forecast",
+        lambda f, i: F.struct((F.col("n_obs") + i).cast("int").alias("idx"),
+                              F.date_add(F.col("last_day"), (i + 1).cast("int")).alias("day"),
+                              F.lit("forecast").alias("kind"), f.alias("value"),
+                              F.lit(None).cast("double").alias("residual")))
+    return scored.select("model_id", F.explode(F.concat(fit_rows, forecast_rows)).alias("r")).select(
+        "model_id", "r.idx", "r.day", "r.kind", "r.value", "r.residual")
 
 
 BACKTEST_FIELDS = [

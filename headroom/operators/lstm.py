@@ -14,7 +14,7 @@ dropped.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField
 
@@ -192,20 +192,29 @@ def model_replay_forecast(models: DataFrame, daily_by_base: DataFrame,
 
 
 def forecast_timeline(models: DataFrame, daily_by_base: DataFrame, horizon: int = HORIZON) -> DataFrame:
-    """Actuals, train fit, back-test fit and forecast of each model on one dated axis."""
+    """Actuals, train fit, back-test fit and forecast of each model on one dated axis.
+
+    One pass over the model windows: a point's fit is the network applied to
+    the previous point of its segment (points ``1 .. M-2`` of a segment are
+    labels), and the last window point also emits the dated forecast rows.
+    """
     w = model_windows(models, daily_by_base)
-    pairs = lag_pairs(w, feature="value", keys=["model_id"])
-    x = _model_scaled(F.get("features", 0))
-    fits = pairs.select(
-        "model_id", F.col("label_day").alias("date"), "segment",
-        _model_unscaled(lstm_net.net_column(x, F.col("weights"))).alias("prediction"))
-    fits = fits.groupBy("model_id", "date").agg(
-        F.max(F.when(F.col("segment") == "train", F.col("prediction"))).alias("train_fit"),
-        F.max(F.when(F.col("segment") == "backtest", F.col("prediction"))).alias("backtest_fit"))
-    actual = w.select("model_id", F.col("day").alias("date"), F.col("value").alias("actual"))
-    past = actual.join(fits, ["model_id", "date"], "left").withColumn("forecast", F.lit(None).cast("double"))
-    fc = model_forecast(models, daily_by_base, horizon).select(
-        "model_id", "date", F.lit(None).cast("double").alias("actual"),
-        F.lit(None).cast("double").alias("train_fit"), F.lit(None).cast("double").alias("backtest_fit"),
-        "forecast")
-    return past.select("model_id", "date", "actual", "train_fit", "backtest_fit", "forecast").unionByName(fc)
+    seg = Window.partitionBy("model_id", "segment").orderBy("pos")
+    m = F.count(F.lit(1)).over(Window.partitionBy("model_id", "segment"))
+    prev = F.lag("value").over(seg)
+    fit = F.when((F.col("pos") >= 1) & (F.col("pos") <= m - 2),
+                 _model_unscaled(lstm_net.net_column(_model_scaled(prev), F.col("weights"))))
+    w = w.withColumn("_fit", fit)
+    null = F.lit(None).cast("double")
+    point = F.array(F.struct(
+        F.col("day").alias("date"), F.col("value").alias("actual"),
+        F.when(F.col("segment") == "train", F.col("_fit")).alias("train_fit"),
+        F.when(F.col("segment") == "backtest", F.col("_fit")).alias("backtest_fit"),
+        null.alias("forecast")))
+    ahead = _recursive(_model_scaled(F.col("value")), F.col("weights"), horizon)
+    future = F.transform(ahead, lambda p, i: F.struct(
+        F.date_add(F.col("last_day"), (i + 1).cast("int")).alias("date"), null.alias("actual"),
+        null.alias("train_fit"), null.alias("backtest_fit"), _model_unscaled(p).alias("forecast")))
+    rows = F.when(F.col("idx") == F.col("n_points") - 1, F.concat(point, future)).otherwise(point)
+    return w.select("model_id", F.explode(rows).alias("r")).select(
+        "model_id", "r.date", "r.actual", "r.train_fit", "r.backtest_fit", "r.forecast")

@@ -135,11 +135,14 @@ def capacity_changes(telemetry: DataFrame) -> DataFrame:
     sample, as the last sample of the series' previous day with one (from the
     per-day summaries).
     """
-    s = distinct_samples(telemetry, K + ["sample_id", "ts", "capacity"]).where(F.col("capacity").isNotNull())
+    # the day filter is stated explicitly so both branches below share one shuffle
+    s = (distinct_samples(telemetry, K + ["sample_id", "ts", "capacity"])
+         .where(F.col("capacity").isNotNull() & F.col("day").isNotNull()))
     in_day = Window.partitionBy(*K, "day").orderBy("ts", "sample_id")
-    s = s.withColumn("_prev", F.lag("capacity").over(in_day))
-    last_of_day = s.groupBy(*K, "day").agg(
-        F.max_by("capacity", F.struct("ts", "sample_id")).alias("_last"))
+    s = (s.withColumn("_prev", F.lag("capacity").over(in_day))
+          .withColumn("_is_last", F.lead("sample_id").over(in_day).isNull()))
+    # the last sample of each day comes from the same window, so both branches share its shuffle
+    last_of_day = s.where(F.col("_is_last")).select(*K, "day", F.col("capacity").alias("_last"))
     prev_day = last_of_day.select(
         *K, "day", F.lag("_last").over(Window.partitionBy(*K).orderBy("day")).alias("_prev_day"))
     joined = s.join(prev_day, K + ["day"])

@@ -134,14 +134,16 @@ def raw_series(telemetry: DataFrame) -> DataFrame:
     over the (calendar-bounded) daily counts gives each day's offset, and a
     window over one series-day numbers the samples inside it.
     """
-    s = counted_samples(telemetry, K + ["sample_id", "ts", "traffic"])
-    per_day = s.groupBy(*K, "day").agg(F.count(F.lit(1)).alias("n"))
+    # stated explicitly so both branches below carry the same filter and share one shuffle
+    s = counted_samples(telemetry, K + ["sample_id", "ts", "traffic"]).where(F.col("day").isNotNull())
+    within = Window.partitionBy(*K, "day").orderBy("ts", "traffic", "sample_id")
+    numbered = s.withColumn("rn", F.row_number().over(within))
+    # the day sizes come from the same window, so both branches share its shuffle
+    per_day = numbered.groupBy(*K, "day").agg(F.max("rn").alias("n"))
     offsets = per_day.select(
         *K, "day",
         (F.sum("n").over(Window.partitionBy(*K).orderBy("day")) - F.col("n")).alias("offset"),
     )
-    within = Window.partitionBy(*K, "day").orderBy("ts", "traffic", "sample_id")
-    numbered = s.withColumn("rn", F.row_number().over(within))
     return numbered.join(offsets, K + ["day"]).select(
         *K,
         (F.col("offset") + F.col("rn") - 1).cast("int").alias("idx"),
