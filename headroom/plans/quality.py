@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from headroom import SERIES_KEYS
-from headroom.operators import approx, quality, rollup
+from headroom.operators import approx, quality
 from headroom.plans.rollups import COUNTED_SAMPLES_CTE, telemetry
 from headroom.sources.telemetry import counted_samples
 

@@ -7,7 +7,6 @@ Each ``*_SQL`` constant states the same result in plain SQL over the tables
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from headroom import SERIES_KEYS
 from headroom.operators import rollup

@@ -54,15 +54,18 @@ _SHIPPED: set[int] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make ``headroom`` importable in Python workers, once per Spark context.
 
-    Steps that run Python in tasks (model fitting, scoring) call this.  The
-    package is zipped on the driver and distributed by Spark with ``addPyFile``.
+    Steps that run Python in tasks (model fitting, key normalisation, stateful
+    streams) call this.  The package's source is zipped on the driver and
+    distributed by Spark with ``addPyFile``; the zip holds code only.  Where
+    the package is deployed with the job (``--py-files`` or installed on the
+    executors), set ``spark.headroom.shipPackage`` to ``false`` to skip this.
     """
     import os
     import tempfile
     import zipfile
 
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    if id(sc) in _SHIPPED or spark.conf.get("spark.headroom.shipPackage", "true").lower() == "false":
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     zip_path = os.path.join(tempfile.mkdtemp(prefix="headroom-pkg-"), "headroom.zip")
