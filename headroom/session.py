@@ -44,7 +44,14 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def task_parallelism(spark: SparkSession, per_core: int = 2) -> int:
-    """Partitions for CPU-heavy per-series steps: a few per core of the cluster."""
+    """Partitions for CPU-heavy per-series steps: a few per core of the cluster.
+
+    ``spark.headroom.modelPartitions`` overrides it, for example under dynamic
+    allocation, where few executors may be up when the plan is made.
+    """
+    fixed = spark.conf.get("spark.headroom.modelPartitions", None)
+    if fixed:
+        return max(1, int(fixed))
     return max(1, spark.sparkContext.defaultParallelism * per_core)
 
 
