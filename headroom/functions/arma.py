@@ -16,6 +16,7 @@ import numpy as np
 THETA_GRID = np.arange(-99, 100) / 100.0
 MIN_POINTS = 5
 TIE_TOLERANCE = 1e-9      # relative css difference treated as a tie
+NOISE_FLOOR = 1e-12       # css differences below this share of sum(y^2) are rounding noise
 SINGULAR_TOLERANCE = 1e-10
 
 
@@ -30,7 +31,8 @@ def fit_css(y: np.ndarray) -> tuple[float, float, float, float, str]:
 
     Fewer than 5 points, non-finite values or a singular system give the mean
     model (``status 'mean'``).  Among grid points the lowest css wins; css
-    values within a relative 1e-9 of the best tie, and ties go to the smaller
+    values within a relative 1e-9 of the best tie (or within rounding noise of
+    it, for series the model fits exactly), and ties go to the smaller
     ``|theta|``, then to the positive one.
     """
     y = np.asarray(y, dtype=float)
@@ -65,7 +67,7 @@ def fit_css(y: np.ndarray) -> tuple[float, float, float, float, str]:
     best = css.min()
     if not np.isfinite(best):
         return mean_model(y)
-    tied = css <= best + TIE_TOLERANCE * abs(best)
+    tied = css <= best + TIE_TOLERANCE * abs(best) + NOISE_FLOOR * float(np.sum(y * y))
     # smallest |theta| first, then the positive one
     order = np.lexsort((-th, np.abs(th)))
     k = next(i for i in order if tied[i])

@@ -19,7 +19,7 @@ def css_fit_sql(src: str, prefix: str) -> str:
     and ``{prefix}fc`` (``sid, step, f``) for the series in CTE ``src``."""
     p = prefix
     return f"""
-{p}n AS (SELECT sid, count(*) AS n, avg(value) AS mean_y FROM {src} GROUP BY sid),
+{p}n AS (SELECT sid, count(*) AS n, avg(value) AS mean_y, sum(value * value) AS sum_sq FROM {src} GROUP BY sid),
 {p}ser AS (SELECT s.sid, s.idx, s.value FROM {src} s JOIN {p}n USING (sid) WHERE {p}n.n >= 5),
 {p}grid AS (SELECT CAST(k AS DOUBLE) / 100.0 AS theta FROM range(-99, 100) r(k)),
 {p}g AS (
@@ -46,9 +46,11 @@ def css_fit_sql(src: str, prefix: str) -> str:
   SELECT g.sid, g.theta, cp.c, cp.phi, sum((g.gy - cp.c * g.g1 - cp.phi * g.gl) ^ 2) AS css
   FROM {p}g g JOIN {p}cp cp USING (sid, theta) GROUP BY g.sid, g.theta, cp.c, cp.phi
 ),
-{p}best AS (SELECT sid, min(css) AS b FROM {p}css GROUP BY sid),
+{p}best AS (SELECT c.sid, min(c.css) AS b, any_value(n.sum_sq) AS sum_sq
+            FROM {p}css c JOIN {p}n n USING (sid) GROUP BY c.sid),
 {p}pick AS (
-  SELECT c.* FROM {p}css c JOIN {p}best USING (sid) WHERE c.css <= {p}best.b + 1e-9 * abs({p}best.b)
+  SELECT c.* FROM {p}css c JOIN {p}best USING (sid)
+  WHERE c.css <= {p}best.b + 1e-9 * abs({p}best.b) + 1e-12 * {p}best.sum_sq
   QUALIFY row_number() OVER (PARTITION BY c.sid ORDER BY abs(c.theta), c.theta DESC) = 1
 ),
 {p}last AS (

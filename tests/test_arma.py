@@ -20,7 +20,7 @@ def brute_force_css(y):
             e[t] = y[t] - (c + phi * y[t - 1] + theta * e[t - 1])
         found.append((float(np.sum(e ** 2)), c, phi, theta))
     best = min(f[0] for f in found)
-    tied = [f for f in found if f[0] <= best + 1e-9 * abs(best)]
+    tied = [f for f in found if f[0] <= best + 1e-9 * abs(best) + 1e-12 * float(np.sum(y * y))]
     css, c, phi, theta = min(tied, key=lambda f: (abs(f[3]), -f[3]))
     return c, phi, theta, css
 
@@ -64,6 +64,12 @@ def test_original_example_is_finite():
     assert np.all(np.isfinite([c, phi, theta, css])) and np.all(np.isfinite(f)) and len(f) == 2
 
 
+def test_exact_fit_ties_go_to_zero_theta():
+    y = np.arange(1.0, 11.0)          # y[t] = 1 + y[t-1]: every theta fits exactly
+    c, phi, theta, css, status = arma.fit_css(y)
+    assert status == "ok" and theta == 0.0 and np.isclose(c, 1) and np.isclose(phi, 1) and css < 1e-9
+
+
 def test_degenerate_series_fall_back_to_the_mean():
     assert arma.fit_css(np.array([3.0, 4.0]))[4] == "mean"
     c, phi, theta, css, status = arma.fit_css(np.full(10, 7.0))
