@@ -140,3 +140,107 @@ def net_column(x: Column, weights: Column) -> Column:
         term = wt(6 * UNITS + j) * o * F.tanh(i * g)
         total = term if total is None else total + term
     return total + wt(7 * UNITS)
+
+
+# ---- many series at once ---------------------------------------------------------------------
+
+def _split_many(theta: np.ndarray):
+    u = UNITS
+    cols = [theta[:, k * u:(k + 1) * u][:, None, :] for k in range(7)]
+    return (*cols, theta[:, 7 * u][:, None])
+
+
+def _grad_many(theta: np.ndarray, x: np.ndarray, y: np.ndarray, ok: np.ndarray) -> np.ndarray:
+    """Mean-squared-error gradients of ``S`` networks, each on its own batch.
+
+    ``x``, ``y`` and ``ok`` are ``(S, B)``; slots where ``ok`` is false are
+    padding and contribute nothing.  Every reduction runs over an axis of fixed
+    length (the batch width or the units), so each series' gradient does not
+    depend on which other series share the call.
+    """
+    wi, wg, wo, bi, bg, bo, w, b = _split_many(theta)
+    xc = x[:, :, None]
+    i = _sigmoid(xc * wi + bi)
+    g = np.tanh(xc * wg + bg)
+    o = _sigmoid(xc * wo + bo)
+    tc = np.tanh(i * g)
+    h = o * tc
+    p = (h * w).sum(axis=2) + b
+    n = np.maximum(ok.sum(axis=1), 1)[:, None]
+    dp = np.where(ok, 2.0 * (p - y) / n, 0.0)
+    dh = dp[:, :, None] * w
+    dc = dh * o * (1.0 - tc * tc)
+    dai = dc * g * i * (1.0 - i)
+    dag = dc * i * (1.0 - g * g)
+    dao = dh * tc * o * (1.0 - o)
+    return np.concatenate([
+        (dai * xc).sum(axis=1), (dag * xc).sum(axis=1), (dao * xc).sum(axis=1),
+        dai.sum(axis=1), dag.sum(axis=1), dao.sum(axis=1),
+        (h * dp[:, :, None]).sum(axis=1), dp.sum(axis=1)[:, None],
+    ], axis=1)
+
+
+def predict_many(theta: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """Outputs of ``S`` networks (rows of ``theta``) for inputs ``x`` of shape ``(S, B)``."""
+    wi, wg, wo, bi, bg, bo, w, b = _split_many(theta)
+    xc = x[:, :, None]
+    i = _sigmoid(xc * wi + bi)
+    g = np.tanh(xc * wg + bg)
+    o = _sigmoid(xc * wo + bo)
+    return (o * np.tanh(i * g) * w).sum(axis=2) + b
+
+
+def train_many(xs: list[np.ndarray], ys: list[np.ndarray], rngs: list[np.random.Generator],
+               epochs: int = EPOCHS, batch: int = BATCH) -> tuple[np.ndarray, np.ndarray]:
+    """Train one network per series in lock step; returns weights ``(S, 36)`` and final losses.
+
+    Each series keeps its own generator (initial weights, then one shuffle per
+    epoch), its own mini-batches and its own Adam step count; a series with
+    fewer batches simply stops updating earlier in each epoch.  The result for
+    a series is the same whichever series are trained beside it.
+    """
+    s_count = len(xs)
+    sizes = np.array([len(x) for x in xs])
+    width = int(sizes.max()) if s_count else 0
+    n_batches = -(-sizes // batch)
+    slots = int(n_batches.max()) * batch if s_count else 0
+    xm = np.zeros((s_count, width))
+    ym = np.zeros((s_count, width))
+    for k in range(s_count):
+        xm[k, :sizes[k]] = xs[k]
+        ym[k, :sizes[k]] = ys[k]
+    theta = np.stack([init_weights(r) for r in rngs]) if s_count else np.zeros((0, N_WEIGHTS))
+    m = np.zeros_like(theta)
+    v = np.zeros_like(theta)
+    steps = np.zeros(s_count)
+    rows = np.arange(s_count)[:, None]
+    for _ in range(epochs):
+        order = np.zeros((s_count, slots), dtype=np.int64)
+        valid = np.zeros((s_count, slots), dtype=bool)
+        for k in range(s_count):
+            order[k, :sizes[k]] = rngs[k].permutation(sizes[k])
+            valid[k, :sizes[k]] = True
+        for start in range(0, slots, batch):
+            idx = order[:, start:start + batch]
+            ok = valid[:, start:start + batch]
+            active = ok.any(axis=1)
+            grad = _grad_many(theta, xm[rows, idx], ym[rows, idx], ok)
+            steps = steps + active
+            m = np.where(active[:, None], BETA1 * m + (1 - BETA1) * grad, m)
+            v = np.where(active[:, None], BETA2 * v + (1 - BETA2) * grad * grad, v)
+            t = np.maximum(steps, 1)[:, None]
+            m_hat = m / (1 - BETA1 ** t)
+            v_hat = v / (1 - BETA2 ** t)
+            theta = np.where(active[:, None], theta - LEARNING_RATE * m_hat / (np.sqrt(v_hat) + EPSILON), theta)
+    losses = np.array([float(np.mean((predict(theta[k], xs[k]) - ys[k]) ** 2)) for k in range(s_count)])
+    return theta, losses
+
+
+def recursive_forecast_many(theta: np.ndarray, x0: np.ndarray, h: int) -> np.ndarray:
+    """``(S, h)`` scaled predictions, each fed back as the next input of its own network."""
+    out = np.empty((len(x0), h))
+    x = np.asarray(x0, float)[:, None]
+    for k in range(h):
+        x = predict_many(theta, x)
+        out[:, k] = x[:, 0]
+    return out

@@ -73,3 +73,31 @@ def map_rows(df: DataFrame, fn: Callable[[pd.Series], dict], new_fields: list[St
             yield out
 
     return df.mapInPandas(run, schema)
+
+
+def map_batches(df: DataFrame, fn: Callable[[pd.DataFrame], dict], new_fields: list[StructField],
+                consumed: tuple[str, ...] = ("values",)) -> DataFrame:
+    """Like :func:`map_rows`, but ``fn`` receives a whole Arrow batch of rows.
+
+    ``fn`` returns a dict mapping each new field to a list with one value per
+    row, so NumPy work can run over all the batch's series at once.
+    """
+    ship_package(df.sparkSession)
+    kept = [f for f in df.schema.fields if f.name not in consumed]
+    schema = StructType(kept + new_fields)
+    kept_names = [f.name for f in kept]
+    new_names = [f.name for f in new_fields]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            if pdf.empty:
+                yield pd.DataFrame({c: [] for c in kept_names + new_names})
+                continue
+            pdf = pdf.reset_index(drop=True)
+            results = fn(pdf)
+            out = pdf[kept_names]
+            for name in new_names:
+                out[name] = results[name]
+            yield out
+
+    return df.mapInPandas(run, schema)

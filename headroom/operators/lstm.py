@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, St
 
 from headroom import SERIES_KEYS
 from headroom.functions import lstm_net
-from headroom.operators.arrays import map_rows, series_arrays
+from headroom.operators.arrays import map_batches, series_arrays
 from headroom.operators.series import HISTORY, HORIZON, TRAIN_PERCENT, lag_pairs, model_window, scale, unscale
 
 K = list(SERIES_KEYS)
@@ -63,24 +63,42 @@ def train_arrays(arrays: DataFrame, keys: list[str], seed: int = 0, horizon: int
                  epochs: int = lstm_net.EPOCHS, truncate: bool = True, fit_on: str = "window") -> DataFrame:
     """Train one network per row of :func:`series_arrays` and forecast ``horizon`` steps.
 
-    Rows without a training pair get status ``'no_data'`` (null weights) and a
-    forecast that repeats the last window value.
+    All series of an Arrow batch train together in NumPy (each with its own
+    seed, shuffles and optimiser state, so results do not depend on the
+    batching).  Rows without a training pair get status ``'no_data'`` (null
+    weights) and a forecast that repeats the last window value.
     """
     key_names = list(keys)
 
-    def one(row):
-        v, lo, hi, s, x, y = window_arrays(row["values"], truncate=truncate, fit_on=fit_on)
-        if len(x) == 0:
-            return {"weights": None, "lo": lo, "hi": hi, "loss": None, "n_obs": 0, "status": "no_data",
-                    "forecast": [float(v[-1])] * horizon}
-        rng = lstm_net.key_seed(seed, tuple(row[k] for k in key_names))
-        theta, loss = lstm_net.train(x, y, rng, epochs=epochs)
-        scaled = lstm_net.recursive_forecast(theta, s[-1], horizon)
-        width = hi - lo if hi != lo else 1.0
-        return {"weights": [float(w) for w in theta], "lo": lo, "hi": hi, "loss": loss,
-                "n_obs": int(len(x)), "status": "ok", "forecast": [float(p * width + lo) for p in scaled]}
-
-    return map_rows(arrays.drop("days", "n_obs"), one, FIT_FIELDS)
+    def run(pdf):
+        windows = [window_arrays(v, truncate=truncate, fit_on=fit_on) for v in pdf["values"]]
+        trained = [k for k, w in enumerate(windows) if len(w[4]) > 0]
+        rngs = [lstm_net.key_seed(seed, tuple(pdf[c].iloc[k] for c in key_names)) for k in trained]
+        theta, losses = lstm_net.train_many([windows[k][4] for k in trained], [windows[k][5] for k in trained],
+                                            rngs, epochs=epochs)
+        ahead = lstm_net.recursive_forecast_many(theta, np.array([windows[k][3][-1] for k in trained]), horizon)
+        out = {name: [] for name in ("weights", "lo", "hi", "loss", "n_obs", "status", "forecast")}
+        row_of = {k: j for j, k in enumerate(trained)}
+        for k, (v, lo, hi, s, x, y) in enumerate(windows):
+            out["lo"].append(lo)
+            out["hi"].append(hi)
+            if k in row_of:
+                j = row_of[k]
+                width = hi - lo if hi != lo else 1.0
+                out["weights"].append([float(w) for w in theta[j]])
+                out["loss"].append(float(losses[j]))
+                out["n_obs"].append(int(len(x)))
+                out["status"].append("ok")
+                out["forecast"].append([float(p * width + lo) for p in ahead[j]])
+            else:
+                out["weights"].append(None)
+                out["loss"].append(None)
+                out["n_obs"].append(0)
+                out["status"].append("no_data")
+                out["forecast"].append([float(v[-1])] * horizon)
+        return out
+
+    return map_batches(arrays.drop("days", "n_obs"), run, FIT_FIELDS)
 
 
 def lstm_fit(daily: DataFrame, seed: int = 0, keys: list[str] | None = None,

@@ -52,3 +52,19 @@ def test_spark_expression_matches_numpy(spark):
     got = df.select("x", "w", lstm_net.net_column(F.col("x"), F.col("w")).alias("p")).collect()
     for r in got:
         assert np.isclose(r.p, lstm_net.predict(np.array(r.w), np.array([r.x]))[0], rtol=1e-12, atol=1e-12)
+
+
+def test_training_many_series_matches_training_each():
+    rng = np.random.default_rng(4)
+    xs, ys, keys = [], [], []
+    for k in range(12):
+        s = rng.uniform(size=int(rng.integers(2, 80)))
+        xs.append(s[:-1])
+        ys.append(s[1:])
+        keys.append(("p", str(k), "m"))
+    together, losses = lstm_net.train_many(xs, ys, [lstm_net.key_seed(2, k) for k in keys])
+    for k in range(12):
+        alone, loss = lstm_net.train(xs[k], ys[k], lstm_net.key_seed(2, keys[k]))
+        assert np.allclose(together[k], alone, rtol=0, atol=1e-12) and np.isclose(losses[k], loss)
+    subset, _ = lstm_net.train_many(xs[3:7], ys[3:7], [lstm_net.key_seed(2, k) for k in keys[3:7]])
+    assert np.array_equal(subset, together[3:7])
