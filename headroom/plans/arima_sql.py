@@ -197,3 +197,8 @@ SELECT keys.phub, keys.cmts, keys.macdomain, count(*) AS n, avg(bt.e ^ 2) AS mse
        max(start.status) AS status
 FROM bt JOIN start USING (sid) JOIN keys USING (sid)
 GROUP BY keys.phub, keys.cmts, keys.macdomain"""
+
+UTILIZATION_FORECAST_SQL = (_forecast_sql(PEAK)
+                            + " SELECT phub, cmts, macdomain, step, date, forecast, capacity,"
+                            + " CASE WHEN capacity IS NULL OR capacity = 0 THEN NULL ELSE forecast / capacity END"
+                            + " AS utilization FROM out")

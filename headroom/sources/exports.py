@@ -47,3 +47,21 @@ def load(exports: DataFrame) -> DataFrame:
 def errors(exports: DataFrame) -> DataFrame:
     """Quarantined lines: ``path, line_no, value, reason``."""
     return parse(exports).where(F.col("reason").isNotNull()).select("path", "line_no", "value", "reason")
+
+
+def ingest(exports: DataFrame, out_dir: str) -> tuple[str, str]:
+    """Write loaded lines to ``out_dir/series`` and rejected ones to ``out_dir/quarantine``.
+
+    The parsed lines are staged once below ``out_dir`` and both outputs are
+    split from the staged table; a rerun replaces both outputs.
+    """
+    out = out_dir.rstrip("/")
+    staging = f"{out}/_staging"
+    parse(exports).write.mode("overwrite").parquet(staging)
+    parsed = exports.sparkSession.read.parquet(staging)
+    good = parsed.where(F.col("reason").isNull()).select(
+        "path", "line_no", *PATH_PARTS, as_day(F.col("_date_text")).alias("date"), F.col("number").alias("value"))
+    good.write.mode("overwrite").parquet(f"{out}/series")
+    parsed.where(F.col("reason").isNotNull()).select("path", "line_no", "value", "reason") \
+        .write.mode("overwrite").parquet(f"{out}/quarantine")
+    return f"{out}/series", f"{out}/quarantine"

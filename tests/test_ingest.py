@@ -98,3 +98,11 @@ def test_export_lines(spark):
     assert good[("00001", 3)].macdomain == "CATV/MAC 5" and good[("00001", 3)].root == "exports/peak"
     assert bad == {("00000", 0): "bad_date", ("00001", 0): "bad_value", ("00001", 1): "bad_format",
                    ("00001", 2): "bad_value"}
+
+
+def test_export_ingest_writes_series_and_quarantine(spark):
+    df = spark.createDataFrame(EXPORTS, "path string, line_no int, value string")
+    out = tempfile.mkdtemp(prefix="headroom-exports-")
+    for _ in range(2):
+        good, bad = exports.ingest(df, out)
+    assert spark.read.parquet(good).count() == 4 and spark.read.parquet(bad).count() == 4

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from headroom.plans import arima_sql, forecast, ingest, models, models_sql, quality, rollups, series_jobs
+from headroom.plans import arima_sql, forecast, ingest, models, models_sql, planning, quality, rollups, series_jobs
 from tests.oracle import assert_same
 
 CHECKED = [
@@ -55,3 +55,10 @@ def test_matches_sql(spark, module, name, folder):
     root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     df = getattr(module, f"run_{name}")(spark, root)
     assert_same(df, root, getattr(module, f"{name.upper()}_SQL"))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_planning_views_match_sql(spark, folder):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    assert_same(planning.run_utilization_forecast(spark, root), root, arima_sql.UTILIZATION_FORECAST_SQL)
+    assert_same(planning.run_upgrade_effect(spark, root), root, planning.UPGRADE_EFFECT_SQL)
