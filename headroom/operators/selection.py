@@ -60,13 +60,34 @@ def choose(values: np.ndarray, key: tuple, seed: int, horizon: int) -> dict:
             "n_compared": int(len(days)), "forecast": [float(f) for f in fc]}
 
 
+def model_comparison(daily: DataFrame, horizon: int = HORIZON, seed: int = 0) -> DataFrame:
+    """One row per series: ``K, model, arima_rmse, lstm_rmse, n_compared, last_day, forecast``."""
+    arrays = series_arrays(daily)
+    return map_rows(arrays.drop("days"),
+                    lambda r: choose(r["values"], tuple(r[k] for k in K), seed, horizon), SELECT_FIELDS)
+
+
 def forecast_model_selection(daily: DataFrame, horizon: int = HORIZON, seed: int = 0) -> DataFrame:
     """``K, model, arima_rmse, lstm_rmse, n_compared, step, date, forecast``."""
-    arrays = series_arrays(daily)
-    chosen = map_rows(arrays.drop("days"),
-                      lambda r: choose(r["values"], tuple(r[k] for k in K), seed, horizon), SELECT_FIELDS)
+    chosen = model_comparison(daily, horizon, seed)
     out = chosen.select(*K, "model", "arima_rmse", "lstm_rmse", "n_compared", "last_day",
                         F.posexplode("forecast").alias("pos", "forecast"))
     return out.select(*K, "model", "arima_rmse", "lstm_rmse", "n_compared",
                       (F.col("pos") + 1).cast("int").alias("step"),
                       F.date_add("last_day", (F.col("pos") + 1).cast("int")).alias("date"), "forecast")
+
+
+def accuracy_by_hub(daily: DataFrame, seed: int = 0) -> DataFrame:
+    """Per ``phub``: series compared, mean back-test RMSE of each model, and how often each wins.
+
+    Only series where both models were scored on the same days count.
+    """
+    cmp = model_comparison(daily, horizon=0, seed=seed).where(
+        F.col("arima_rmse").isNotNull() & F.col("lstm_rmse").isNotNull())
+    return cmp.groupBy("phub").agg(
+        F.count(F.lit(1)).alias("n_series"),
+        F.avg("arima_rmse").alias("arima_mean_rmse"),
+        F.avg("lstm_rmse").alias("lstm_mean_rmse"),
+        F.count(F.when(F.col("model") == "arima", F.lit(1))).alias("arima_wins"),
+        F.count(F.when(F.col("model") == "lstm", F.lit(1))).alias("lstm_wins"),
+    )

@@ -90,3 +90,9 @@ SELECT phub, cmts, macdomain, change_day, old_capacity, new_capacity,
        avg(CASE WHEN day >= change_day THEN peak END) / new_capacity AS utilization_after
 FROM j GROUP BY phub, cmts, macdomain, change_day, old_capacity, new_capacity
 """
+
+
+def run_forecast_accuracy_by_hub(spark: SparkSession, root: str, seed: int = 0) -> DataFrame:
+    """Back-test RMSE of ARIMA and LSTM per hub on the same days, and how often each wins."""
+    from headroom.operators.selection import accuracy_by_hub
+    return accuracy_by_hub(rollup.daily_values(telemetry(spark, root), "peak"), seed=seed)

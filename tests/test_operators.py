@@ -205,3 +205,19 @@ def test_window_options(spark):
     assert (train_only[0].lo, train_only[0].hi) == (1.0, 2.0) and train_only[3].scaled == 9.0
     v, lo, hi, s, x, y = lstm.window_arrays(np.array([1.5, 2.5, 3.5, 10.5]), fit_on="train")
     assert (lo, hi) == (1.0, 2.0) and s[-1] == 9.0
+
+
+def test_accuracy_by_hub_counts_each_compared_series_once(spark):
+    from headroom.operators.selection import accuracy_by_hub, model_comparison
+    rng = np.random.default_rng(8)
+    frames = [daily(spark, 50 + 10 * np.sin(np.arange(60) / 4) + rng.normal(size=60), key=(hub, f"c{k}", "m"))
+              for hub in ("H1", "H2") for k in range(3)]
+    frames.append(daily(spark, [1.0, 2.0, 3.0], key=("H1", "short", "m")))
+    d = frames[0]
+    for f in frames[1:]:
+        d = d.unionByName(f)
+    per_series = model_comparison(d, horizon=0).collect()
+    assert {r.cmts for r in per_series if r.lstm_rmse is None} == {"short"}
+    hubs = {r.phub: r for r in accuracy_by_hub(d).collect()}
+    assert hubs["H1"].n_series == 3 and hubs["H2"].n_series == 3
+    assert all(h.arima_wins + h.lstm_wins == h.n_series for h in hubs.values())
