@@ -194,7 +194,7 @@ def model_forecast(models: DataFrame, daily_by_base: DataFrame, horizon: int = H
 
 def model_replay_forecast(models: DataFrame, daily_by_base: DataFrame,
                           horizon: int = REPLAY_HORIZON) -> DataFrame:
-    """The original job's forecast: re-score the window's first points as future days.
+    """Replay forecast: re-score the window's first points and date them as future days.
 
     Takes the first ``min(N, h)`` window points; point ``s`` (``s <= min(N, h) - 3``)
     gives step ``s + 1``, dated the last window day plus ``s + 1``.

@@ -1,7 +1,6 @@
 """Synthetic trend ramps: a climb from a series' minimum to its maximum.
 
-The ramp length follows the 30-day-month rule of the original job (years and
-direction ignored):  ``dm = M2 - M1``,
+The ramp length follows a 30-day-month rule (years and direction ignored):  ``dm = M2 - M1``,
 ``n = 30 - D1 + D2 + (30 * dm if dm >= 2 else 0)``, where ``D``/``M`` are day
 of month and month of the minimum's and maximum's days.  ``span='calendar'``
 counts real days instead.  Point ``j = 0 .. n-1`` is dated ``lo_day + j + 1``

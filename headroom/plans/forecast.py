@@ -1,8 +1,8 @@
 """Capacity forecasting jobs: fit per-series models and report future breaches.
 
-:func:`forecast_capacity` is the one entry point for the four modes of the
-original job (ARIMA or LSTM, on the daily series or on its synthetic trend
-ramp) over every series at once.  It returns the actuals, the dated forecast
+:func:`forecast_capacity` is the one entry point for the four forecast modes
+(ARIMA or LSTM, on the daily series or on its synthetic trend ramp) over
+every series at once.  It returns the actuals, the dated forecast
 and the capacity of each series; :meth:`ForecastRun.write` stores them.
 """
 

@@ -58,7 +58,7 @@ def run_lstm_model_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_lstm_model_replay_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """The original job's LSTM forecast: the window's first points re-scored as future days."""
+    """Replay forecast of every registered LSTM model: the window's first points re-scored as future days."""
     return lstm.model_replay_forecast(forecast_models(spark, root), _daily_by_base(spark, root))
 
 

@@ -105,7 +105,7 @@ SELECT phub, cmts, macdomain,
 FROM counted
 """
 
-# The series the original single-series job was run for.
+# The default series to extract: the busiest MAC domain of the sample data.
 EXAMPLE_SERIES = {"phub": "PV07", "cmts": "cmts4417.hxbr", "macdomain": "CATV-MD 12"}
 
 

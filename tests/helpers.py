@@ -1,4 +1,4 @@
-"""Small telemetry tables built inside tests."""
+"""Small telemetry tables built inside tests; every row is made up for the test."""
 
 import datetime as dt
 

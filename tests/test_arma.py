@@ -58,7 +58,7 @@ def test_recovers_known_parameters():
         assert abs(c - 5) < 1.0 and abs(phi - 0.6) < 0.1 and abs(theta - 0.3) < 0.12
 
 
-def test_original_example_is_finite():
+def test_short_spiky_example_is_finite():
     y = np.array([333, 444, 555, 66, 44, 33, 44, 55, 66, 66], dtype=float)
     c, phi, theta, css, status, f = arma.fit_and_forecast(y, 2)
     assert np.all(np.isfinite([c, phi, theta, css])) and np.all(np.isfinite(f)) and len(f) == 2

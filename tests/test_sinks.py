@@ -11,7 +11,7 @@ from headroom.plans.forecast import export_input, forecast_capacity, write_expor
 from headroom.sources import sinks
 from tests.helpers import KEY, series_rows, telemetry
 
-# a MAC domain name longer than a directory name may be, with a slash in it
+# a series key made up for the test: a MAC domain name longer than a directory name may be, with a slash
 LONG = ("PK21", "cmts00005.crtn", "CATV-MD 26 " + "rf-leg/" * 50)
 
 

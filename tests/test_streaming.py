@@ -13,6 +13,7 @@ from tests.helpers import KEY, telemetry
 
 OTHER = ("PG07", "cmts77.ktgc", "CATV-MAC 29")
 
+# telemetry deliveries made up for the test: (sample_id, key, day, hour, capacity, traffic)
 BATCH_1 = [(1, KEY, 0, 0, 100.0, 10.0), (2, KEY, 0, 6, 100.0, 130.0), (3, OTHER, 1, 0, None, 5.0)]
 BATCH_2 = [(2, KEY, 0, 6, 100.0, 130.0),                        # re-delivered in a later batch
            (4, KEY, 0, 9, 150.0, 120.0), (5, KEY, 3, 0, 100.0, None), (6, OTHER, 1, 2, 50.0, 70.0)]
