@@ -174,3 +174,15 @@ def run_trend_ramp_calendar(spark: SparkSession, root: str) -> DataFrame:
 
 
 TREND_RAMP_CALENDAR_SQL = _ramp_sql("(hi_day - lo_day)")
+
+
+# Exported model input: daily peaks (or the ramp) with the series' all-time capacity.
+LSTM_INPUT_EXPORT_SQL = f"""WITH {PEAKS_CTE},
+cap AS (SELECT phub, cmts, macdomain, max(capacity) AS capacity FROM telemetry GROUP BY ALL)
+SELECT p.phub, p.cmts, p.macdomain, p.day AS date, p.value, cap.capacity
+FROM peaks p LEFT JOIN cap USING (phub, cmts, macdomain)"""
+
+LSTM_TREND_INPUT_EXPORT_SQL = f"""WITH ramp AS ({TREND_RAMP_SQL}),
+cap AS (SELECT phub, cmts, macdomain, max(capacity) AS capacity FROM telemetry GROUP BY ALL)
+SELECT r.phub, r.cmts, r.macdomain, r.j, r.date, r.value, cap.capacity
+FROM ramp r LEFT JOIN cap USING (phub, cmts, macdomain)"""

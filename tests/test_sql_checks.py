@@ -57,6 +57,13 @@ def test_matches_sql(spark, module, name, folder):
     assert_same(df, root, getattr(module, f"{name.upper()}_SQL"))
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_exported_inputs_match_sql(spark, folder):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    assert_same(forecast.run_lstm_input_export(spark, root), root, series_jobs.LSTM_INPUT_EXPORT_SQL)
+    assert_same(forecast.run_lstm_trend_input_export(spark, root), root, series_jobs.LSTM_TREND_INPUT_EXPORT_SQL)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_planning_views_match_sql(spark, folder):
     root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
