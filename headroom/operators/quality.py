@@ -3,8 +3,8 @@ business-unit labels, invalid values and capacity changes.
 
 Per-series work is done by aggregations with a map-side partial step, so a
 series holding a large share of all rows is pre-aggregated in every task.
-Ordered per-series work (capacity changes) is split into series-days and
-stitched together over the calendar-bounded daily summaries.
+Ordered per-series work (capacity changes) is split into series-hours and
+stitched together over the calendar-bounded hourly summaries.
 """
 
 from __future__ import annotations
@@ -131,22 +131,22 @@ def capacity_changes(telemetry: DataFrame) -> DataFrame:
     """Samples whose capacity differs from the previous sample of their series.
 
     Order is ``(ts, sample_id)``; samples with null capacity are skipped.  The
-    previous sample is found inside the series-day, or for a day's first
-    sample, as the last sample of the series' previous day with one (from the
-    per-day summaries).
+    previous sample is found inside the series-hour, or for an hour's first
+    sample, as the last sample of the series' previous hour with one (from the
+    per-hour summaries, whose number is bounded by the calendar).
     """
-    # the day filter is stated explicitly so both branches below share one shuffle
+    # the filters are stated explicitly so both branches below share one shuffle
     s = (distinct_samples(telemetry, K + ["sample_id", "ts", "capacity"])
-         .where(F.col("capacity").isNotNull() & F.col("day").isNotNull()))
-    in_day = Window.partitionBy(*K, "day").orderBy("ts", "sample_id")
-    s = (s.withColumn("_prev", F.lag("capacity").over(in_day))
-          .withColumn("_is_last", F.lead("sample_id").over(in_day).isNull()))
-    # the last sample of each day comes from the same window, so both branches share its shuffle
-    last_of_day = s.where(F.col("_is_last")).select(*K, "day", F.col("capacity").alias("_last"))
-    prev_day = last_of_day.select(
-        *K, "day", F.lag("_last").over(Window.partitionBy(*K).orderBy("day")).alias("_prev_day"))
-    joined = s.join(prev_day, K + ["day"])
-    prev = F.coalesce(F.col("_prev"), F.col("_prev_day"))
+         .withColumn("_hour", F.date_trunc("hour", F.col("ts")))
+         .where(F.col("capacity").isNotNull() & F.col("_hour").isNotNull()))
+    in_hour = Window.partitionBy(*K, "_hour").orderBy("ts", "sample_id")
+    s = (s.withColumn("_prev", F.lag("capacity").over(in_hour))
+          .withColumn("_is_last", F.lead("sample_id").over(in_hour).isNull()))
+    last_of_hour = s.where(F.col("_is_last")).select(*K, "_hour", F.col("capacity").alias("_last"))
+    prev_hour = last_of_hour.select(
+        *K, "_hour", F.lag("_last").over(Window.partitionBy(*K).orderBy("_hour")).alias("_prev_hour"))
+    joined = s.join(prev_hour, K + ["_hour"])
+    prev = F.coalesce(F.col("_prev"), F.col("_prev_hour"))
     return joined.where(prev.isNotNull() & (prev != F.col("capacity"))).select(
         "sample_id", *K, F.col("ts").alias("change_ts"), prev.alias("old_capacity"),
         F.col("capacity").alias("new_capacity"))

@@ -130,21 +130,23 @@ def raw_series(telemetry: DataFrame) -> DataFrame:
 
     ``idx`` is the 0-based position in order of ``(day, ts, traffic, sample_id)``.
     A whole-series window would put a heavy series into one task, so positions
-    are built in two bounded steps: a running count of samples per series-day
-    over the (calendar-bounded) daily counts gives each day's offset, and a
-    window over one series-day numbers the samples inside it.
+    are built in two bounded steps: samples are numbered inside their
+    series-hour (hours follow ``ts`` order), and a running count over the
+    per-hour sizes, whose number is bounded by the calendar, gives each hour's
+    offset.
     """
-    # stated explicitly so both branches below carry the same filter and share one shuffle
-    s = counted_samples(telemetry, K + ["sample_id", "ts", "traffic"]).where(F.col("day").isNotNull())
-    within = Window.partitionBy(*K, "day").orderBy("ts", "traffic", "sample_id")
+    # the filter is stated explicitly so both branches below carry it and share one shuffle
+    s = (counted_samples(telemetry, K + ["sample_id", "ts", "traffic"])
+         .withColumn("_hour", F.date_trunc("hour", F.col("ts")))
+         .where(F.col("day").isNotNull() & F.col("_hour").isNotNull()))
+    within = Window.partitionBy(*K, "_hour").orderBy("ts", "traffic", "sample_id")
     numbered = s.withColumn("rn", F.row_number().over(within))
-    # the day sizes come from the same window, so both branches share its shuffle
-    per_day = numbered.groupBy(*K, "day").agg(F.max("rn").alias("n"))
-    offsets = per_day.select(
-        *K, "day",
-        (F.sum("n").over(Window.partitionBy(*K).orderBy("day")) - F.col("n")).alias("offset"),
+    per_hour = numbered.groupBy(*K, "_hour").agg(F.max("rn").alias("n"))
+    offsets = per_hour.select(
+        *K, "_hour",
+        (F.sum("n").over(Window.partitionBy(*K).orderBy("_hour")) - F.col("n")).alias("offset"),
     )
-    return numbered.join(offsets, K + ["day"]).select(
+    return numbered.join(offsets, K + ["_hour"]).select(
         *K,
         (F.col("offset") + F.col("rn") - 1).cast("int").alias("idx"),
         "sample_id", "day", "ts", "traffic",
