@@ -84,3 +84,34 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(zip_path)
     _SHIPPED.add(id(sc))
+
+
+def cluster_settings(total_cores: int, state_store: str = "rocksdb") -> dict[str, str]:
+    """Settings the jobs are planned around, for a cluster with ``total_cores`` task slots.
+
+    * Adaptive execution coalesces small shuffle partitions to about 128 MB,
+      broadcasts join sides measured under 64 MB and splits skewed join
+      partitions, so ``spark.sql.shuffle.partitions`` can be generous (four per
+      core) without tiny tasks.
+    * Scans read 256 MB splits; per-series model work uses two partitions per
+      core (``spark.headroom.modelPartitions``) so fitting is spread evenly.
+    * Arrow batches of 2,000 rows keep a batch of per-series arrays small.
+    * Streaming state lives in RocksDB, since de-duplication keeps every
+      sample id it has seen.
+    """
+    conf = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(max(8, 4 * total_cores)),
+        "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+        "spark.sql.execution.arrow.pyspark.enabled": "true",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
+        "spark.headroom.modelPartitions": str(max(1, 2 * total_cores)),
+    }
+    if state_store == "rocksdb":
+        conf["spark.sql.streaming.stateStore.providerClass"] = (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    return conf

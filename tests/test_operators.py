@@ -221,3 +221,10 @@ def test_accuracy_by_hub_counts_each_compared_series_once(spark):
     hubs = {r.phub: r for r in accuracy_by_hub(d).collect()}
     assert hubs["H1"].n_series == 3 and hubs["H2"].n_series == 3
     assert all(h.arima_wins + h.lstm_wins == h.n_series for h in hubs.values())
+
+
+def test_cluster_settings_scale_with_cores():
+    from headroom.session import cluster_settings
+    conf = cluster_settings(1000)
+    assert conf["spark.sql.shuffle.partitions"] == "4000" and conf["spark.headroom.modelPartitions"] == "2000"
+    assert conf["spark.sql.adaptive.enabled"] == "true"
