@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, Struc
 
 from headroom import SERIES_KEYS
 from headroom.functions import arma, lstm_net
-from headroom.operators.arrays import map_rows, series_arrays
+from headroom.operators.arrays import map_batches, series_arrays
 from headroom.operators.lstm import window_arrays
 from headroom.operators.series import HORIZON
 
@@ -33,38 +33,49 @@ SELECT_FIELDS = [
 ]
 
 
-def choose(values: np.ndarray, key: tuple, seed: int, horizon: int) -> dict:
-    """Compare both models on the shared back-test days and forecast with the winner."""
-    y = np.asarray(values, float)
-    v, lo, hi, s, x, lab = window_arrays(y)
-    n = len(v)
-    t = (67 * n) // 100
-    width = hi - lo if hi != lo else 1.0
-    days = np.arange(t + 1, n - 1)          # back-test label positions the LSTM scores
-    theta = None
-    if len(x) > 0:
-        theta, _ = lstm_net.train(x, lab, lstm_net.key_seed(seed, key))
-    arima_rmse = lstm_rmse = None
-    if len(days) > 0 and t >= 1:
-        _, _, _, _, _, errs = arma.backtest(v, t)
-        arima_rmse = float(np.sqrt(np.mean(errs[days - t] ** 2)))
-        if theta is not None:
-            pred = lstm_net.predict(theta, s[days - 1]) * width + lo
-            lstm_rmse = float(np.sqrt(np.mean((pred - v[days]) ** 2)))
-    use_lstm = arima_rmse is not None and lstm_rmse is not None and lstm_rmse < arima_rmse
-    if use_lstm:
-        fc = lstm_net.recursive_forecast(theta, s[-1], horizon) * width + lo
-    else:
-        fc = arma.fit_and_forecast(y, horizon)[-1]
-    return {"model": "lstm" if use_lstm else "arima", "arima_rmse": arima_rmse, "lstm_rmse": lstm_rmse,
-            "n_compared": int(len(days)), "forecast": [float(f) for f in fc]}
+def choose_batch(pdf, seed: int, horizon: int) -> dict:
+    """Compare both models on the shared back-test days of every series in a batch.
+
+    The LSTMs of all series are trained together (each with its own seed,
+    exactly as for the LSTM forecast); the winner forecasts ``horizon`` days.
+    """
+    out = {f.name: [] for f in SELECT_FIELDS}
+    windows = [window_arrays(np.asarray(v, float)) for v in pdf["values"]]
+    trained = [k for k, w in enumerate(windows) if len(w[4]) > 0]
+    rngs = [lstm_net.key_seed(seed, tuple(pdf[c].iloc[k] for c in K)) for k in trained]
+    theta, _ = lstm_net.train_many([windows[k][4] for k in trained], [windows[k][5] for k in trained], rngs)
+    ahead = lstm_net.recursive_forecast_many(theta, np.array([windows[k][3][-1] for k in trained]), horizon)
+    row_of = {k: j for j, k in enumerate(trained)}
+    for k, (v, lo, hi, s, x, lab) in enumerate(windows):
+        y = np.asarray(pdf["values"].iloc[k], float)
+        n = len(v)
+        t = (67 * n) // 100
+        width = hi - lo if hi != lo else 1.0
+        days = np.arange(t + 1, n - 1)          # back-test label positions the LSTM scores
+        arima_rmse = lstm_rmse = None
+        if len(days) > 0 and t >= 1:
+            errs = arma.backtest(v, t)[-1]
+            arima_rmse = float(np.sqrt(np.mean(errs[days - t] ** 2)))
+            if k in row_of:
+                pred = lstm_net.predict(theta[row_of[k]], s[days - 1]) * width + lo
+                lstm_rmse = float(np.sqrt(np.mean((pred - v[days]) ** 2)))
+        use_lstm = arima_rmse is not None and lstm_rmse is not None and lstm_rmse < arima_rmse
+        if use_lstm:
+            fc = ahead[row_of[k]] * width + lo
+        else:
+            fc = arma.fit_and_forecast(y, horizon)[-1]
+        out["model"].append("lstm" if use_lstm else "arima")
+        out["arima_rmse"].append(arima_rmse)
+        out["lstm_rmse"].append(lstm_rmse)
+        out["n_compared"].append(int(len(days)))
+        out["forecast"].append([float(f) for f in fc])
+    return out
 
 
 def model_comparison(daily: DataFrame, horizon: int = HORIZON, seed: int = 0) -> DataFrame:
     """One row per series: ``K, model, arima_rmse, lstm_rmse, n_compared, last_day, forecast``."""
     arrays = series_arrays(daily)
-    return map_rows(arrays.drop("days"),
-                    lambda r: choose(r["values"], tuple(r[k] for k in K), seed, horizon), SELECT_FIELDS)
+    return map_batches(arrays.drop("days"), lambda pdf: choose_batch(pdf, seed, horizon), SELECT_FIELDS)
 
 
 def forecast_model_selection(daily: DataFrame, horizon: int = HORIZON, seed: int = 0) -> DataFrame:

@@ -228,3 +228,16 @@ def test_cluster_settings_scale_with_cores():
     conf = cluster_settings(1000)
     assert conf["spark.sql.shuffle.partitions"] == "4000" and conf["spark.headroom.modelPartitions"] == "2000"
     assert conf["spark.sql.adaptive.enabled"] == "true"
+
+
+def test_selection_forecasts_with_the_same_models(spark):
+    from headroom.operators.selection import forecast_model_selection
+    rng = np.random.default_rng(9)
+    d = daily(spark, 100 + 40 * np.sin(np.arange(150) / 3) + rng.normal(size=150))
+    sel = {r.step: r for r in forecast_model_selection(d, seed=5).collect()}
+    model = sel[1].model
+    if model == "lstm":
+        other = {r.step: r.forecast for r in lstm.lstm_forecast(d, seed=5).collect()}
+    else:
+        other = {r.step: r.forecast for r in arima.arima_forecast(d).collect()}
+    assert all(sel[k].forecast == other[k] for k in range(1, 21))
