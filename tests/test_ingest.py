@@ -106,3 +106,23 @@ def test_export_ingest_writes_series_and_quarantine(spark):
     for _ in range(2):
         good, bad = exports.ingest(df, out)
     assert spark.read.parquet(good).count() == 4 and spark.read.parquet(bad).count() == 4
+
+
+def test_file_reader_numbers_lines_across_many_blocks(spark):
+    d = tempfile.mkdtemp(prefix="headroom-blocks-")
+    # a made-up collector file large enough to be split into many small blocks
+    lines = [HEADER] + [f"SW0,PL01,cmts77.lndn,CATV-MAC 5,03/{1 + i % 28:02d}/2018 00:00,100,{i},0.1"
+                        for i in range(3000)]
+    with open(os.path.join(d, "big.csv"), "w", newline="") as f:
+        f.write("\n".join(lines) + "\n")
+    old = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        df = csv_lines.read_text_lines(spark, d)
+        assert df.select("file_name").rdd.getNumPartitions() > 10
+        got = {r.line_no: r.value for r in df.collect()}
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    assert got == dict(enumerate(lines))
