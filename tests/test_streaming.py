@@ -89,3 +89,18 @@ def test_late_drop_discards_samples_behind_the_watermark(spark):
         q.stop()
     got = {r.day.day: (r.peak, r.n_rows) for r in jobs.read_late_drop_rollup(spark, table).collect()}
     assert got == {11: (40.0, 1), 10: (35.0, 2)}
+
+
+def test_rollup_table_redoes_a_batch_interrupted_before_its_commit(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="headroom-crash-"), "rollup")
+    t = RollupTable(spark, path)
+    t.merge(telemetry(spark, BATCH_1), 0)
+    t.merge(telemetry(spark, BATCH_2), 1)
+    # simulate a crash after batch 1 wrote its folders but before its commit marker landed
+    t._fs.delete(t._commit_path(1), False)
+    restarted = RollupTable(spark, path)
+    assert restarted.last_committed() == 0
+    assert restarted.merge(telemetry(spark, BATCH_2), 1)
+    want = rollup.daily_rollup(telemetry(spark, BATCH_1 + BATCH_2))
+    got = restarted.read()
+    assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
