@@ -160,18 +160,20 @@ def read_overload_alerts(spark: SparkSession, table_path: str) -> DataFrame:
 # ---- late-dropping rollup ---------------------------------------------------------------------
 
 def late_drop_stream(stream: DataFrame, watermark: str = LATE_WATERMARK) -> DataFrame:
-    """Daily peak per series; samples behind the event-time watermark are discarded.
+    """Daily peak and sample count per series; samples behind the event-time watermark are discarded.
 
     Each day is also a one-day event-time window (on ``ts`` read as a
-    timestamp), so a day's state is dropped once the watermark passes its end.  The maximum is unaffected by
-    re-deliveries, so no de-duplication state is needed.
+    timestamp), so a day's state is dropped once the watermark passes its end.
+    Copies of a sample share its event time, so re-deliveries are dropped
+    within the watermark too, with state that expires the same way.
     """
     counted = (stream.where(has_traffic())
                .withColumn("event_ts", F.col("ts").cast("timestamp"))
-               .withWatermark("event_ts", watermark))
+               .withWatermark("event_ts", watermark)
+               .dropDuplicatesWithinWatermark(["sample_id"]))
     daily = counted.groupBy(*K, F.window("event_ts", "1 day").alias("w"), F.to_date("ts").alias("day")).agg(
-        floor_at_zero(F.max("traffic")).alias("peak"), F.count(F.lit(1)).alias("n_rows"))
-    return daily.select(*K, "day", "peak", "n_rows")
+        floor_at_zero(F.max("traffic")).alias("peak"), F.count(F.lit(1)).alias("n_samples"))
+    return daily.select(*K, "day", "peak", "n_samples")
 
 
 def start_late_drop_rollup(stream: DataFrame, table_path: str, checkpoint: str,
@@ -182,5 +184,5 @@ def start_late_drop_rollup(stream: DataFrame, table_path: str, checkpoint: str,
 
 
 def read_late_drop_rollup(spark: SparkSession, table_path: str) -> DataFrame:
-    """``K, day, peak, n_rows`` as of the last committed batch."""
-    return read_latest(spark, table_path, DAY_KEYS).select(*DAY_KEYS, "peak", "n_rows")
+    """``K, day, peak, n_samples`` as of the last committed batch."""
+    return read_latest(spark, table_path, DAY_KEYS).select(*DAY_KEYS, "peak", "n_samples")

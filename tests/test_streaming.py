@@ -81,13 +81,14 @@ def test_late_drop_discards_samples_behind_the_watermark(spark):
     table, ckpt = os.path.join(d, "table"), os.path.join(d, "ckpt")
     on_time = [(1, KEY, 10, 0, 100.0, 40.0), (2, KEY, 9, 0, 100.0, 30.0)]
     late = [(3, KEY, 1, 0, 100.0, 90.0),      # nine days behind the latest sample: dropped
-            (4, KEY, 9, 6, 100.0, 35.0)]      # within two days: kept
+            (4, KEY, 9, 6, 100.0, 35.0),      # within two days: kept
+            (2, KEY, 9, 0, 100.0, 30.0)]      # a re-delivery: counted once
     for name, rows in (("b1", on_time), ("b2", late)):
         deliver(spark, rows, inbox, name)
         q = jobs.start_late_drop_rollup(telemetry_stream(spark, inbox + "/*"), table, ckpt)
         q.processAllAvailable()
         q.stop()
-    got = {r.day.day: (r.peak, r.n_rows) for r in jobs.read_late_drop_rollup(spark, table).collect()}
+    got = {r.day.day: (r.peak, r.n_samples) for r in jobs.read_late_drop_rollup(spark, table).collect()}
     assert got == {11: (40.0, 1), 10: (35.0, 2)}
 
 
