@@ -96,3 +96,63 @@ def run_forecast_accuracy_by_hub(spark: SparkSession, root: str, seed: int = 0)
     """Back-test RMSE of ARIMA and LSTM per hub on the same days, and how often each wins."""
     from headroom.operators.selection import accuracy_by_hub
     return accuracy_by_hub(rollup.daily_values(telemetry(spark, root), "peak"), seed=seed)
+
+
+UTILIZATION_THRESHOLD = 0.8
+ROLLING_DAYS = 30
+
+
+def headroom_trend(tel: DataFrame, threshold: float = UTILIZATION_THRESHOLD,
+                   days: int = ROLLING_DAYS) -> DataFrame:
+    """Per series: the first day its trailing ``days``-day mean utilization reached ``threshold``.
+
+    Utilization is each day's peak over that day's capacity (days without a
+    capacity are skipped); the trailing mean covers the observed days among
+    the last ``days`` calendar days.  ``K, n_days, max_rolling_utilization,
+    first_day_over, rolling_at_first``; the first day is null when the
+    threshold was never reached.  The window is per series over daily rows, so
+    it is bounded by the calendar.
+    """
+    util = rollup.daily_utilization(tel).where(F.col("utilization").isNotNull())
+    day_no = F.datediff(F.col("day"), F.lit("1970-01-01"))
+    trailing = Window.partitionBy(*K).orderBy(day_no).rangeBetween(-(days - 1), 0)
+    rolled = util.withColumn("rolling", F.avg("utilization").over(trailing))
+    over = F.col("rolling") >= threshold
+    first = F.min(F.when(over, F.struct(F.col("day"), F.col("rolling"))))
+    return rolled.groupBy(*K).agg(
+        F.count(F.lit(1)).alias("n_days"),
+        F.max("rolling").alias("max_rolling_utilization"),
+        first.alias("_first"),
+    ).select(*K, "n_days", "max_rolling_utilization",
+             F.col("_first.day").alias("first_day_over"), F.col("_first.rolling").alias("rolling_at_first"))
+
+
+def run_series_headroom_trend(spark: SparkSession, root: str) -> DataFrame:
+    """The first day each series' 30-day mean utilization reached 80%, from history."""
+    return headroom_trend(telemetry(spark, root))
+
+
+SERIES_HEADROOM_TREND_SQL = """
+WITH c AS (
+  SELECT DISTINCT sample_id, phub, cmts, macdomain, CAST(ts AS DATE) AS day, traffic, capacity
+  FROM telemetry WHERE traffic IS NOT NULL AND NOT isnan(traffic)
+),
+u AS (
+  SELECT phub, cmts, macdomain, day, greatest(max(traffic), 0.0) / max(capacity) AS utilization
+  FROM c GROUP BY phub, cmts, macdomain, day
+  HAVING max(capacity) IS NOT NULL AND max(capacity) <> 0
+),
+r AS (
+  SELECT *, avg(utilization) OVER (PARTITION BY phub, cmts, macdomain ORDER BY day - DATE '1970-01-01'
+                                   RANGE BETWEEN 29 PRECEDING AND CURRENT ROW) AS rolling
+  FROM u
+),
+f AS (
+  SELECT phub, cmts, macdomain, day AS first_day_over, rolling AS rolling_at_first FROM r WHERE rolling >= 0.8
+  QUALIFY row_number() OVER (PARTITION BY phub, cmts, macdomain ORDER BY day) = 1
+)
+SELECT phub, cmts, macdomain, count(*) AS n_days, max(rolling) AS max_rolling_utilization,
+       any_value(f.first_day_over) AS first_day_over, any_value(f.rolling_at_first) AS rolling_at_first
+FROM r LEFT JOIN f USING (phub, cmts, macdomain)
+GROUP BY phub, cmts, macdomain
+"""

@@ -69,3 +69,4 @@ def test_planning_views_match_sql(spark, folder):
     root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_same(planning.run_utilization_forecast(spark, root), root, arima_sql.UTILIZATION_FORECAST_SQL)
     assert_same(planning.run_upgrade_effect(spark, root), root, planning.UPGRADE_EFFECT_SQL)
+    assert_same(planning.run_series_headroom_trend(spark, root), root, planning.SERIES_HEADROOM_TREND_SQL)
