@@ -38,14 +38,30 @@ LATE_WATERMARK = "2 days"
 
 # ---- ingest ---------------------------------------------------------------------------------
 
-def start_ingest(stream: DataFrame, table_path: str, checkpoint: str) -> StreamingQuery:
+def _dedupe(stream: DataFrame, redelivery_window: str | None) -> DataFrame:
+    """Drop re-delivered samples: exactly, or within a bounded re-delivery window.
+
+    Without a window every sample id seen so far stays in the state.  With one
+    (say ``"30 days"``), ids are kept only that long after the latest arrival
+    time seen, bounding the state; a copy arriving later would count again.
+    """
+    if redelivery_window is None:
+        return stream.dropDuplicates(["sample_id"])
+    return (stream.withColumn("_arrival", F.col("ingest_ts").cast("timestamp"))
+            .withWatermark("_arrival", redelivery_window)
+            .dropDuplicatesWithinWatermark(["sample_id"])
+            .drop("_arrival"))
+
+
+def start_ingest(stream: DataFrame, table_path: str, checkpoint: str,
+                 redelivery_window: str | None = None) -> StreamingQuery:
     """Append every sample once to ``table_path``, dropping ids already written.
 
     Nothing else is filtered: late rows, null or negative traffic and key
     variants are kept as they are.  The ids seen so far are streaming state in
     the checkpoint, so a restart neither loses nor repeats rows.
     """
-    return (stream.dropDuplicates(["sample_id"])
+    return (_dedupe(stream, redelivery_window)
             .writeStream.format("parquet").outputMode("append")
             .option("checkpointLocation", checkpoint)
             .start(table_path))
@@ -58,9 +74,13 @@ def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
 
 # ---- daily rollup ---------------------------------------------------------------------------
 
-def daily_rollup_stream(stream: DataFrame) -> DataFrame:
-    """Running daily aggregates per series over counted samples, re-deliveries dropped."""
-    counted = stream.where(has_traffic()).dropDuplicates(["sample_id"])
+def daily_rollup_stream(stream: DataFrame, redelivery_window: str | None = None) -> DataFrame:
+    """Running daily aggregates per series over counted samples, re-deliveries dropped.
+
+    No sample is dropped for lateness: the only watermark, if any, is on
+    arrival time and bounds the de-duplication state (see :func:`_dedupe`).
+    """
+    counted = _dedupe(stream.where(has_traffic()), redelivery_window)
     return (counted.withColumn("day", F.to_date("ts")).groupBy(*DAY_KEYS).agg(
         floor_at_zero(F.max("traffic")).alias("peak"),
         F.avg("traffic").alias("average"),
@@ -68,9 +88,10 @@ def daily_rollup_stream(stream: DataFrame) -> DataFrame:
         F.max("capacity").alias("capacity")))
 
 
-def start_daily_rollup(stream: DataFrame, table_path: str, checkpoint: str) -> StreamingQuery:
+def start_daily_rollup(stream: DataFrame, table_path: str, checkpoint: str,
+                       redelivery_window: str | None = None) -> StreamingQuery:
     """Keep the daily rollup current in ``table_path``, one update log folder per batch."""
-    return (daily_rollup_stream(stream).writeStream.outputMode("update")
+    return (daily_rollup_stream(stream, redelivery_window).writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint)
             .foreachBatch(batch_writer(table_path)).start())
 

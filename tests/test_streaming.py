@@ -105,3 +105,17 @@ def test_rollup_table_redoes_a_batch_interrupted_before_its_commit(spark):
     want = rollup.daily_rollup(telemetry(spark, BATCH_1 + BATCH_2))
     got = restarted.read()
     assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
+
+
+def test_bounded_redelivery_window_still_counts_copies_once(spark):
+    d = tempfile.mkdtemp(prefix="headroom-window-")
+    inbox = os.path.join(d, "inbox")
+    deliver(spark, BATCH_1, inbox, "b1")
+    deliver(spark, BATCH_2, inbox, "b2")
+    q = jobs.start_daily_rollup(telemetry_stream(spark, inbox + "/*"), os.path.join(d, "table"),
+                                os.path.join(d, "ckpt"), redelivery_window="30 days")
+    q.processAllAvailable()
+    q.stop()
+    got = jobs.read_daily_rollup(spark, os.path.join(d, "table"))
+    want = rollup.daily_rollup(telemetry(spark, BATCH_1 + BATCH_2))
+    assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
