@@ -62,7 +62,8 @@ def daily_values(telemetry: DataFrame, base: str = "peak") -> DataFrame:
     raise ValueError(f"unknown base {base!r}; expected one of {BASES} (use raw_series for base 'raw')")
 
 
-def daily_values_with_capacity(telemetry: DataFrame, base: str = "peak") -> DataFrame:
+def daily_values_with_capacity(telemetry: DataFrame, base: str = "peak",
+                               keys: list[str] | None = None) -> DataFrame:
     """``K, day, value, capacity`` from one scan: the model series and each day's capacity.
 
     ``value`` is the daily peak or average of the day's counted samples, null
@@ -70,16 +71,17 @@ def daily_values_with_capacity(telemetry: DataFrame, base: str = "peak") -> Data
     over *all* its rows, so the series' all-time capacity (the maximum over its
     days) comes out of the same aggregation instead of a second scan and a join.
     """
+    keys = list(keys or K)
     traffic = F.when(has_traffic(), F.col("traffic"))
     if base == "peak":
-        rows = telemetry.select(*K, "ts", "traffic", "capacity")
+        rows = telemetry.select(*keys, "ts", "traffic", "capacity")
         value = F.when(F.max(traffic).isNotNull(), floor_at_zero(F.max(traffic)))
     elif base == "average":
-        rows = telemetry.select("sample_id", *K, "ts", "traffic", "capacity").distinct()
+        rows = telemetry.select("sample_id", *keys, "ts", "traffic", "capacity").distinct()
         value = F.avg(traffic)
     else:
         raise ValueError(f"unknown base {base!r}; expected one of {BASES}")
-    return rows.withColumn("day", F.to_date("ts")).groupBy(*K, "day").agg(
+    return rows.withColumn("day", F.to_date("ts")).groupBy(*keys, "day").agg(
         value.alias("value"), F.max("capacity").alias("capacity"))
 
 

@@ -71,6 +71,6 @@ def trend_ramp(daily: DataFrame, span: str = "days30", keys: list[str] | None =
     )
 
 
-def ramp_as_daily(ramp: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def ramp_as_daily(ramp: DataFrame, carry: tuple[str, ...] = (), keys: list[str] | None = None) -> DataFrame:
     """View a ramp as a daily series ``K, day, value`` so models can be fitted to it."""
-    return ramp.select(*K, F.col("date").alias("day"), "value", *carry)
+    return ramp.select(*(keys or K), F.col("date").alias("day"), "value", *carry)

@@ -38,22 +38,23 @@ class ForecastRun:
 
     actuals: DataFrame
     fits: DataFrame
+    keys: tuple[str, ...] = SERIES_KEYS
 
     @property
     def forecast(self) -> DataFrame:
         """``K, step, date, forecast, capacity, status``."""
-        return arima.explode_forecast(self.fits, K, ("capacity", "status"))
+        return arima.explode_forecast(self.fits, list(self.keys), ("capacity", "status"))
 
     @property
     def capacity(self) -> DataFrame:
         """``K, capacity`` of every forecast series."""
-        return self.fits.select(*K, "capacity")
+        return self.fits.select(*self.keys, "capacity")
 
     @property
     def breaches(self) -> DataFrame:
         """``K, capacity, last_day, will_breach, first_breach_date, headroom, status``."""
         return breach_of_forecast_array(self.fits).select(
-            *K, "capacity", "last_day", "will_breach", "first_breach_date", "headroom", "status")
+            *self.keys, "capacity", "last_day", "will_breach", "first_breach_date", "headroom", "status")
 
     def write(self, out_dir: str, overwrite: bool = False, forecast: bool = True) -> None:
         """Write ``actual/``, ``predict/``, ``capacity/`` and the ``series/`` index.
@@ -62,55 +63,60 @@ class ForecastRun:
         models run once for all outputs.
         """
         out = out_dir.rstrip("/")
+        keys = list(self.keys)
         self.fits.persist()
         try:
-            sinks.write_dated_values(self.actuals, f"{out}/actual", overwrite=overwrite)
+            sinks.write_dated_values(self.actuals, f"{out}/actual", keys=keys, overwrite=overwrite)
             if forecast:
-                sinks.write_dated_values(self.forecast, f"{out}/predict", value_col="forecast",
+                sinks.write_dated_values(self.forecast, f"{out}/predict", value_col="forecast", keys=keys,
                                          overwrite=overwrite)
-            sinks.write_capacity(self.capacity, f"{out}/capacity", overwrite=overwrite)
-            sinks.write_series_index(self.capacity, f"{out}/series", overwrite=overwrite)
+            sinks.write_capacity(self.capacity, f"{out}/capacity", keys=keys, overwrite=overwrite)
+            sinks.write_series_index(self.capacity, f"{out}/series", keys=keys, overwrite=overwrite)
         finally:
             self.fits.unpersist()
 
 
 def model_input(tel: DataFrame, base: str = "peak", use_trend: bool = False,
-                span: str = "days30") -> DataFrame:
+                span: str = "days30", keys: list[str] | None = None) -> DataFrame:
     """``K, day, value, capacity``: the daily series (or its trend ramp) and the capacity.
 
     Without ``use_trend`` days without a counted sample carry a null value (they
     only contribute capacity); the ramp carries the series' capacity on every
     point.
     """
-    daily = rollup.daily_values_with_capacity(tel, base)
+    keys = list(keys or K)
+    daily = rollup.daily_values_with_capacity(tel, base, keys)
     if use_trend:
-        ramp = trend.trend_ramp(daily, span=span, carry_max=("capacity",))
-        return trend.ramp_as_daily(ramp, carry=("capacity",))
+        ramp = trend.trend_ramp(daily, span=span, keys=keys, carry_max=("capacity",))
+        return trend.ramp_as_daily(ramp, carry=("capacity",), keys=keys)
     return daily
 
 
 def forecast_capacity(tel: DataFrame, base: str = "peak", model: str = "arima", use_trend: bool = False,
-                      horizon: int = HORIZON, seed: int = 0, span: str = "days30") -> ForecastRun:
+                      horizon: int = HORIZON, seed: int = 0, span: str = "days30",
+                      keys: list[str] | None = None) -> ForecastRun:
     """Roll up, optionally replace by the trend ramp, fit, and forecast ``horizon`` days.
 
     ``base`` is ``'peak'`` or ``'average'``; ``model`` is ``'arima'`` or
     ``'lstm'``.  The forecast continues from the last day of the fitted series
     (the ramp's end in trend mode).  Capacity is the largest non-null capacity
-    of all the series' rows.  The plan reads telemetry once: capacity rides
-    along in the daily aggregation and in the per-series arrays.
+    of all the series' rows.  ``keys`` defaults to ``(phub, cmts, macdomain)``;
+    add ``cbu`` to keep business units apart.  The plan reads telemetry once:
+    capacity rides along in the daily aggregation and in the per-series arrays.
     """
     if model not in MODELS:
         raise ValueError(f"unknown model {model!r}; expected one of {MODELS}")
-    series_in = model_input(tel, base, use_trend, span)
-    arrays = series_arrays(series_in, K, carry_max=("capacity",))
+    keys = list(keys or K)
+    series_in = model_input(tel, base, use_trend, span, keys)
+    arrays = series_arrays(series_in, keys, carry_max=("capacity",))
     if model == "arima":
         fits = arima.fit_arrays(arrays, horizon=horizon)
     else:
         from headroom.operators import lstm
-        fits = lstm.train_arrays(arrays, K, seed=seed, horizon=horizon).withColumn(
+        fits = lstm.train_arrays(arrays, keys, seed=seed, horizon=horizon).withColumn(
             "status", F.when(F.col("status") == "ok", F.lit("ok")).otherwise(F.lit("last_value")))
-    actuals = series_in.where(F.col("value").isNotNull()).select(*K, F.col("day").alias("date"), "value")
-    return ForecastRun(actuals, fits)
+    actuals = series_in.where(F.col("value").isNotNull()).select(*keys, F.col("day").alias("date"), "value")
+    return ForecastRun(actuals, fits, tuple(keys))
 
 
 def run_arima_fit(spark: SparkSession, root: str) -> DataFrame:

@@ -241,3 +241,15 @@ def test_selection_forecasts_with_the_same_models(spark):
     else:
         other = {r.step: r.forecast for r in arima.arima_forecast(d).collect()}
     assert all(sel[k].forecast == other[k] for k in range(1, 21))
+
+
+def test_forecast_can_keep_business_units_apart(spark):
+    from headroom.plans.forecast import forecast_capacity
+    rows = series_rows([50 + (i % 5) for i in range(30)])
+    tel = telemetry(spark, rows)
+    other_unit = tel.where(F.col("sample_id") <= 10).withColumn("cbu", F.lit("NE2")).withColumn(
+        "sample_id", F.col("sample_id") + 1000)   # made-up samples of a second business unit
+    both = tel.unionByName(other_unit)
+    by_series = forecast_capacity(both, horizon=3).breaches.count()
+    by_unit = forecast_capacity(both, horizon=3, keys=["cbu", "phub", "cmts", "macdomain"]).breaches
+    assert by_series == 1 and sorted(r.cbu for r in by_unit.collect()) == ["NE2", "SW0"]
