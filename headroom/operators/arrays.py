@@ -52,8 +52,8 @@ def map_rows(df: DataFrame, fn: Callable[[pd.Series], dict], new_fields: list[St
              consumed: tuple[str, ...] = ("values",)) -> DataFrame:
     """Apply ``fn`` to every row in Arrow batches; add ``new_fields`` and drop ``consumed``.
 
-    ``fn`` receives one row (a pandas Series) and returns a dict of the new
-    fields.  Columns not consumed pass through unchanged.
+    ``fn`` receives one row (a dict of column values) and returns a dict of
+    the new fields.  Columns not consumed pass through unchanged.
     """
     ship_package(df.sparkSession)
     kept = [f for f in df.schema.fields if f.name not in consumed]
@@ -66,7 +66,7 @@ def map_rows(df: DataFrame, fn: Callable[[pd.Series], dict], new_fields: list[St
             if pdf.empty:
                 yield pd.DataFrame({c: [] for c in kept_names + new_names})
                 continue
-            results = [fn(row) for _, row in pdf.iterrows()]
+            results = [fn(row) for row in pdf.to_dict("records")]
             out = pdf[kept_names].reset_index(drop=True)
             for name in new_names:
                 out[name] = [r[name] for r in results]
