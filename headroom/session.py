@@ -1,8 +1,13 @@
-"""Session helpers: a local session for tests and tools, and the shared folder."""
+"""Session helpers: a local session, the shared folder and tables in it, shipping the package."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import os
+import tempfile
+import uuid
+import zipfile
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "headroom") -> SparkSession:
@@ -32,17 +37,30 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs that must survive lost executors write intermediate tables and
-    streaming checkpoints below it.  It is read from the session; callers that
-    run locally set it before calling.
+    streaming checkpoints below it.  On a single machine it may be unset; then
+    a temporary folder is made and set for the session.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise ValueError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir is not set; point it at a folder all executors share")
+        path = tempfile.mkdtemp(prefix="headroom-shared-")
+        spark.conf.set("spark.checkpoint.dir", path)
     return path.rstrip("/")
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a table in the shared folder and return it as read back.
+
+    Cuts the lineage: a lost executor costs a re-read, not a recomputation, and
+    steps that use the table several times compute it once.  Each call makes a
+    new folder; the folders can be removed once the job's results are written.
+    """
+    path = f"{shared_dir(df.sparkSession)}/headroom-tables/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def task_parallelism(spark: SparkSession, per_core: int = 2) -> int:
     """Partitions for CPU-heavy per-series steps: a few per core of the cluster.
 
@@ -55,7 +73,7 @@ def task_parallelism(spark: SparkSession, per_core: int = 2) -> int:
     return max(1, spark.sparkContext.defaultParallelism * per_core)
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -67,12 +85,8 @@ def ship_package(spark: SparkSession) -> None:
     the package is deployed with the job (``--py-files`` or installed on the
     executors), set ``spark.headroom.shipPackage`` to ``false`` to skip this.
     """
-    import os
-    import tempfile
-    import zipfile
-
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED or spark.conf.get("spark.headroom.shipPackage", "true").lower() == "false":
+    if sc.applicationId in _SHIPPED or spark.conf.get("spark.headroom.shipPackage", "true").lower() == "false":
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     zip_path = os.path.join(tempfile.mkdtemp(prefix="headroom-pkg-"), "headroom.zip")
@@ -83,7 +97,7 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(dirpath, f)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(zip_path)
-    _SHIPPED.add(id(sc))
+    _SHIPPED.add(sc.applicationId)
 
 
 def cluster_settings(total_cores: int, state_store: str = "rocksdb") -> dict[str, str]:
