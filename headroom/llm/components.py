@@ -1,4 +1,4 @@
-"""Connected components of a graph given as a table of edges, by alternating star contraction."""
+"""Connected components of a graph given as a table of edges, by repeated contraction."""
 
 from __future__ import annotations
 
@@ -8,31 +8,26 @@ from pyspark.sql import functions as F
 from headroom.session import written
 
 
-def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("a").agg(F.min("b").alias("m"))
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``id, component`` for every end of an edge; ``component`` is the smallest id that can be reached.
+    """``id, component`` for every end of an edge between two nodes; ``component`` is the smallest id in reach.
 
     ``edges`` has two long columns ``a`` and ``b``; direction, repeats and loops
-    don't matter.  Each round links all larger neighbours of a node to its
-    smallest one, then all smaller ones.  Only minima and links are shuffled, so
-    a node with very many edges is no burden.  Each round is written to the
-    shared folder; there are about as many rounds as the longest path has binary digits.
+    don't matter.  In each round every node moves to its smallest neighbour, and
+    only edges between different nodes remain, so the table shrinks quickly.  Only
+    minima and edges are shuffled, never a node's neighbours together.
     """
-    edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    edges, before = written(edges, "edges"), None
-    while True:
+    edges = written(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
+    found = None
+    while found is None or not edges.isEmpty():
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        larger = (both.join(_least_neighbours(both), "a").where("b > a")
-                  .select(F.col("b").alias("a"), F.least("a", "m").alias("b")).distinct())
-        least = _least_neighbours(larger)
-        smaller = larger.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b")
-        edges = written(smaller.union(least.select("a", F.col("m").alias("b"))).distinct(), "edges")
-        now = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if now == before:
-            break
-        before = now
-    roots = edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
-    return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(roots)
+        moves = written(both.groupBy("a").agg(F.min("b").alias("b")).select("a", F.least("a", "b").alias("to")), "moves")
+        edges = (edges.join(moves, "a").select("b", F.col("to").alias("x"))
+                 .join(moves.select(F.col("a").alias("b"), "to"), "b")
+                 .where("x <> to").select(F.greatest("x", "to").alias("a"), F.least("x", "to").alias("b")).distinct())
+        edges = written(edges, "edges")
+        if found is None:
+            found = moves.select(F.col("a").alias("id"), F.col("to").alias("component"))
+        else:
+            found = found.join(moves, F.col("component") == F.col("a"), "left").select(
+                "id", F.coalesce("to", "component").alias("component"))
+    return written(found, "components")

@@ -27,7 +27,8 @@ from headroom.session import ship_package, written
 WIDTH, PERCENT = 4, 85
 COUNTED = 1 << 21  # shingles counted at a time when looking for common ones
 COMMON = 200_000  # most common shingles known to all tasks; they only steer which shingles count as rare
-BLOCK = 128  # sets searched against each other at a time
+# A large bundle is cut into a dozen blocks, or more where a block would have over 4,096 sets.
+LEAST_BLOCK, USUAL_BLOCKS, MOST_BLOCK = 64, 12, 4096
 
 
 def least_overlap(n: int, m: int, percent: int) -> int:
@@ -178,12 +179,26 @@ def linked_pairs(queries: list[np.ndarray], sets: list[np.ndarray], same: bool,
             root[i] = i = root[root[i]]
         return i
 
+    def link(q: int, s: int) -> tuple[int, int]:
+        root[find(q)] = find(s + shift)
+        return q, s
+
+    def linked(q: int, s: int, n: int) -> bool:
+        return n >= least_overlap(len(queries[q]), len(sets[s]), percent)
+
+    some = 0  # a set that was linked before
     for q, query in enumerate(queries):
+        if len({find(s + shift) for s in range(len(sets)) if not same or s != q}) == 1:
+            # The sets are connected with each other, so a link to any one of them is enough.
+            if find(q) == find(some + shift):
+                continue
+            if linked(q, some, len(np.intersect1d(query, sets[some], assume_unique=True))):
+                yield link(q, some)
+                continue
         for s, n in lists.occurring(query, -(-percent * len(query) // 100)):
-            a, b = find(q), find(s + shift)
-            if a != b and n >= least_overlap(len(query), len(sets[s]), percent):
-                root[a] = b
-                yield q, s
+            if find(q) != find(s + shift) and linked(q, s, n):
+                yield link(q, s)
+                some = s
 
 
 def links_in_bundles(docs: DataFrame, described: DataFrame, bundles: DataFrame, width: int, percent: int) -> DataFrame:
@@ -193,7 +208,9 @@ def links_in_bundles(docs: DataFrame, described: DataFrame, bundles: DataFrame,
     """
     one = described.groupBy("set_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("one"))
     members = one.join(bundles.withColumnRenamed("id", "set_id"), "set_id")
-    sizes = members.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    n = F.count(F.lit(1))
+    blocks = F.greatest(F.least(F.ceil(n / LEAST_BLOCK), F.lit(USUAL_BLOCKS)), F.ceil(n / MOST_BLOCK))
+    sizes = members.groupBy("component").agg(blocks.cast("long").alias("blocks"))
     members = members.join(sizes, "component").select(
         "set_id", "component", "blocks", F.pmod(F.xxhash64("set_id"), F.col("blocks")).alias("block"),
         F.col("one.doc_id").alias("d"), F.col("one.text_hash").alias("h"))
