@@ -1,12 +1,13 @@
 """Group documents whose sets of word shingles are nearly equal, by exact T-occurrence search.
 
 Two documents are linked if the Jaccard similarity of their shingle sets
-reaches a threshold.  Then they share at least T shingles, and so one of each
-other's n - T + 1 rarest ones.  Documents that share a rare shingle, directly or
-through others, form a bundle; nothing can link across bundles.  Within a
-bundle, inverted lists of shingles are searched with DivideSkip: the short lists
-of a query are merged with a heap, and the few documents that occur often
-enough are looked up in the long lists by binary search.
+reaches a threshold.  Then their sets differ in at most d shingles.  If the range
+of hashes is cut into more than d segments, they agree on all of some segment.
+Documents that agree on a segment, directly or through others, form a bundle;
+nothing can link across bundles.  Within a bundle, inverted lists of shingles are
+searched with DivideSkip: the short lists of a query are merged with a heap, and
+the few documents that occur often enough are looked up in the long lists by
+binary search.
 """
 
 from __future__ import annotations
@@ -25,10 +26,9 @@ from headroom.llm.texts import mix, shingle_sets, text_slices
 from headroom.session import ship_package, written
 
 WIDTH, PERCENT = 4, 85
-COUNTED = 1 << 21  # shingles counted at a time when looking for common ones
-COMMON = 200_000  # most common shingles known to all tasks; they only steer which shingles count as rare
 # A large bundle is cut into a dozen blocks, or more where a block would have over 4,096 sets.
 LEAST_BLOCK, USUAL_BLOCKS, MOST_BLOCK = 64, 12, 4096
+BROADCAST_ROWS = 500_000  # up to so many members of bundles are sent to the tasks instead of shuffling all texts
 
 
 def least_overlap(n: int, m: int, percent: int) -> int:
@@ -36,98 +36,78 @@ def least_overlap(n: int, m: int, percent: int) -> int:
     return -(-percent * (n + m) // (100 + percent))
 
 
-def common_shingles(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes of shingles that occur in many documents, and their frequency."""
-
-    def repeated(held: list[np.ndarray]) -> pa.RecordBatch:
-        hashes, counts = np.unique(np.concatenate(held), return_counts=True)
-        often = counts > 2
-        return pa.RecordBatch.from_arrays([pa.array(hashes[often].view(np.int64)), pa.array(counts[often])],
-                                          names=["shingle", "n"])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
-        for _, texts in text_slices(batches):
-            held += shingle_sets(texts, width)
-            if sum(map(len, held)) > COUNTED:
-                yield repeated(held)
-                held = []
-        if held:
-            yield repeated(held)
-
-    top = (docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "shingle").limit(COMMON).toArrow())
-    hashes = np.array(top.column("shingle"), dtype=np.int64).view(np.uint64)
-    order = np.argsort(hashes)
-    return hashes[order], np.array(top.column("n"), dtype=np.int64)[order]
-
-
 def set_id(shingles: np.ndarray) -> int:
     """A 64-bit name of a set, the same for equal sets."""
     total = np.add.reduce(mix(shingles)) + np.uint64(len(shingles))
     return int(mix(np.array([total], dtype=np.uint64)).view(np.int64)[0])
 
 
-def rare_shingles(shingles: np.ndarray, common: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """The n - T + 1 rarest shingles, split into uncommon and common ones.
+def segment_names(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """A hash of each segment's shingles; sets that may link have one in common.
 
-    Any order that is the same for all documents gives whole results: uncommon
-    shingles by hash come first, then common ones by frequency.
+    Sizes are divided into classes so that linked sets are in the same or in
+    neighbouring classes; a set is cut once for its own class and once for the
+    one below, with a number of segments that the class alone determines.
+    Segments without shingles say little: a few are allowed for by cutting more
+    segments, and only sets with more of them name theirs.
     """
-    n = len(shingles)
-    want = n - -(-percent * n // 100) + 1
-    at = np.minimum(np.searchsorted(common, shingles), max(0, len(common) - 1))
-    known = common[at] == shingles if len(common) else np.zeros(n, dtype=bool)
-    uncommon = shingles[~known][:want]
-    at = at[known]
-    return uncommon, common[at[np.lexsort((at, counts[at]))]][:want - len(uncommon)]
-
-
-def described_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """``doc_id, text_hash, n_shingles, set_id`` of every document and the rare shingles of every set.
-
-    ``uncommon`` and ``common`` are null where the task has already given them for an equal set.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, width))
+    ratio = 100 / percent
+    own = math.floor(math.log(len(shingles)) / math.log(ratio) + 1e-9)
+    sums = np.append(np.uint64(0), np.cumsum(mix(shingles), dtype=np.uint64))
+    out = []
+    for size_class in (own, own - 1):
+        differing = math.floor((100 - percent) / (100 + percent) * (1 + ratio) * ratio ** (size_class + 1) + 1e-6)
+        spare = 1 + differing // 25
+        n = differing + 1 + spare
+        cuts = (np.arange(n + 1, dtype=np.float64) * (2.0 ** 64 / n))[1:-1].astype(np.uint64)
+        at = np.concatenate([[0], np.searchsorted(shingles, cuts), [len(shingles)]])
+        empty = at[1:] == at[:-1]
+        names = mix(sums[at[1:]] - sums[at[:-1]] + np.arange(n, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+                    + np.uint64((size_class + 2) << 40))
+        out.append(names if empty.sum() > spare else names[~empty])
+    return np.concatenate(out)
+
+
+def described_sets(docs: DataFrame, width: int) -> DataFrame:
+    """``doc_id, text_hash, n_shingles, set_id`` of every document."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
         for batch, texts in text_slices(batches):
-            names, uncommon, common = [], [], []
             sets = shingle_sets(texts, width)
-            for s in sets:
-                name = set_id(s)
-                rare = (None, None)
-                if len(s) and name not in seen:
-                    seen.add(name)
-                    rare = [x.view(np.int64) for x in rare_shingles(s, *shared.value, percent)]
-                for column, value in zip((names, uncommon, common), (name, *rare)):
-                    column.append(value)
-            longs = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_hash"), pa.array([len(s) for s in sets], type=pa.int64()),
-                 pa.array(names, type=pa.int64()), pa.array(uncommon, type=longs), pa.array(common, type=longs)],
-                names=["doc_id", "text_hash", "n_shingles", "set_id", "uncommon", "common"])
+                 pa.array([set_id(s) for s in sets], type=pa.int64())], names=["doc_id", "text_hash", "n_shingles", "set_id"])
 
     return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
-        describe, "doc_id long, text_hash long, n_shingles long, set_id long, uncommon array<long>, common array<long>")
+        describe, "doc_id long, text_hash long, n_shingles long, set_id long")
 
 
-def sharing_sets(keys: DataFrame, percent: int) -> DataFrame:
-    """Edges between sets of similar size that share a shingle; ``keys`` has ``shingle, n, set_id``."""
+def agreeing_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Edges ``a, b`` that connect all sets with a segment in common."""
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()  # equal sets of a task are named once
+        for _, texts in text_slices(batches):
+            new = {n: s for s in shingle_sets(texts, width) if len(s) and (n := set_id(s)) not in seen}
+            seen.update(new)
+            if new:
+                names = [segment_names(s, percent) for s in new.values()]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(names).view(np.int64)), pa.array(np.repeat(list(new), [len(n) for n in names]))],
+                    names=["segment", "set_id"])
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = np.empty((3, 0), dtype=np.int64)
+        last = np.empty((2, 0), dtype=np.int64)
         for batch in batches:
-            shingle, n, name = np.hstack([last, [np.array(c) for c in batch.columns]])
-            joined = (shingle[1:] == shingle[:-1]) & (100 * n[:-1] >= percent * n[1:])
-            starts = np.flatnonzero(np.concatenate([[True], ~joined]))
-            leader = np.repeat(name[starts], np.diff(np.append(starts, len(name))))
-            last = np.array([[shingle[-1]], [n[-1]], [leader[-1]]])
-            pairs = np.unique(np.stack([name, leader])[:, name != leader], axis=1)
+            segment, found = np.hstack([last, [np.array(c) for c in batch.columns]])
+            starts = np.flatnonzero(np.concatenate([[True], segment[1:] != segment[:-1]]))
+            leader = np.repeat(found[starts], np.diff(np.append(starts, len(found))))
+            last = np.array([[segment[-1]], [leader[-1]]])
+            pairs = np.unique(np.stack([found, leader])[:, found != leader], axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
 
-    return keys.repartition("shingle").sortWithinPartitions("shingle", "n", "set_id").mapInArrow(link, "a long, b long")
+    return (docs.select("text").mapInArrow(name, "segment long, set_id long").repartition("segment")
+            .sortWithinPartitions("segment", "set_id").mapInArrow(link, "a long, b long"))
 
 
 class InvertedLists:
@@ -214,26 +194,20 @@ def links_in_bundles(docs: DataFrame, described: DataFrame, bundles: DataFrame,
     members = members.join(sizes, "component").select(
         "set_id", "component", "blocks", F.pmod(F.xxhash64("set_id"), F.col("blocks")).alias("block"),
         F.col("one.doc_id").alias("d"), F.col("one.text_hash").alias("h"))
+    members = written(members, "bundle-members")
+    if members.count() <= BROADCAST_ROWS:
+        members = F.broadcast(members)
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    members = texts.join(members, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("text_hash") == F.col("h")))
-
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in text_slices(batches):
-            keep = [batch.column(c) for c in ("set_id", "component", "blocks", "block")]
-            yield pa.RecordBatch.from_arrays([*keep, pa.array([s.tobytes() for s in shingle_sets(texts, width)], type=pa.binary())],
-                                             names=["set_id", "component", "blocks", "block", "shingles"])
-
-    sets = members.select("text", "set_id", "component", "blocks", "block").mapInArrow(
-        hashed, "set_id long, component long, blocks long, block long, shingles binary")
+    texts = texts.join(members, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("text_hash") == F.col("h")))
     others = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
-    paired = sets.select("set_id", "component", "block", "shingles", F.explode(others).alias("other")).select(
-        "set_id", "component", "block", "shingles", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    paired = texts.select("set_id", "component", "block", "text", F.explode(others).alias("other")).select(
+        "set_id", "component", "block", "text", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
 
     def search(table: pa.Table) -> pa.Table:
         low = table.column("low")[0].as_py()
         same = low == table.column("high")[0].as_py()
-        rows = {n: (b, np.frombuffer(s, dtype=np.uint64)) for n, b, s in zip(
-            *(table.column(c).to_pylist() for c in ("set_id", "block", "shingles")))}
+        sets = shingle_sets(table.column("text").cast(pa.binary()).to_pylist(), width)
+        rows = {n: (b, s) for n, b, s in zip(table.column("set_id").to_pylist(), table.column("block").to_pylist(), sets)}
         first = [(n, s) for n, (b, s) in rows.items() if b == low]
         second = first if same else [(n, s) for n, (b, s) in rows.items() if b != low]
         pairs = list(linked_pairs([s for _, s in first], [s for _, s in second], same, percent)) if first and second else []
@@ -254,12 +228,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = WIDTH, percent: int = PE
     equal rows are each returned.  Sets are compared by 64-bit hashes.
     """
     ship_package(docs.sparkSession)
-    described = written(described_sets(docs, width, percent), "shingle-sets")
-    keys = described.where("uncommon IS NOT NULL").select(
-        F.explode("uncommon").alias("shingle"), F.col("n_shingles").alias("n"), "set_id")
-    # A common shingle is a node of its own, so its documents needn't meet in one task.
-    hubs = described.where("size(common) > 0").select(F.col("set_id").alias("a"), F.explode("common").alias("b"))
-    bundles = connected_components(sharing_sets(keys, percent).union(hubs))
+    described = written(described_sets(docs, width), "shingle-sets")
+    bundles = connected_components(agreeing_sets(docs, width, percent))
     links = links_in_bundles(docs, described.where("n_shingles > 0"), bundles, width, percent)
     groups = connected_components(links).withColumnRenamed("id", "set_id")
     found = described.select("doc_id", "text_hash", "n_shingles", "set_id").join(groups, "set_id", "left")
