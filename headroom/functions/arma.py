@@ -3,7 +3,7 @@
 Model: ``fit[0] = y[0]``, ``e[0] = 0``,
 ``fit[t] = c + phi*y[t-1] + theta*e[t-1]``, ``e[t] = y[t] - fit[t]``.
 For a fixed ``theta`` the residuals are linear in ``c`` and ``phi``: passing
-``1``, ``y[t-1]`` and ``y[t]`` through the filter ``g[t] = x[t] - theta*g[t-1]``
+``1``, ``y[t-1]`` and ``y[t]``, less the series' mean, through the filter ``g[t] = x[t] - theta*g[t-1]``
 (``g[0] = 0``) turns the fit into an ordinary 2x2 least-squares problem.  The
 filter runs once for every ``theta`` on the grid at the same time.
 """
@@ -16,7 +16,7 @@ import numpy as np
 THETA_GRID = np.arange(-99, 100) / 100.0
 MIN_POINTS = 5
 TIE_TOLERANCE = 1e-9      # relative css difference treated as a tie
-NOISE_FLOOR = 1e-12       # css differences below this share of sum(y^2) are rounding noise
+EXACT_FIT = 1e-20         # a css below this share of the sum of squares about the mean is zero but for rounding
 SINGULAR_TOLERANCE = 1e-10
 
 
@@ -31,9 +31,9 @@ def fit_css(y: np.ndarray) -> tuple[float, float, float, float, str]:
 
     Fewer than 5 points, non-finite values or a singular system give the mean
     model (``status 'mean'``).  Among grid points the lowest css wins; css
-    values within a relative 1e-9 of the best tie (or within rounding noise of
-    it, for series the model fits exactly), and ties go to the smaller
-    ``|theta|``, then to the positive one.
+    values within a relative 1e-9 of the best tie, as do all exact fits, and ties
+    go to the smaller ``|theta|``, then to the positive one.  Fitting values less
+    their mean keeps the digits of a nearly flat series.
     """
     y = np.asarray(y, dtype=float)
     n = len(y)
@@ -42,7 +42,9 @@ def fit_css(y: np.ndarray) -> tuple[float, float, float, float, str]:
     th = THETA_GRID
     m = n - 1
     # rows: the constant, the lagged value and the current value, filtered together
-    x = np.stack([np.ones(m), y[:-1], y[1:]])
+    mean = y.mean()
+    z = y - mean
+    x = np.stack([np.ones(m), z[:-1], z[1:]])
     g = np.empty((m, 3, th.size))
     p = np.zeros((3, th.size))
     for t in range(m):
@@ -67,11 +69,11 @@ def fit_css(y: np.ndarray) -> tuple[float, float, float, float, str]:
     best = css.min()
     if not np.isfinite(best):
         return mean_model(y)
-    tied = css <= best + TIE_TOLERANCE * abs(best) + NOISE_FLOOR * float(np.sum(y * y))
+    tied = css <= best + TIE_TOLERANCE * abs(best) + EXACT_FIT * float(np.sum(z * z))
     # smallest |theta| first, then the positive one
     order = np.lexsort((-th, np.abs(th)))
     k = next(i for i in order if tied[i])
-    return float(c[k]), float(phi[k]), float(th[k]), float(css[k]), "ok"
+    return float(c[k] + mean * (1 - phi[k])), float(phi[k]), float(th[k]), float(css[k]), "ok"
 
 
 def residuals(y: np.ndarray, c: float, phi: float, theta: float) -> tuple[np.ndarray, np.ndarray]:

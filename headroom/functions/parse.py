@@ -18,11 +18,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # decimal number text: sign, digits with an optional fraction, optional exponent
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # a date at the start of a timestamp, followed by the end or a space
-DAY_PREFIX_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}( |$)"
+DAY_PREFIX_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}( |\z)"
 # a whole field that is a date
-DAY_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+DAY_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 
 WHITESPACE = " \t\n\r\f\u000b"
 

@@ -75,7 +75,8 @@ def model_window(daily: DataFrame, n: int = HISTORY, keys: list[str] | None = No
         raise ValueError(f"unknown fit_on {fit_on!r}; expected one of {FIT_ON}")
     w = recent_history(daily, n, keys)
     if truncate:
-        w = w.withColumn("value", F.col("value").cast("long").cast("double"))
+        w = w.withColumn("value", F.when(F.abs("value") < 2 ** 53, F.col("value").cast("long").cast("double"))
+                         .otherwise(F.col("value")))  # larger values have no fraction
     s = by_series(keys)
     w = w.withColumn("n_points", F.count(F.lit(1)).over(s)).withColumn("last_day", F.max("day").over(s))
     t = train_size(F.col("n_points"))

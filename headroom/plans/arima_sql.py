@@ -3,7 +3,7 @@
 :func:`css_fit_sql` states the conditional-sum-of-squares fit for any series
 given as a CTE of ``sid, idx, value`` rows: the filter ``g[t] = x[t] -
 theta*g[t-1]`` runs as a recursive CTE over every theta of the grid, ``c`` and
-``phi`` come from the 2x2 normal equations of the filtered sums, and the lowest
+``phi`` come from the 2x2 normal equations of the filtered sums (of values less their mean), and the lowest
 css wins with ties (1e-9 relative) to the smaller ``|theta|``, then the
 positive one.  Fewer than 5 points or a singular system give the mean model.
 """
@@ -19,8 +19,8 @@ def css_fit_sql(src: str, prefix: str) -> str:
     and ``{prefix}fc`` (``sid, step, f``) for the series in CTE ``src``."""
     p = prefix
     return f"""
-{p}n AS (SELECT sid, count(*) AS n, avg(value) AS mean_y, sum(value * value) AS sum_sq FROM {src} GROUP BY sid),
-{p}ser AS (SELECT s.sid, s.idx, s.value FROM {src} s JOIN {p}n USING (sid) WHERE {p}n.n >= 5),
+{p}n AS (SELECT sid, count(*) AS n, avg(value) AS mean_y, var_pop(value) * count(*) AS sum_sq FROM {src} GROUP BY sid),
+{p}ser AS (SELECT s.sid, s.idx, s.value - {p}n.mean_y AS value FROM {src} s JOIN {p}n USING (sid) WHERE {p}n.n >= 5),
 {p}grid AS (SELECT CAST(k AS DOUBLE) / 100.0 AS theta FROM range(-99, 100) r(k)),
 {p}g AS (
   WITH RECURSIVE r(sid, theta, idx, y, g1, gl, gy) AS (
@@ -50,7 +50,7 @@ def css_fit_sql(src: str, prefix: str) -> str:
             FROM {p}css c JOIN {p}n n USING (sid) GROUP BY c.sid),
 {p}pick AS (
   SELECT c.* FROM {p}css c JOIN {p}best USING (sid)
-  WHERE c.css <= {p}best.b + 1e-9 * abs({p}best.b) + 1e-12 * {p}best.sum_sq
+  WHERE c.css <= {p}best.b + 1e-9 * abs({p}best.b) + 1e-20 * {p}best.sum_sq
   QUALIFY row_number() OVER (PARTITION BY c.sid ORDER BY abs(c.theta), c.theta DESC) = 1
 ),
 {p}last AS (
@@ -63,7 +63,7 @@ def css_fit_sql(src: str, prefix: str) -> str:
 ),
 {p}fit AS (
   SELECT n.sid,
-         CASE WHEN k.sid IS NULL THEN n.mean_y ELSE k.c END AS c,
+         CASE WHEN k.sid IS NULL THEN n.mean_y ELSE k.c + n.mean_y * (1 - k.phi) END AS c,
          CASE WHEN k.sid IS NULL THEN 0.0 ELSE k.phi END AS phi,
          CASE WHEN k.sid IS NULL THEN 0.0 ELSE k.theta END AS theta,
          CASE WHEN k.sid IS NULL THEN (SELECT sum((s.value - n.mean_y) ^ 2) FROM {src} s WHERE s.sid = n.sid)
@@ -157,7 +157,7 @@ r AS (SELECT *, {RAMP_N_30} AS rn FROM ex),
 ramp AS (
   SELECT sid, j AS idx, CAST(lo_day + CAST(j + 1 AS INTEGER) AS DATE) AS day,
          CASE WHEN j = rn - 1 THEN hi ELSE lo + j * hi / (rn + 4) END AS value
-  FROM r, range(0, 1000) g(j) WHERE rn >= 1 AND j < rn
+  FROM r, unnest(range(CAST(rn AS BIGINT))) g(j) WHERE rn >= 1
 ),
 {css_fit_sql("ramp", "a_")},
 lastday AS (SELECT sid, max(day) AS last_day FROM ramp GROUP BY sid)

@@ -53,7 +53,7 @@ def upgrade_effect(tel: DataFrame, days: int = UPGRADE_WINDOW_DAYS) -> DataFrame
                        F.col("day_capacity").alias("new_capacity")))
     # each change expands into its own window of days: an equi-join with a fixed fan-out
     window_days = changes.withColumn(
-        "day", F.explode(F.sequence(F.date_sub("change_day", days), F.date_add("change_day", days))))
+        "day", F.explode(F.sequence(F.date_sub("change_day", days), F.date_add("change_day", days - 1))))
     joined = window_days.join(daily.select(*K, "day", "peak"), K + ["day"])
     before = F.col("day") < F.col("change_day")
     after = F.col("day") >= F.col("change_day")
@@ -63,8 +63,8 @@ def upgrade_effect(tel: DataFrame, days: int = UPGRADE_WINDOW_DAYS) -> DataFrame
     )
     return out.select(
         *K, "change_day", "old_capacity", "new_capacity", "peak_before", "peak_after",
-        (F.col("peak_before") / F.col("old_capacity")).alias("utilization_before"),
-        (F.col("peak_after") / F.col("new_capacity")).alias("utilization_after"))
+        F.try_divide("peak_before", "old_capacity").alias("utilization_before"),
+        F.try_divide("peak_after", "new_capacity").alias("utilization_after"))
 
 
 def run_upgrade_effect(spark: SparkSession, root: str) -> DataFrame:
@@ -82,12 +82,12 @@ pk AS (SELECT phub, cmts, macdomain, CAST(ts AS DATE) AS day, greatest(max(traff
        FROM d WHERE traffic IS NOT NULL AND NOT isnan(traffic) GROUP BY ALL),
 j AS (SELECT ch.phub, ch.cmts, ch.macdomain, ch.day AS change_day, ch.old_capacity, ch.day_capacity AS new_capacity,
              pk.day, pk.peak
-      FROM ch JOIN pk USING (phub, cmts, macdomain) WHERE abs(pk.day - ch.day) <= 30)
+      FROM ch JOIN pk USING (phub, cmts, macdomain) WHERE pk.day - ch.day BETWEEN -30 AND 29)
 SELECT phub, cmts, macdomain, change_day, old_capacity, new_capacity,
        avg(CASE WHEN day < change_day THEN peak END) AS peak_before,
        avg(CASE WHEN day >= change_day THEN peak END) AS peak_after,
-       avg(CASE WHEN day < change_day THEN peak END) / old_capacity AS utilization_before,
-       avg(CASE WHEN day >= change_day THEN peak END) / new_capacity AS utilization_after
+       avg(CASE WHEN day < change_day THEN peak END) / nullif(old_capacity, 0) AS utilization_before,
+       avg(CASE WHEN day >= change_day THEN peak END) / nullif(new_capacity, 0) AS utilization_after
 FROM j GROUP BY phub, cmts, macdomain, change_day, old_capacity, new_capacity
 """
 

@@ -162,7 +162,7 @@ def _ramp_sql(n_expr: str) -> str:
 r AS (SELECT *, {n_expr} AS rn FROM ex)
 SELECT phub, cmts, macdomain, CAST(j AS INTEGER) AS j, CAST(lo_day + CAST(j + 1 AS INTEGER) AS DATE) AS date,
        CASE WHEN j = rn - 1 THEN hi ELSE lo + j * hi / (rn + 4) END AS value
-FROM r, range(0, 1000) g(j) WHERE rn >= 1 AND j < rn"""
+FROM r, unnest(range(CAST(rn AS BIGINT))) g(j) WHERE rn >= 1"""
 
 
 TREND_RAMP_SQL = _ramp_sql(RAMP_N_30)

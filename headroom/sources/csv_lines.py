@@ -53,7 +53,7 @@ def scan(lines: DataFrame) -> DataFrame:
 
 def field_count(value) -> "F.Column":
     """Comma-separated fields once trailing empty fields are removed."""
-    return F.size(F.split(F.regexp_replace(value, ",+$", ""), ",", -1))
+    return F.size(F.split(F.regexp_replace(value, r",+\z", ""), ",", -1))
 
 
 def field(value, i: int):

@@ -38,30 +38,14 @@ LATE_WATERMARK = "2 days"
 
 # ---- ingest ---------------------------------------------------------------------------------
 
-def _dedupe(stream: DataFrame, redelivery_window: str | None) -> DataFrame:
-    """Drop re-delivered samples: exactly, or within a bounded re-delivery window.
-
-    Without a window every sample id seen so far stays in the state.  With one
-    (say ``"30 days"``), ids are kept only that long after the latest arrival
-    time seen, bounding the state; a copy arriving later would count again.
-    """
-    if redelivery_window is None:
-        return stream.dropDuplicates(["sample_id"])
-    return (stream.withColumn("_arrival", F.col("ingest_ts").cast("timestamp"))
-            .withWatermark("_arrival", redelivery_window)
-            .dropDuplicatesWithinWatermark(["sample_id"])
-            .drop("_arrival"))
-
-
-def start_ingest(stream: DataFrame, table_path: str, checkpoint: str,
-                 redelivery_window: str | None = None) -> StreamingQuery:
+def start_ingest(stream: DataFrame, table_path: str, checkpoint: str) -> StreamingQuery:
     """Append every sample once to ``table_path``, dropping ids already written.
 
     Nothing else is filtered: late rows, null or negative traffic and key
     variants are kept as they are.  The ids seen so far are streaming state in
     the checkpoint, so a restart neither loses nor repeats rows.
     """
-    return (_dedupe(stream, redelivery_window)
+    return (stream.dropDuplicates(["sample_id"])
             .writeStream.format("parquet").outputMode("append")
             .option("checkpointLocation", checkpoint)
             .start(table_path))
@@ -74,13 +58,13 @@ def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
 
 # ---- daily rollup ---------------------------------------------------------------------------
 
-def daily_rollup_stream(stream: DataFrame, redelivery_window: str | None = None) -> DataFrame:
+def daily_rollup_stream(stream: DataFrame) -> DataFrame:
     """Running daily aggregates per series over counted samples, re-deliveries dropped.
 
     No sample is dropped for lateness: the only watermark, if any, is on
     arrival time and bounds the de-duplication state (see :func:`_dedupe`).
     """
-    counted = _dedupe(stream.where(has_traffic()), redelivery_window)
+    counted = stream.where(has_traffic()).dropDuplicates(["sample_id"])
     return (counted.withColumn("day", F.to_date("ts")).groupBy(*DAY_KEYS).agg(
         floor_at_zero(F.max("traffic")).alias("peak"),
         F.avg("traffic").alias("average"),
@@ -88,10 +72,9 @@ def daily_rollup_stream(stream: DataFrame, redelivery_window: str | None = None)
         F.max("capacity").alias("capacity")))
 
 
-def start_daily_rollup(stream: DataFrame, table_path: str, checkpoint: str,
-                       redelivery_window: str | None = None) -> StreamingQuery:
+def start_daily_rollup(stream: DataFrame, table_path: str, checkpoint: str) -> StreamingQuery:
     """Keep the daily rollup current in ``table_path``, one update log folder per batch."""
-    return (daily_rollup_stream(stream, redelivery_window).writeStream.outputMode("update")
+    return (daily_rollup_stream(stream).writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint)
             .foreachBatch(batch_writer(table_path)).start())
 
@@ -121,8 +104,13 @@ OVERLOAD_STATE = StructType([
 ])
 
 
+def _overload_status(cap: float | None, peak: float | None, ids: list[int]) -> tuple | None:
+    """Figures of a day over its capacity; None for any other day."""
+    return (cap, peak, len(ids)) if cap is not None and peak is not None and peak > cap else None
+
+
 def _overload_update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold new samples of one series-day into its state and emit its current status.
+    """Fold new samples of one series-day into its state; emit alerts, changed alerts and withdrawn ones.
 
     The state keeps the day's largest capacity and traffic, and only the
     samples still above that capacity (capacity never falls, so samples at or
@@ -134,6 +122,7 @@ def _overload_update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSt
         traffic = list(traffic)
     else:
         cap, peak, ids, traffic = None, None, [], []
+    before = _overload_status(cap, peak, ids)
     known = set(ids)
     for pdf in batches:
         for sid, t, c in zip(pdf["sample_id"], pdf["traffic"], pdf["capacity"]):
@@ -150,10 +139,10 @@ def _overload_update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSt
         ids = [i for i, _ in kept]
         traffic = [t for _, t in kept]
     state.update((cap, peak, ids, traffic))
-    n_over = len(traffic) if cap is not None else 0
-    qualifies = cap is not None and peak is not None and peak > cap
-    yield pd.DataFrame([{**dict(zip(DAY_KEYS, key)), "peak": peak, "capacity": cap,
-                         "n_over": n_over, "qualifies": qualifies}])
+    status = _overload_status(cap, peak, ids)
+    if status != before:
+        yield pd.DataFrame([{**dict(zip(DAY_KEYS, key)), "peak": peak, "capacity": cap,
+                             "n_over": len(ids) if status else 0, "qualifies": status is not None}])
 
 
 def overload_stream(stream: DataFrame) -> DataFrame:
@@ -166,7 +155,7 @@ def overload_stream(stream: DataFrame) -> DataFrame:
 
 
 def start_overload_alerts(stream: DataFrame, table_path: str, checkpoint: str) -> StreamingQuery:
-    """Emit each series-day's status whenever it changes; qualifying days are the alerts."""
+    """Emit each series-day once it exceeds capacity, and again when its figures change or the alert is withdrawn."""
     return (overload_stream(stream).writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint)
             .foreachBatch(batch_writer(table_path)).start())
@@ -183,8 +172,8 @@ def read_overload_alerts(spark: SparkSession, table_path: str) -> DataFrame:
 def late_drop_stream(stream: DataFrame, watermark: str = LATE_WATERMARK) -> DataFrame:
     """Daily peak and sample count per series; samples behind the event-time watermark are discarded.
 
-    Each day is also a one-day event-time window (on ``ts`` read as a
-    timestamp), so a day's state is dropped once the watermark passes its end.
+    Each day is also kept by one-day event-time windows (on ``ts`` read as a
+    timestamp; two of them where the session isn't in UTC), so a day's state is dropped once the watermark passes its end.
     Copies of a sample share its event time, so re-deliveries are dropped
     within the watermark too, with state that expires the same way.
     """
@@ -194,7 +183,7 @@ def late_drop_stream(stream: DataFrame, watermark: str = LATE_WATERMARK) -> Data
                .dropDuplicatesWithinWatermark(["sample_id"]))
     daily = counted.groupBy(*K, F.window("event_ts", "1 day").alias("w"), F.to_date("ts").alias("day")).agg(
         floor_at_zero(F.max("traffic")).alias("peak"), F.count(F.lit(1)).alias("n_samples"))
-    return daily.select(*K, "day", "peak", "n_samples")
+    return daily.select(*K, "day", F.col("w.start").alias("window_start"), "peak", "n_samples")
 
 
 def start_late_drop_rollup(stream: DataFrame, table_path: str, checkpoint: str,
@@ -206,4 +195,5 @@ def start_late_drop_rollup(stream: DataFrame, table_path: str, checkpoint: str,
 
 def read_late_drop_rollup(spark: SparkSession, table_path: str) -> DataFrame:
     """``K, day, peak, n_samples`` as of the last committed batch."""
-    return read_latest(spark, table_path, DAY_KEYS).select(*DAY_KEYS, "peak", "n_samples")
+    parts = read_latest(spark, table_path, DAY_KEYS + ["window_start"])
+    return parts.groupBy(*DAY_KEYS).agg(F.max("peak").alias("peak"), F.sum("n_samples").alias("n_samples"))

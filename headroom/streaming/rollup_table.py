@@ -52,8 +52,9 @@ class RollupTable:
         return sorted(int(s.getPath().getName()) for s in self._fs.listStatus(d))
 
     def last_committed(self) -> int | None:
+        """The highest batch id up to which, from the first one on, none is missing: where to resume after."""
         ids = self.committed()
-        return ids[-1] if ids else None
+        return next((b for b in ids if b + 1 not in set(ids)), None)
 
     # -- merge --
     def merge(self, batch: DataFrame, batch_id: int) -> bool:
@@ -65,7 +66,7 @@ class RollupTable:
                    .distinct()
                    .withColumn("day", F.to_date("ts")))
         counted = counted.withColumn("month", (F.year("day") * 100 + F.month("day")).cast("int"))
-        earlier = [b for b in self.committed() if b < batch_id]
+        earlier = self.committed()  # batches may arrive in any order
         if earlier:
             seen_root = f"{self.path}/seen"
             seen = (self.spark.read.option("basePath", seen_root)
@@ -77,7 +78,7 @@ class RollupTable:
             new = counted
         new = new.persist()
         try:
-            (new.select("sample_id", "month").repartition("month").write.mode("overwrite")
+            (new.select("sample_id", "month").repartition("month", F.pmod(F.xxhash64("sample_id"), F.lit(32))).write.mode("overwrite")
              .partitionBy("month").parquet(f"{self.path}/seen/batch_id={batch_id}"))
             delta = new.groupBy(*DAY_KEYS).agg(
                 F.max("traffic").alias("max_traffic"), F.sum("traffic").alias("sum_traffic"),

@@ -7,8 +7,9 @@ from headroom.functions import arma
 
 def brute_force_css(y):
     """Direct recursion for every grid theta, (c, phi) by least squares on the filtered inputs,
-    then the lowest css, ties (1e-9 relative) to the smaller |theta|, then the positive one."""
-    found = []
+    on values less their mean, then the lowest css, ties (1e-9 relative) to the smaller |theta|, then the positive one."""
+    found, mean = [], np.mean(y)
+    y = y - mean
     for theta in arma.THETA_GRID:
         n = len(y)
         g = np.zeros((n, 3))
@@ -20,9 +21,9 @@ def brute_force_css(y):
             e[t] = y[t] - (c + phi * y[t - 1] + theta * e[t - 1])
         found.append((float(np.sum(e ** 2)), c, phi, theta))
     best = min(f[0] for f in found)
-    tied = [f for f in found if f[0] <= best + 1e-9 * abs(best) + 1e-12 * float(np.sum(y * y))]
+    tied = [f for f in found if f[0] <= best + 1e-9 * abs(best)]
     css, c, phi, theta = min(tied, key=lambda f: (abs(f[3]), -f[3]))
-    return c, phi, theta, css
+    return c + mean * (1 - phi), phi, theta, css
 
 
 def test_fixed_coefficients():
@@ -88,3 +89,14 @@ def test_backtest_continues_the_recursion():
         prev = y[t] - p
         want.append(prev)
     assert np.allclose(errs, want)
+
+
+def test_nearly_flat_series_keep_their_coefficients():
+    rng = np.random.default_rng(11)
+    noise = rng.normal(size=120)
+    for scale in (0.1, 0.01, 0.003):
+        y = 1000 + scale * noise
+        c, phi, theta, css, status = arma.fit_css(y)
+        bc, bphi, btheta, bcss = brute_force_css(y)
+        assert (status, theta) == ("ok", btheta)
+        assert np.isclose(phi, bphi, atol=1e-6) and np.isclose(c, bc, rtol=1e-6) and np.isclose(css, bcss, rtol=1e-6)

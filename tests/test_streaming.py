@@ -107,15 +107,42 @@ def test_rollup_table_redoes_a_batch_interrupted_before_its_commit(spark):
     assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
 
 
-def test_bounded_redelivery_window_still_counts_copies_once(spark):
-    d = tempfile.mkdtemp(prefix="headroom-window-")
+def test_a_sample_that_arrives_months_late_still_counts(spark):
+    d = tempfile.mkdtemp(prefix="headroom-late-")
     inbox = os.path.join(d, "inbox")
-    deliver(spark, BATCH_1, inbox, "b1")
-    deliver(spark, BATCH_2, inbox, "b2")
-    q = jobs.start_daily_rollup(telemetry_stream(spark, inbox + "/*"), os.path.join(d, "table"),
-                                os.path.join(d, "ckpt"), redelivery_window="30 days")
-    q.processAllAvailable()
-    q.stop()
+    rows = [(1, KEY, 100, 1, 100.0, 5.0), (2, KEY, 1, 1, 100.0, 7.0)]  # the second one's ingest time is 99 days older
+    deliver(spark, rows[:1], inbox, "b1")
+    for more in ((), rows[1:]):
+        if more:
+            deliver(spark, list(more), inbox, "b2")
+        q = jobs.start_daily_rollup(telemetry_stream(spark, inbox + "/*"), os.path.join(d, "table"), os.path.join(d, "ckpt"))
+        q.processAllAvailable()
+        q.stop()
     got = jobs.read_daily_rollup(spark, os.path.join(d, "table"))
-    want = rollup.daily_rollup(telemetry(spark, BATCH_1 + BATCH_2))
-    assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
+    assert sorted(r.n_samples for r in got.collect()) == [1, 1]
+
+
+def test_batches_merge_in_any_order(spark):
+    table = RollupTable(spark, tempfile.mkdtemp(prefix="headroom-order-"))
+    shared = (1, KEY, 1, 1, 100.0, 5.0)
+    for batch_id, rows in ((0, [(3, KEY, 1, 3, 100.0, 6.0)]), (2, [shared]), (1, [shared, (2, KEY, 1, 2, 100.0, 7.0)])):
+        if batch_id == 1:
+            assert table.last_committed() == 0  # 1 is still missing
+        table.merge(telemetry(spark, rows), batch_id)
+    assert [r.n_samples for r in table.read().collect()] == [3]
+    assert table.last_committed() == 2
+
+
+def test_late_drop_days_are_whole_in_other_time_zones(spark):
+    d = tempfile.mkdtemp(prefix="headroom-zone-")
+    inbox = os.path.join(d, "inbox")
+    deliver(spark, [(i, KEY, 5, hour, 100.0, value) for i, hour, value in ((1, 1, 90.0), (2, 12, 40.0), (3, 23, 41.0))], inbox, "b1")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        q = jobs.start_late_drop_rollup(telemetry_stream(spark, inbox + "/*"), os.path.join(d, "table"), os.path.join(d, "ckpt"))
+        q.processAllAvailable()
+        q.stop()
+        assert [(r.peak, r.n_samples) for r in jobs.read_late_drop_rollup(spark, os.path.join(d, "table")).collect()] == [(90.0, 3)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
