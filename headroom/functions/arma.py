@@ -1,33 +1,45 @@
-"""ARIMA(1,0,1) by conditional sum of squares, for one daily series in a task.
+"""ARIMA(1,0,1) by conditional sum of squares, for the daily series of a task.
 
 Model: ``fit[0] = y[0]``, ``e[0] = 0``,
 ``fit[t] = c + phi*y[t-1] + theta*e[t-1]``, ``e[t] = y[t] - fit[t]``.
 For a fixed ``theta`` the residuals are linear in ``c`` and ``phi``: passing
 ``1``, ``y[t-1]`` and ``y[t]``, less the series' mean, through the filter ``g[t] = x[t] - theta*g[t-1]``
 (``g[0] = 0``) turns the fit into an ordinary 2x2 least-squares problem.  The
-filter runs once for every ``theta`` on the grid at the same time.
+filter runs for every ``theta`` on the grid and a batch of series at the same time.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 
 # theta grid: -0.99 .. 0.99 in steps of 0.01
 THETA_GRID = np.arange(-99, 100) / 100.0
 MIN_POINTS = 5
+BATCH = 32                # series fitted together; their sums fit in a core's cache
 TIE_TOLERANCE = 1e-9      # relative css difference treated as a tie
 EXACT_FIT = 1e-20         # a css below this share of the sum of squares about the mean is zero but for rounding
 SINGULAR_TOLERANCE = 1e-10
 
 
-def mean_model(y: np.ndarray) -> tuple[float, float, float, float, str]:
+class Fit(NamedTuple):
+    c: float
+    phi: float
+    theta: float
+    css: float
+    status: str
+    last_error: float = 0.0     # e[N-1], from which a forecast starts
+
+
+def mean_model(y: np.ndarray) -> Fit:
     c = float(np.mean(y)) if len(y) else float("nan")
     css = float(np.sum((y - c) ** 2)) if len(y) else float("nan")
-    return c, 0.0, 0.0, css, "mean"
+    return Fit(c, 0.0, 0.0, css, "mean")
 
 
-def fit_css(y: np.ndarray) -> tuple[float, float, float, float, str]:
-    """Return ``(c, phi, theta, css, status)`` for one series.
+def fit_many(series: list[np.ndarray]) -> list[Fit]:
+    """Fit every series, ``BATCH`` of about the same length at a time.
 
     Fewer than 5 points, non-finite values or a singular system give the mean
     model (``status 'mean'``).  Among grid points the lowest css wins; css
@@ -35,45 +47,71 @@ def fit_css(y: np.ndarray) -> tuple[float, float, float, float, str]:
     go to the smaller ``|theta|``, then to the positive one.  Fitting values less
     their mean keeps the digits of a nearly flat series.
     """
-    y = np.asarray(y, dtype=float)
-    n = len(y)
-    if n < MIN_POINTS or not np.all(np.isfinite(y)):
-        return mean_model(y)
+    series = [np.asarray(y, dtype=float) for y in series]
+    fits = [mean_model(y) for y in series]
+    fittable = [i for i, y in enumerate(series) if len(y) >= MIN_POINTS and np.all(np.isfinite(y))]
+    fittable.sort(key=lambda i: -len(series[i]))
+    for start in range(0, len(fittable), BATCH):
+        rows = fittable[start:start + BATCH]
+        for i, fit in zip(rows, _fit_batch([series[i] for i in rows])):
+            fits[i] = fit or fits[i]
+    return fits
+
+
+def _fit_batch(series: list[np.ndarray]) -> list[Fit | None]:
+    """Fit series ordered from the longest to the shortest; None where the system is singular."""
     th = THETA_GRID
-    m = n - 1
-    # rows: the constant, the lagged value and the current value, filtered together
-    mean = y.mean()
-    z = y - mean
-    x = np.stack([np.ones(m), z[:-1], z[1:]])
-    g = np.empty((m, 3, th.size))
-    p = np.zeros((3, th.size))
-    for t in range(m):
-        p = x[:, t:t + 1] - th * p
-        g[t] = p
-    g1, gl, gy = g[:, 0], g[:, 1], g[:, 2]
-    s11 = np.einsum("ij,ij->j", g1, g1)
-    s1l = np.einsum("ij,ij->j", g1, gl)
-    sll = np.einsum("ij,ij->j", gl, gl)
-    s1y = np.einsum("ij,ij->j", g1, gy)
-    sly = np.einsum("ij,ij->j", gl, gy)
+    lengths = np.array([len(y) for y in series])
+    means = np.array([y.mean() for y in series])
+    z = np.zeros((len(series), lengths[0], 1))
+    for row, y, mean in zip(z, series, means):
+        row[:len(y), 0] = y - mean
+    steps = range(1, lengths[0])
+    longer = [int(np.sum(lengths > t)) for t in range(lengths[0])]   # the series that have a point t come first
+
+    # the constant, the lagged value and the current value, filtered together
+    filtered = np.zeros((3, len(series), th.size))
+    s11, s1l, sll, s1y, sly = sums = np.zeros((5, len(series), th.size))
+    for t in steps:
+        n = longer[t]
+        one, lag, now = g = filtered[:, :n]
+        g *= -th
+        one += 1.0
+        lag += z[:n, t - 1]
+        now += z[:n, t]
+        for total, a, b in zip(sums, (one, one, lag, one, lag), (one, lag, lag, now, now)):
+            total[:n] += a * b
     det = s11 * sll - s1l * s1l
     ok = det > SINGULAR_TOLERANCE * s11 * sll
-    if not np.any(ok):
-        return mean_model(y)
     safe = np.where(ok, det, 1.0)
     c = (sll * s1y - s1l * sly) / safe
     phi = (s11 * sly - s1l * s1y) / safe
-    e = gy - c * g1 - phi * gl
-    css = np.einsum("ij,ij->j", e, e)
+
+    error, css = np.zeros((2, len(series), th.size))
+    for t in steps:
+        n = longer[t]
+        e = error[:n]
+        e *= -th
+        e += z[:n, t] - c[:n] - phi[:n] * z[:n, t - 1]
+        css[:n] += e * e
     css = np.where(ok & np.isfinite(css), css, np.inf)
-    best = css.min()
-    if not np.isfinite(best):
-        return mean_model(y)
-    tied = css <= best + TIE_TOLERANCE * abs(best) + EXACT_FIT * float(np.sum(z * z))
-    # smallest |theta| first, then the positive one
-    order = np.lexsort((-th, np.abs(th)))
-    k = next(i for i in order if tied[i])
-    return float(c[k] + mean * (1 - phi[k])), float(phi[k]), float(th[k]), float(css[k]), "ok"
+    preferred = np.lexsort((-th, np.abs(th)))   # smallest |theta| first, then the positive one
+    fits: list[Fit | None] = []
+    for i, row in enumerate(css):
+        best = row.min()
+        if not np.isfinite(best):
+            fits.append(None)
+            continue
+        tied = row <= best + TIE_TOLERANCE * best + EXACT_FIT * float(np.sum(z[i] ** 2))
+        k = preferred[np.argmax(tied[preferred])]
+        fits.append(Fit(float(c[i, k] + means[i] * (1 - phi[i, k])), float(phi[i, k]), float(th[k]), float(row[k]), "ok",
+                        float(error[i, k])))
+    return fits
+
+
+def fit_css(y: np.ndarray) -> tuple[float, float, float, float, str]:
+    """``(c, phi, theta, css, status)`` of one series; see :func:`fit_many`."""
+    return fit_many([y])[0][:5]
 
 
 def residuals(y: np.ndarray, c: float, phi: float, theta: float) -> tuple[np.ndarray, np.ndarray]:
@@ -102,28 +140,25 @@ def forecast(y_last: float, e_last: float, c: float, phi: float, theta: float, h
     return out
 
 
-def fit_and_forecast(y: np.ndarray, h: int) -> tuple[float, float, float, float, str, np.ndarray]:
-    """Fit by CSS and forecast ``h`` steps past the last point."""
-    y = np.asarray(y, dtype=float)
-    c, phi, theta, css, status = fit_css(y)
+def forecast_fit(y: np.ndarray, fit: Fit, h: int) -> np.ndarray:
+    """Forecast ``h`` steps past the last point of the series that ``fit`` was fitted to."""
     if len(y) == 0:
-        return c, phi, theta, css, status, np.full(max(h, 0), np.nan)
-    _, e = residuals(y, c, phi, theta)
-    return c, phi, theta, css, status, forecast(y[-1], e[-1], c, phi, theta, h)
+        return np.full(max(h, 0), np.nan)
+    return forecast(y[-1], fit.last_error, fit.c, fit.phi, fit.theta, h)
 
 
-def backtest(y: np.ndarray, train: int) -> tuple[float, float, float, float, str, np.ndarray]:
-    """Fit on ``y[:train]`` and continue the recursion over the rest with actual values.
+def forecast_deviation(fit: Fit, n: int, h: int) -> np.ndarray:
+    """Standard deviation of each forecast step, for independent normal errors of variance ``css / (n - 1)``."""
+    weights = np.append(1.0, (fit.phi + fit.theta) * fit.phi ** np.arange(h - 1.0))
+    return np.sqrt(fit.css / (n - 1) * np.cumsum(weights ** 2))
 
-    Returns the fit and the one-step back-test errors ``e[t]`` for ``t >= train``.
-    """
+
+def backtest(y: np.ndarray, train: int, fit: Fit) -> np.ndarray:
+    """One-step errors ``e[t]`` for ``t >= train`` of a fit to ``y[:train]``, fed with actual values."""
     y = np.asarray(y, dtype=float)
-    c, phi, theta, css, status = fit_css(y[:train])
-    _, e_fit = residuals(y[:train], c, phi, theta)
-    e_prev = float(e_fit[-1]) if status == "ok" and train > 0 else 0.0
+    e_prev = fit.last_error
     errs = np.empty(len(y) - train)
     for i, t in enumerate(range(train, len(y))):
-        pred = c + phi * y[t - 1] + theta * e_prev
-        e_prev = y[t] - pred
+        e_prev = y[t] - (fit.c + fit.phi * y[t - 1] + fit.theta * e_prev)
         errs[i] = e_prev
-    return c, phi, theta, css, status, errs
+    return errs

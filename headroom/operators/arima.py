@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, Struc
 
 from headroom import SERIES_KEYS
 from headroom.functions import arma
-from headroom.operators.arrays import map_rows, series_arrays
+from headroom.operators.arrays import map_batches, map_rows, series_arrays
 from headroom.operators.series import HORIZON, train_size
 
 K = list(SERIES_KEYS)
@@ -32,12 +32,27 @@ FIT_FIELDS = [
 def fit_arrays(arrays: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """Fit every row of :func:`series_arrays` and forecast ``horizon`` steps."""
 
-    def one(row):
-        c, phi, theta, css, status, f = arma.fit_and_forecast(np.asarray(row["values"], float), horizon)
-        return {"c": c, "phi": phi, "theta": theta, "css": css, "status": status,
-                "forecast": [float(v) for v in f]}
+    def fit(pdf):
+        series = [np.asarray(v, float) for v in pdf["values"]]
+        fits = arma.fit_many(series)
+        out = {name: [getattr(f, name) for f in fits] for name in ("c", "phi", "theta", "css", "status")}
+        return out | {"forecast": [arma.forecast_fit(y, f, horizon) for y, f in zip(series, fits)]}
+
+    return map_batches(arrays.drop("days"), fit, FIT_FIELDS)
+
 
-    return map_rows(arrays.drop("days"), one, FIT_FIELDS)
+def model_outputs(arrays: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """Fit every row of :func:`series_arrays`; ``outputs`` holds its in-sample values, then ``horizon`` forecasts."""
+
+    def fit(pdf):
+        series = [np.asarray(v, float) for v in pdf["values"]]
+        fits = arma.fit_many(series)
+        return {"status": [f.status for f in fits],
+                "outputs": [np.append(arma.residuals(y, f.c, f.phi, f.theta)[0], arma.forecast_fit(y, f, horizon))
+                            for y, f in zip(series, fits)]}
+
+    return map_batches(arrays.drop("days"), fit, [StructField("status", StringType()),
+                                                  StructField("outputs", ArrayType(DoubleType()))])
 
 
 def arima_fit(daily: DataFrame, keys: list[str] | None = None) -> DataFrame:
@@ -131,9 +146,11 @@ def arima_backtest(daily: DataFrame, keys: list[str] | None = None) -> DataFrame
     arrays = arrays.withColumn("train", train_size(F.col("n_obs"))).where(
         (F.col("train") >= 1) & (F.col("n_obs") - F.col("train") >= 1))
 
-    def one(row):
-        *_, status, errs = arma.backtest(np.asarray(row["values"], float), int(row["train"]))
-        return {"n": int(len(errs)), "mse": float(np.mean(errs ** 2)), "status": status}
+    def score(pdf):
+        series = [np.asarray(v, float) for v in pdf["values"]]
+        fits = arma.fit_many([y[:t] for y, t in zip(series, pdf["train"])])
+        errors = [arma.backtest(y, t, f) for y, t, f in zip(series, pdf["train"], fits)]
+        return {"n": [len(e) for e in errors], "mse": [np.mean(e ** 2) for e in errors], "status": [f.status for f in fits]}
 
-    out = map_rows(arrays.drop("days"), one, BACKTEST_FIELDS)
+    out = map_batches(arrays.drop("days"), score, BACKTEST_FIELDS)
     return out.select(*keys, "n", "mse", F.sqrt("mse").alias("rmse"), "status")

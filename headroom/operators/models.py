@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headroom import SERIES_KEYS
 from headroom.functions.lstm_net import N_WEIGHTS
+from headroom.operators.arima import fit_arrays
+from headroom.operators.arrays import series_arrays
 from headroom.sources.telemetry import has_traffic
 
 K = list(SERIES_KEYS)
@@ -55,3 +57,42 @@ def model_validation(models: DataFrame, telemetry: DataFrame) -> DataFrame:
     return (models.join(with_data, K, "left")
             .select("model_id", "kind", validation_status().alias("status"),
                     F.coalesce(F.col("has_data"), F.lit(False)).alias("has_data")))
+
+
+def replacement_reason(last_day: Column) -> Column:
+    """Why an ARIMA model should be refitted, given its series' last day with data; null if it needn't be."""
+    finite = _finite(F.col("c")) & _finite(F.col("phi")) & _finite(F.col("theta"))
+    return (F.when(~finite, "missing_coefficient")
+            .when(F.abs("phi") >= 1, "nonstationary")
+            .when(last_day > F.to_date("fitted_at"), "outdated"))
+
+
+def refit_models(models: DataFrame, daily_by_base: DataFrame) -> DataFrame:
+    """Refit every series and base whose current ARIMA model is unusable or older than its data.
+
+    ``K, base, old_model_id, reason, c, phi, theta, n_obs, status, accepted``; a
+    new model is accepted if it is stationary.  Series without data are left out.
+    """
+    arima_models = models.where(F.col("kind") == "arima")
+    current = current_models(arima_models).select("model_id").join(
+        arima_models.select("model_id", *K, "base", "c", "phi", "theta", "fitted_at"), "model_id")
+    series = series_arrays(daily_by_base, K + ["base"])
+    due = series.join(current, K + ["base"]).withColumn("reason", replacement_reason(F.col("last_day"))).where(
+        F.col("reason").isNotNull()).select(*K, "base", F.col("model_id").alias("old_model_id"), "reason", "values", "n_obs")
+    return fit_arrays(due, horizon=0).select(
+        *K, "base", "old_model_id", "reason", "c", "phi", "theta", "n_obs", "status", (F.abs("phi") < 1).alias("accepted"))
+
+
+def register_models(models: DataFrame, refitted: DataFrame) -> DataFrame:
+    """The registry with all its models and the accepted ones of :func:`refit_models` under new ids.
+
+    New ids follow the largest one; ``refitted`` must be a stored table, so that a
+    task that runs again gives the same ids.
+    """
+    top = models.agg(F.max("model_id")).first()[0] or 0
+    new = refitted.where("accepted").withColumn("row", F.monotonically_increasing_id())
+    values = {"model_id": F.col("row") + top + 1, "kind": F.lit("arima"), "fitted_at": F.localtimestamp()}
+    known = {*K, "base", "c", "phi", "theta", "n_obs"}
+    columns = [(values.get(f.name, F.col(f.name) if f.name in known else F.lit(None))).cast(f.dataType).alias(f.name)
+               for f in models.schema.fields]
+    return models.union(new.select(*columns))

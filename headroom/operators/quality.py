@@ -9,7 +9,7 @@ stitched together over the calendar-bounded hourly summaries.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headroom import SERIES_KEYS
@@ -78,16 +78,70 @@ def late_sample_report(telemetry: DataFrame) -> DataFrame:
     return d.where((F.col("n_late") > 0) | (F.col("n_early") > 0))
 
 
-def series_key_variants(telemetry: DataFrame) -> DataFrame:
-    """Exact keys whose normal form another exact key shares, with sample counts."""
+def _keys_with_normal_form(telemetry: DataFrame) -> DataFrame:
+    """``K, n_samples`` of every exact key, with the normal form of each part as ``norm_…``."""
     ship_package(telemetry.sparkSession)
     keys = telemetry.select(*K, "sample_id").distinct().groupBy(*K).agg(F.count(F.lit(1)).alias("n_samples"))
-    norm = keys.select(*K, "n_samples", *[normal_form_column(F.col(k)).alias(f"norm_{k}") for k in K])
+    return keys.select(*K, "n_samples", *[normal_form_column(F.col(k)).alias(f"norm_{k}") for k in K])
+
+
+def series_key_variants(telemetry: DataFrame) -> DataFrame:
+    """Exact keys whose normal form another exact key shares, with sample counts."""
+    norm = _keys_with_normal_form(telemetry)
     nk = [f"norm_{k}" for k in K]
     counted = norm.withColumn("n_variants", F.count(F.lit(1)).over(Window.partitionBy(*nk)))
     return counted.where(F.col("n_variants") > 1).select(*K, *nk, "n_variants", "n_samples")
 
 
+def replaced_keys(telemetry: DataFrame) -> DataFrame:
+    """``K, main_phub, main_cmts, main_macdomain`` of every key that is another spelling of a series' main key.
+
+    Keys with the same normal form are one series.  Its main key is the one with
+    the most samples, of equals the smallest by code point.
+    """
+    norm = _keys_with_normal_form(telemetry)
+    first = F.min(F.struct((-F.col("n_samples")).alias("order"), *K)).over(Window.partitionBy(*[f"norm_{k}" for k in K]))
+    same = F.lit(True)
+    for k in K:
+        same &= F.col(k).eqNullSafe(F.col(f"main_{k}"))
+    return norm.select(*K, first.alias("main")).select(*K, *[F.col(f"main.{k}").alias(f"main_{k}") for k in K]).where(~same)
+
+
+def repair_keys(telemetry: DataFrame, replaced: DataFrame) -> DataFrame:
+    """Every sample once, with the main key of its series, and ``repaired`` where that is another spelling."""
+    new = replaced.select(*[F.col(k).alias(f"old_{k}") for k in K], *[f"main_{k}" for k in K], F.lit(True).alias("repaired"))
+    same = F.lit(True)
+    for k in K:
+        same &= F.col(k).eqNullSafe(F.col(f"old_{k}"))
+    repaired = F.coalesce("repaired", F.lit(False))
+    columns = [F.when(repaired, F.col(f"main_{c}")).otherwise(F.col(c)).alias(c) if c in K else c for c in telemetry.columns]
+    return telemetry.distinct().join(new, same, "left").select(*columns, repaired.alias("repaired"))
+
+
+SPIKE_HISTORY = 28
+MAD_TO_DEVIATION = 1.4826     # standard deviations in a median absolute deviation of normal values
+
+
+def _median(values: Column) -> Column:
+    """Median of ``SPIKE_HISTORY`` values: the mean of the middle two."""
+    ordered = F.array_sort(values)
+    return (F.get(ordered, F.lit(SPIKE_HISTORY // 2 - 1)) + F.get(ordered, F.lit(SPIKE_HISTORY // 2))) / 2
+
+
+def spike_days(daily: DataFrame, spreads: float = 3.0) -> DataFrame:
+    """``K, day, value, expected, spread`` of days far from the median of the 28 points before them.
+
+    ``spread`` is those points' median distance from it, scaled to a standard
+    deviation; days more than ``spreads`` of them away count.
+    """
+    before = Window.partitionBy(*K).orderBy("day").rowsBetween(-SPIKE_HISTORY, -1)
+    d = daily.select(*K, "day", "value", F.collect_list("value").over(before).alias("before"))
+    d = d.where(F.size("before") == SPIKE_HISTORY).withColumn("expected", _median(F.col("before")))
+    distances = F.transform("before", lambda v: F.abs(v - F.col("expected")))
+    d = d.withColumn("spread", MAD_TO_DEVIATION * _median(distances))
+    return d.where(F.abs(F.col("value") - F.col("expected")) > spreads * F.col("spread")).drop("before")
+
+
 def series_cbu_conflicts(telemetry: DataFrame) -> DataFrame:
     """Series labelled with two or more business units, the main one and the others' counts."""
     s = distinct_samples(telemetry, K + ["sample_id", "cbu", "ts"])

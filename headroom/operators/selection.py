@@ -20,7 +20,7 @@ from headroom import SERIES_KEYS
 from headroom.functions import arma, lstm_net
 from headroom.operators.arrays import map_batches, series_arrays
 from headroom.operators.lstm import window_arrays
-from headroom.operators.series import HORIZON
+from headroom.operators.series import HORIZON, TRAIN_PERCENT
 
 K = list(SERIES_KEYS)
 
@@ -46,15 +46,17 @@ def choose_batch(pdf, seed: int, horizon: int) -> dict:
     theta, _ = lstm_net.train_many([windows[k][4] for k in trained], [windows[k][5] for k in trained], rngs)
     ahead = lstm_net.recursive_forecast_many(theta, np.array([windows[k][3][-1] for k in trained]), horizon)
     row_of = {k: j for j, k in enumerate(trained)}
+    past = arma.fit_many([w[0][:TRAIN_PERCENT * len(w[0]) // 100] for w in windows])
+    series = [np.asarray(v, float) for v in pdf["values"]]
+    full = arma.fit_many(series) if horizon else past
     for k, (v, lo, hi, s, x, lab) in enumerate(windows):
-        y = np.asarray(pdf["values"].iloc[k], float)
         n = len(v)
-        t = (67 * n) // 100
+        t = TRAIN_PERCENT * n // 100
         width = hi - lo if hi != lo else 1.0
         days = np.arange(t + 1, n - 1)          # back-test label positions the LSTM scores
         arima_rmse = lstm_rmse = None
         if len(days) > 0 and t >= 1:
-            errs = arma.backtest(v, t)[-1]
+            errs = arma.backtest(v, t, past[k])
             arima_rmse = float(np.sqrt(np.mean(errs[days - t] ** 2)))
             if k in row_of:
                 pred = lstm_net.predict(theta[row_of[k]], s[days - 1]) * width + lo
@@ -63,7 +65,7 @@ def choose_batch(pdf, seed: int, horizon: int) -> dict:
         if use_lstm:
             fc = ahead[row_of[k]] * width + lo
         else:
-            fc = arma.fit_and_forecast(y, horizon)[-1]
+            fc = arma.forecast_fit(series[k], full[k], horizon)
         out["model"].append("lstm" if use_lstm else "arima")
         out["arima_rmse"].append(arima_rmse)
         out["lstm_rmse"].append(lstm_rmse)

@@ -8,7 +8,7 @@ and the capacity of each series; :meth:`ForecastRun.write` stores them.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,8 +17,9 @@ from headroom import SERIES_KEYS
 from headroom.operators import arima, rollup, trend
 from headroom.operators.arrays import series_arrays
 from headroom.operators.evaluate import breach_of_forecast_array
-from headroom.operators.series import HORIZON
+from headroom.operators.series import HISTORY, HORIZON
 from headroom.plans.rollups import telemetry
+from headroom.session import new_output, written
 from headroom.sources import sinks
 
 K = list(SERIES_KEYS)
@@ -56,24 +57,18 @@ class ForecastRun:
         return breach_of_forecast_array(self.fits).select(
             *self.keys, "capacity", "last_day", "will_breach", "first_breach_date", "headroom", "status")
 
-    def write(self, out_dir: str, overwrite: bool = False, forecast: bool = True) -> None:
-        """Write ``actual/``, ``predict/``, ``capacity/`` and the ``series/`` index.
+    def write(self, out_dir: str, overwrite: bool = False) -> ForecastRun:
+        """Write ``actual/``, ``predict/`` and ``capacity/`` below ``out_dir``.
 
-        The per-series fits are kept for the duration of the writes so the
-        models run once for all outputs.
+        The fits are first kept as a table in the shared folder, so the models run
+        once for all outputs; the returned run reads that table.
         """
-        out = out_dir.rstrip("/")
-        keys = list(self.keys)
-        self.fits.persist()
-        try:
-            sinks.write_dated_values(self.actuals, f"{out}/actual", keys=keys, overwrite=overwrite)
-            if forecast:
-                sinks.write_dated_values(self.forecast, f"{out}/predict", value_col="forecast", keys=keys,
-                                         overwrite=overwrite)
-            sinks.write_capacity(self.capacity, f"{out}/capacity", keys=keys, overwrite=overwrite)
-            sinks.write_series_index(self.capacity, f"{out}/series", keys=keys, overwrite=overwrite)
-        finally:
-            self.fits.unpersist()
+        out, keys = out_dir.rstrip("/"), list(self.keys)
+        run = replace(self, fits=written(self.fits, "forecasts"))
+        sinks.write_dated_values(run.actuals, f"{out}/actual", keys=keys, overwrite=overwrite)
+        sinks.write_dated_values(run.forecast, f"{out}/predict", "forecast", keys=keys, overwrite=overwrite)
+        sinks.write_capacity(run.capacity, f"{out}/capacity", keys=keys, overwrite=overwrite)
+        return run
 
 
 def model_input(tel: DataFrame, base: str = "peak", use_trend: bool = False,
@@ -104,10 +99,16 @@ def forecast_capacity(tel: DataFrame, base: str = "peak", model: str = "arima",
     add ``cbu`` to keep business units apart.  The plan reads telemetry once:
     capacity rides along in the daily aggregation and in the per-series arrays.
     """
+    keys = list(keys or K)
+    return forecast_series(model_input(tel, base, use_trend, span, keys), model, horizon, seed, keys)
+
+
+def forecast_series(series_in: DataFrame, model: str = "arima", horizon: int = HORIZON, seed: int = 0,
+                    keys: list[str] | None = None) -> ForecastRun:
+    """Fit and forecast series given as :func:`model_input` returns them."""
     if model not in MODELS:
         raise ValueError(f"unknown model {model!r}; expected one of {MODELS}")
     keys = list(keys or K)
-    series_in = model_input(tel, base, use_trend, span, keys)
     arrays = series_arrays(series_in, keys, carry_max=("capacity",))
     if model == "arima":
         fits = arima.fit_arrays(arrays, horizon=horizon)
@@ -119,24 +120,61 @@ def forecast_capacity(tel: DataFrame, base: str = "peak", model: str = "arima",
     return ForecastRun(actuals, fits, tuple(keys))
 
 
+def write_capacity_forecast(spark: SparkSession, root: str, name: str, out_dir: str | None, base: str = "peak",
+                            model: str = "arima", use_trend: bool = False, seed: int = 0) -> DataFrame:
+    """Forecast every series, write actuals, forecast and capacity, and return the dated forecast.
+
+    Outputs go to ``out_dir``, which must not hold any yet, or to a new folder
+    ``headroom-outputs/{name}-…`` in the shared folder.  Telemetry is read once.
+    """
+    series_in = written(model_input(telemetry(spark, root), base, use_trend), "daily-series")
+    return forecast_series(series_in, model, seed=seed).write(out_dir or new_output(spark, name)).forecast
+
+
 def run_arima_fit(spark: SparkSession, root: str) -> DataFrame:
     """ARIMA(1,0,1) coefficients and fit status of every series' daily peaks."""
     return arima.arima_fit(rollup.daily_values(telemetry(spark, root), "peak"))
 
 
-def run_arima_capacity_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """20-day ARIMA forecast of daily peaks with each series' capacity."""
-    return forecast_capacity(telemetry(spark, root), "peak", "arima").forecast
+def run_arima_capacity_forecast(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """20-day ARIMA forecast of daily peaks with each series' capacity, also written."""
+    return write_capacity_forecast(spark, root, "arima-capacity", out_dir)
 
 
-def run_arima_average_capacity_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """20-day ARIMA forecast of daily average traffic with each series' capacity."""
-    return forecast_capacity(telemetry(spark, root), "average", "arima").forecast
+def run_arima_average_capacity_forecast(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """20-day ARIMA forecast of daily average traffic with each series' capacity, also written."""
+    return write_capacity_forecast(spark, root, "arima-average-capacity", out_dir, base="average")
+
+
+def run_arima_trend_capacity_forecast(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """20-day ARIMA forecast fitted to each series' min-to-max ramp, from the ramp's end; also written."""
+    return write_capacity_forecast(spark, root, "arima-trend-capacity", out_dir, use_trend=True)
+
+
+def replayed_trend(tel: DataFrame, horizon: int = HORIZON) -> ForecastRun:
+    """Trend forecasts as an older job made them: outputs of a model of the daily peaks, counted from the ramp's length on.
+
+    A model's outputs are its in-sample values, then its forecasts.  ``fits`` holds
+    those at positions ``n .. n + horizon - 1`` (fewer where they end), ``n`` being the
+    ramp's length, to be dated from the day after the minimum.  The actuals are the ramps.
+    """
+    daily = written(rollup.daily_values_with_capacity(tel), "daily-series")
+    ramp = trend.trend_ramp(daily)
+    points = series_arrays(daily, carry_max=("capacity",))
+    first_day = lambda extreme: F.element_at("days", F.array_position("values", extreme("values")).cast("int"))
+    points = points.withColumn("lo_day", first_day(F.array_min))
+    points = points.withColumn("offset", trend.days30_span(F.col("lo_day"), first_day(F.array_max)))
+    fits = arima.model_outputs(points.where("offset BETWEEN 1 AND n_obs + %d" % (horizon - 1)), horizon)
+    fits = fits.select(*K, "capacity", "offset", F.col("lo_day").alias("last_day"),
+                       F.slice("outputs", F.col("offset") + 1, F.lit(horizon)).alias("forecast"), "status")
+    return ForecastRun(ramp, fits)
 
 
-def run_arima_trend_capacity_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """20-day ARIMA forecast fitted to each series' min-to-max ramp, from the ramp's end."""
-    return forecast_capacity(telemetry(spark, root), "peak", "arima", use_trend=True).forecast
+def run_arima_trend_replay_forecast(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Older trend forecast of every series, for comparison with outputs written before; also written."""
+    run = replayed_trend(telemetry(spark, root)).write(out_dir or new_output(spark, "arima-trend-replay"))
+    steps = arima.explode_forecast(run.fits, K, ("capacity", "offset"))
+    return steps.select(*K, "step", (F.col("offset") + F.col("step") - 1).alias("position"), "date", "forecast", "capacity")
 
 
 def run_arima_backtest_error(spark: SparkSession, root: str) -> DataFrame:
@@ -197,47 +235,44 @@ def run_lstm_fit(spark: SparkSession, root: str, seed: int = 0) -> DataFrame:
     return lstm.lstm_fit(rollup.daily_values(telemetry(spark, root), "peak"), seed=seed)
 
 
-def run_lstm_capacity_forecast(spark: SparkSession, root: str, seed: int = 0) -> DataFrame:
-    """20-day LSTM forecast of daily peaks with each series' capacity."""
-    return forecast_capacity(telemetry(spark, root), "peak", "lstm", seed=seed).forecast
+def run_lstm_capacity_forecast(spark: SparkSession, root: str, seed: int = 0, out_dir: str | None = None) -> DataFrame:
+    """20-day LSTM forecast of daily peaks with each series' capacity, also written."""
+    return write_capacity_forecast(spark, root, "lstm-capacity", out_dir, model="lstm", seed=seed)
 
 
-def run_lstm_trend_capacity_forecast(spark: SparkSession, root: str, seed: int = 0) -> DataFrame:
-    """20-day LSTM forecast trained on each series' min-to-max ramp, from the ramp's end."""
-    return forecast_capacity(telemetry(spark, root), "peak", "lstm", use_trend=True, seed=seed).forecast
+def run_lstm_trend_capacity_forecast(spark: SparkSession, root: str, seed: int = 0,
+                                     out_dir: str | None = None) -> DataFrame:
+    """20-day LSTM forecast trained on each series' min-to-max ramp, from the ramp's end; also written."""
+    return write_capacity_forecast(spark, root, "lstm-trend-capacity", out_dir, model="lstm", use_trend=True, seed=seed)
 
 
 def export_input(tel: DataFrame, use_trend: bool = False) -> DataFrame:
     """The actuals and capacity a later LSTM forecast reads: ``K, [j,] date, value, capacity``."""
-    cap = rollup.series_capacity(tel)
-    daily = rollup.daily_values(tel, "peak")
+    daily = rollup.daily_values_with_capacity(tel)
     if use_trend:
-        ramp = trend.trend_ramp(daily)
-        return ramp.join(cap, K, "left").select(*K, "j", "date", "value", "capacity")
-    return daily.join(cap, K, "left").select(*K, F.col("day").alias("date"), "value", "capacity")
+        return trend.trend_ramp(daily, carry_max=("capacity",))
+    capacity = F.max("capacity").over(Window.partitionBy(*K))
+    return daily.select(*K, F.col("day").alias("date"), "value", capacity.alias("capacity")).where("value IS NOT NULL")
 
 
-def write_export(rows: DataFrame, out_dir: str, overwrite: bool = False) -> None:
-    """Write exported actuals under ``actual/`` and capacity under ``capacity/``."""
+def write_export(rows: DataFrame, out_dir: str, overwrite: bool = False) -> DataFrame:
+    """Write exported actuals under ``actual/`` and capacity under ``capacity/``; returns the rows as kept meanwhile."""
     out = out_dir.rstrip("/")
-    rows.persist()
-    try:
-        sinks.write_dated_values(rows, f"{out}/actual", overwrite=overwrite)
-        cap = rows.select(*K, "capacity").distinct()
-        sinks.write_capacity(cap, f"{out}/capacity", overwrite=overwrite)
-        sinks.write_series_index(cap, f"{out}/series", overwrite=overwrite)
-    finally:
-        rows.unpersist()
+    rows = written(rows, "exported-series")
+    sinks.write_dated_values(rows, f"{out}/actual", overwrite=overwrite)
+    sinks.write_capacity(rows.select(*K, "capacity").distinct(), f"{out}/capacity", overwrite=overwrite)
+    return rows
 
 
-def run_lstm_input_export(spark: SparkSession, root: str) -> DataFrame:
-    """Each series' daily peaks and capacity, as exported for a later LSTM forecast."""
-    return export_input(telemetry(spark, root))
+def run_lstm_input_export(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Each series' daily peaks and capacity, exported for a later LSTM forecast."""
+    return write_export(export_input(telemetry(spark, root)), out_dir or new_output(spark, "lstm-input"))
 
 
-def run_lstm_trend_input_export(spark: SparkSession, root: str) -> DataFrame:
-    """Each series' min-to-max ramp and capacity, as exported for a later LSTM forecast."""
-    return export_input(telemetry(spark, root), use_trend=True)
+def run_lstm_trend_input_export(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Each series' min-to-max ramp and capacity, exported for a later LSTM forecast."""
+    return write_export(export_input(telemetry(spark, root), use_trend=True),
+                        out_dir or new_output(spark, "lstm-trend-input"))
 
 
 def run_forecast_model_selection(spark: SparkSession, root: str, seed: int = 0) -> DataFrame:
@@ -262,10 +297,16 @@ def exported_points(exports_df: DataFrame, export_root: str = EXPORT_ROOT) -> Da
     return loaded.select(*K, F.col("date").alias("day"), "value")
 
 
-def run_lstm_export_forecast(spark: SparkSession, root: str, seed: int = 0,
-                             export_root: str = EXPORT_ROOT) -> DataFrame:
-    """LSTM forecast of 20 days from exported daily series files (last 120 points)."""
+def run_lstm_export_forecast(spark: SparkSession, root: str, seed: int = 0, export_root: str = EXPORT_ROOT,
+                             out_dir: str | None = None) -> DataFrame:
+    """LSTM forecast of 20 days from exported daily series files (last 120 points), also written."""
     from headroom.operators import lstm
     from headroom.sources.tables import read_table
     points = exported_points(read_table(spark, root, "actual_exports"), export_root)
-    return lstm.lstm_forecast(points, seed=seed).select(*K, "step", "date", "forecast", "status")
+    # Repeated lines are points too, so a series may have any number; the network sees the last ones.
+    latest = Window.partitionBy(*K).orderBy(F.desc("day"), F.desc("value"))
+    points = points.withColumn("_n", F.row_number().over(latest)).where(F.col("_n") <= HISTORY).drop("_n")
+    found = written(lstm.lstm_forecast(points, seed=seed).select(*K, "step", "date", "forecast", "status"), "forecasts")
+    out = out_dir or new_output(spark, "lstm-export")
+    sinks.write_dated_values(found, f"{out.rstrip('/')}/predict", "forecast")
+    return found

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from headroom import SERIES_KEYS
 from headroom.operators.rollup import floor_at_zero
+from headroom.session import new_output
 from headroom.sources import csv_lines, exports
 from headroom.sources.tables import read_table
 
@@ -84,9 +85,10 @@ parsed AS (
 TELEMETRY_LINE_ERRORS_SQL = f"WITH {PARSED_LINES_CTE} SELECT file_name, line_no, value, reason FROM parsed WHERE reason IS NOT NULL"
 
 
-def run_telemetry_csv_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Typed telemetry rows parsed from the good collector CSV lines."""
-    return csv_lines.good_rows(csv_lines.parse(telemetry_lines(spark, root)))
+def run_telemetry_csv_ingest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Typed telemetry table of the good collector CSV lines; the bad ones go to a quarantine table beside it."""
+    table, _ = csv_lines.ingest(telemetry_lines(spark, root), out_dir or new_output(spark, "telemetry-ingest"))
+    return spark.read.parquet(table)
 
 
 TELEMETRY_CSV_INGEST_SQL = f"""WITH {PARSED_LINES_CTE}
@@ -98,7 +100,6 @@ def csv_daily_peak(good: DataFrame) -> DataFrame:
     """``K, day, peak, capacity, last_day`` from typed CSV rows (every good line counts)."""
     daily = good.groupBy(*K, "day").agg(
         floor_at_zero(F.max("traffic")).alias("peak"), F.max("capacity").alias("_cap"))
-    from pyspark.sql import Window
     s = Window.partitionBy(*K)
     return daily.select(*K, "day", "peak", F.max("_cap").over(s).alias("capacity"),
                         F.max("day").over(s).alias("last_day"))
@@ -106,7 +107,7 @@ def csv_daily_peak(good: DataFrame) -> DataFrame:
 
 def run_csv_daily_peak(spark: SparkSession, root: str) -> DataFrame:
     """Daily peak per series from raw CSV lines, with all-time capacity and last day."""
-    return csv_daily_peak(run_telemetry_csv_ingest(spark, root))
+    return csv_daily_peak(csv_lines.good_rows(csv_lines.parse(telemetry_lines(spark, root))))
 
 
 CSV_DAILY_PEAK_SQL = f"""WITH {PARSED_LINES_CTE},
@@ -116,9 +117,10 @@ s AS (SELECT phub, cmts, macdomain, max(capacity) AS capacity, max(day) AS last_
 SELECT phub, cmts, macdomain, day, peak, capacity, last_day FROM d JOIN s USING (phub, cmts, macdomain)"""
 
 
-def run_series_export_load(spark: SparkSession, root: str) -> DataFrame:
-    """Exported daily series lines loaded as typed rows, keys taken from each path."""
-    return exports.load(actual_exports(spark, root))
+def run_series_export_load(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Exported daily series lines as a typed table, keys taken from each path; bad lines go to a quarantine table."""
+    table, _ = exports.ingest(actual_exports(spark, root), out_dir or new_output(spark, "series-exports"))
+    return spark.read.parquet(table)
 
 
 EXPORT_PARSE_CTE = r"""

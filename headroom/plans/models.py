@@ -10,6 +10,7 @@ from headroom.operators import arima, lstm, models as registry, rollup
 from headroom.operators.arrays import series_arrays
 from headroom.operators.evaluate import capacity_breach, error_metrics
 from headroom.plans.rollups import telemetry
+from headroom.session import new_output, written
 from headroom.sources.tables import read_table
 
 K = list(SERIES_KEYS)
@@ -86,6 +87,14 @@ QUALIFY row_number() OVER (PARTITION BY phub, cmts, macdomain, kind, base
 """
 
 
+def run_arima_model_refresh(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Refit unusable and outdated ARIMA models; the registry with the accepted ones is written as a new table."""
+    models = forecast_models(spark, root)
+    refitted = written(registry.refit_models(models, _daily_by_base(spark, root)), "refitted-models")
+    registry.register_models(models, refitted).write.parquet(out_dir or new_output(spark, "forecast-models"))
+    return refitted
+
+
 def run_model_validation(spark: SparkSession, root: str) -> DataFrame:
     """Usability checks of every registered model and whether its series has data."""
     return registry.model_validation(forecast_models(spark, root), telemetry(spark, root))

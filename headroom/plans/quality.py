@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from headroom import SERIES_KEYS
-from headroom.operators import approx, quality
+from headroom.operators import approx, quality, rollup
 from headroom.plans.rollups import COUNTED_SAMPLES_CTE, telemetry
+from headroom.session import new_output
 from headroom.sources.telemetry import counted_samples
 
 K = list(SERIES_KEYS)
@@ -78,6 +79,32 @@ def run_series_key_variants(spark: SparkSession, root: str) -> DataFrame:
     return quality.series_key_variants(telemetry(spark, root))
 
 
+def run_telemetry_key_repair(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Telemetry with one key per series: spelling variants rejoined; replaced keys are listed in a table beside it."""
+    out = (out_dir or new_output(spark, "repaired-telemetry")).rstrip("/")
+    samples = telemetry(spark, root)
+    quality.replaced_keys(samples).write.parquet(f"{out}/replaced_keys")
+    quality.repair_keys(samples, spark.read.parquet(f"{out}/replaced_keys")).write.parquet(f"{out}/telemetry")
+    return spark.read.parquet(f"{out}/telemetry")
+
+
+def run_traffic_spike_days(spark: SparkSession, root: str) -> DataFrame:
+    """Days whose peak traffic is out of line with the four weeks of data before them."""
+    return quality.spike_days(rollup.daily_values(telemetry(spark, root), "peak"))
+
+
+TRAFFIC_SPIKE_DAYS_SQL = """
+WITH d AS (SELECT phub, cmts, macdomain, CAST(ts AS DATE) AS day, greatest(max(traffic), 0.0) AS value
+           FROM telemetry WHERE traffic IS NOT NULL AND NOT isnan(traffic) GROUP BY ALL),
+n AS (SELECT *, row_number() OVER (PARTITION BY phub, cmts, macdomain ORDER BY day) AS i FROM d),
+m AS (SELECT a.phub, a.cmts, a.macdomain, a.i, a.day, a.value, median(b.value) AS expected, list(b.value) AS earlier
+      FROM n a JOIN n b ON a.phub = b.phub AND a.cmts = b.cmts AND a.macdomain = b.macdomain AND b.i BETWEEN a.i - 28 AND a.i - 1
+      WHERE a.i > 28 GROUP BY ALL),
+s AS (SELECT *, 1.4826 * list_median(list_transform(earlier, lambda v: abs(v - expected))) AS spread FROM m)
+SELECT phub, cmts, macdomain, day, value, expected, spread FROM s WHERE abs(value - expected) > 3 * spread
+"""
+
+
 def run_series_cbu_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Series whose samples carry more than one business-unit label."""
     return quality.series_cbu_conflicts(telemetry(spark, root))

@@ -61,6 +61,11 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def new_output(spark: SparkSession, name: str) -> str:
+    """Path of a folder in the shared folder that doesn't exist yet, for the outputs of one run of a job."""
+    return f"{shared_dir(spark)}/headroom-outputs/{name}-{uuid.uuid4().hex}"
+
+
 def task_parallelism(spark: SparkSession, per_core: int = 2) -> int:
     """Partitions for CPU-heavy per-series steps: a few per core of the cluster.
 

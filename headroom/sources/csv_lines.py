@@ -9,10 +9,11 @@ quarantined with a reason instead of failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from headroom.functions.parse import as_day, as_number, day_ok, number_ok
+from headroom.session import written
 
 FIELDS = ("cbu", "phub", "cmts", "macdomain", "ts", "capacity", "traffic", "extra")
 
@@ -51,12 +52,12 @@ def scan(lines: DataFrame) -> DataFrame:
             .select("file_name", "line_no", "value"))
 
 
-def field_count(value) -> "F.Column":
+def field_count(value: Column) -> Column:
     """Comma-separated fields once trailing empty fields are removed."""
     return F.size(F.split(F.regexp_replace(value, r",+\z", ""), ",", -1))
 
 
-def field(value, i: int):
+def field(value: Column, i: int) -> Column:
     """Field ``i`` (0-based) of a comma-separated line, without regular expressions.
 
     When a line has at least ``i + 1`` fields after trailing empty ones are
@@ -72,13 +73,16 @@ def parse(lines: DataFrame) -> DataFrame:
     double or extra not a float, else ``'bad_date'`` when ``ts`` does not start
     with a real ``M/d/yyyy`` date followed by the end or a space.
     """
-    v = F.col("value")
-    f = scan(lines).where(field_count(v) >= 8)
-    fld = [field(v, i) for i in range(8)]
+    return parse_fields(scan(lines).where(field_count(F.col("value")) >= len(FIELDS)))
+
+
+def parse_fields(lines: DataFrame) -> DataFrame:
+    """Type the fields of lines that have all of them; see :func:`parse`."""
+    fld = [field(F.col("value"), i) for i in range(8)]
     numbers_ok = number_ok(fld[5]) & number_ok(fld[6]) & number_ok(fld[7], "float")
     reason = (F.when(~numbers_ok, F.lit("bad_number"))
               .when(~day_ok(fld[4]), F.lit("bad_date")))
-    return f.select(
+    return lines.select(
         "file_name", "line_no", "value",
         *[fld[i].alias(name) for i, name in enumerate(FIELDS[:5])],
         as_number(fld[5]).alias("capacity"),
@@ -109,13 +113,35 @@ def ingest(lines: DataFrame, out_dir: str) -> tuple[str, str]:
     """Write the typed table to ``out_dir/telemetry`` and bad lines to ``out_dir/quarantine``.
 
     A rerun replaces both outputs, so nothing is ever appended twice.  The
-    parsed lines are written once to a staging table below ``out_dir`` and both
-    outputs are split from it, so the text is parsed a single time.
+    parsed lines are kept in the shared folder meanwhile, so the text is parsed
+    a single time.
     """
     out = out_dir.rstrip("/")
-    staging = f"{out}/_staging"
-    parse(lines).write.mode("overwrite").parquet(staging)
-    parsed = lines.sparkSession.read.parquet(staging)
+    parsed = written(parse(lines), "parsed-lines")
     good_rows(parsed).write.mode("overwrite").parquet(f"{out}/telemetry")
     bad_lines(parsed).write.mode("overwrite").parquet(f"{out}/quarantine")
     return f"{out}/telemetry", f"{out}/quarantine"
+
+
+def load_strict(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Load files without a header line; a single bad line refuses its whole file.
+
+    ``lines`` are all data.  Lines with fewer than 8 fields are skipped.  The good
+    lines of files without a bad one are written to ``out_dir/telemetry``, which a
+    rerun replaces.  Returns a row per file: ``file_name, status`` (``'loaded'`` or
+    ``'refused'``), ``n_lines, n_short, n_bad, first_bad_line, n_loaded``.
+    """
+    short = field_count(F.col("value")) < len(FIELDS)
+    parsed = written(parse_fields(lines).withColumn("short", short), "parsed-lines")
+    bad = ~F.col("short") & F.col("reason").isNotNull()
+    count = lambda condition: F.count(F.when(condition, F.lit(1)))
+    files = parsed.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("n_lines"), count(F.col("short")).alias("n_short"), count(bad).alias("n_bad"),
+        F.min(F.when(bad, F.col("line_no"))).alias("first_bad_line"))
+    files = written(files, "file-report")
+    good = parsed.where(~F.col("short")).join(files.where("n_bad > 0"), "file_name", "left_anti")
+    good_rows(good).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/telemetry")
+    loaded = F.col("n_bad") == 0
+    return files.select(
+        "file_name", F.when(loaded, "loaded").otherwise("refused").alias("status"), "n_lines", "n_short", "n_bad",
+        "first_bad_line", F.when(loaded, F.col("n_lines") - F.col("n_short")).otherwise(0).alias("n_loaded"))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headroom.functions.parse import as_day, as_number, day_ok, number_ok
+from headroom.session import written
 
 PATH_PATTERN = r"^([^/]*/[^/]*)/([^/]*)/([^/]*)/([^/]*)/(.*?)/_actual/[^/]*$"
 PATH_PARTS = ("root", "cbu", "phub", "cmts", "macdomain")
@@ -37,31 +38,36 @@ def parse(exports: DataFrame) -> DataFrame:
     )
 
 
-def load(exports: DataFrame) -> DataFrame:
+def loaded(parsed: DataFrame) -> DataFrame:
     """Good lines: ``path, line_no, root, cbu, phub, cmts, macdomain, date, value``."""
-    return parse(exports).where(F.col("reason").isNull()).select(
+    return parsed.where(F.col("reason").isNull()).select(
         "path", "line_no", *PATH_PARTS, as_day(F.col("_date_text")).alias("date"),
         F.col("number").alias("value"))
 
 
-def errors(exports: DataFrame) -> DataFrame:
+def rejected(parsed: DataFrame) -> DataFrame:
     """Quarantined lines: ``path, line_no, value, reason``."""
-    return parse(exports).where(F.col("reason").isNotNull()).select("path", "line_no", "value", "reason")
+    return parsed.where(F.col("reason").isNotNull()).select("path", "line_no", "value", "reason")
+
+
+def load(exports: DataFrame) -> DataFrame:
+    """The good lines of exported files; see :func:`loaded`."""
+    return loaded(parse(exports))
+
+
+def errors(exports: DataFrame) -> DataFrame:
+    """The lines of exported files that can't be loaded; see :func:`rejected`."""
+    return rejected(parse(exports))
 
 
 def ingest(exports: DataFrame, out_dir: str) -> tuple[str, str]:
     """Write loaded lines to ``out_dir/series`` and rejected ones to ``out_dir/quarantine``.
 
-    The parsed lines are staged once below ``out_dir`` and both outputs are
-    split from the staged table; a rerun replaces both outputs.
+    The parsed lines are kept in the shared folder meanwhile, so they are parsed
+    once; a rerun replaces both outputs.
     """
     out = out_dir.rstrip("/")
-    staging = f"{out}/_staging"
-    parse(exports).write.mode("overwrite").parquet(staging)
-    parsed = exports.sparkSession.read.parquet(staging)
-    good = parsed.where(F.col("reason").isNull()).select(
-        "path", "line_no", *PATH_PARTS, as_day(F.col("_date_text")).alias("date"), F.col("number").alias("value"))
-    good.write.mode("overwrite").parquet(f"{out}/series")
-    parsed.where(F.col("reason").isNotNull()).select("path", "line_no", "value", "reason") \
-        .write.mode("overwrite").parquet(f"{out}/quarantine")
+    parsed = written(parse(exports), "parsed-exports")
+    loaded(parsed).write.mode("overwrite").parquet(f"{out}/series")
+    rejected(parsed).write.mode("overwrite").parquet(f"{out}/quarantine")
     return f"{out}/series", f"{out}/quarantine"

@@ -1,67 +1,67 @@
 """Writers for per-series outputs: actuals, forecasts and capacity.
 
-Each output is a folder of headerless ``date,value`` CSV rows (capacity: one
-``value``), partitioned by ``series_id``, a 128-bit digest of the series key.
-Key parts such as MAC domain names can be hundreds of characters long and
-contain ``/``, which rules them out as directory names; ``series/`` maps every
-``series_id`` back to its key.  Dates are ISO ``yyyy-MM-dd``.  By default an
-existing output is an error; ``overwrite=True`` replaces it.
+Each output is a folder of CSV rows that start with the series' key and end with
+``date,value`` (capacity: ``value`` alone).  Series are spread over a fixed number of
+``bucket=N`` folders by a hash of their key, so the number of files doesn't grow with
+the number of series and one series is found in one folder.  Dates are ISO
+``yyyy-MM-dd`` unless another pattern is asked for.  By default an existing output is an
+error; ``overwrite=True`` replaces it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headroom import SERIES_KEYS
 
 K = list(SERIES_KEYS)
 
-
-def series_id(keys: list[str] | None = None) -> Column:
-    """A stable id for a series key: the first 32 hex digits of SHA-256 of its parts."""
-    parts = [F.coalesce(F.col(k), F.lit("\u0000")) for k in (keys or K)]
-    return F.substring(F.sha2(F.concat_ws("\u001f", *parts), 256), 1, 32)
+BUCKETS = 32
+ISO_DATE = "yyyy-MM-dd"
+# Keys are written and read exactly, with their outer spaces and quotes.
+EXACT_TEXT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"'}
 
 
-def _mode(overwrite: bool) -> str:
-    return "overwrite" if overwrite else "errorifexists"
+def _write(rows: DataFrame, path: str, overwrite: bool) -> None:
+    writer = rows.write.mode("overwrite" if overwrite else "errorifexists").partitionBy("bucket")
+    writer.options(**EXACT_TEXT).csv(path)
 
 
-ISO_DATE = "yyyy-MM-dd"
-US_DATE = "MM/dd/yyyy"        # the padded month/day/year of the collector exports
+def _bucketed(df: DataFrame, keys: list[str], buckets: int) -> DataFrame:
+    return df.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")).repartition("bucket")
 
 
-def write_dated_values(df: DataFrame, path: str, date_col: str = "date", value_col: str = "value",
-                       keys: list[str] | None = None, overwrite: bool = False,
-                       date_format: str = ISO_DATE) -> None:
-    """Write ``date,value`` rows per series under ``path/series_id=…/``.
+def write_dated_values(df: DataFrame, path: str, value_col: str = "value", keys: list[str] | None = None,
+                       overwrite: bool = False, date_format: str = ISO_DATE, buckets: int = BUCKETS) -> None:
+    """Write ``keys…, date, value`` rows, each series in one file and in date order.
 
-    Rows are hash-partitioned by series so each series lands in one file, and
-    sorted by date within it.  ``date_format`` is a Spark datetime pattern.
+    ``date_format`` is a Spark datetime pattern, e.g. ``MM/dd/yyyy``.
     """
     keys = keys or K
-    out = (df.select(series_id(keys).alias("series_id"),
-                     F.date_format(F.col(date_col), date_format).alias("date"),
-                     F.col(value_col).cast("double").alias("value"), F.col(date_col).alias("_d"))
-           .repartition("series_id").sortWithinPartitions("series_id", "_d").drop("_d"))
-    out.write.mode(_mode(overwrite)).partitionBy("series_id").csv(path)
+    rows = _bucketed(df.select(*keys, "date", F.col(value_col).cast("double").alias("value")), keys, buckets)
+    ordered = rows.sortWithinPartitions("bucket", *keys, "date")
+    _write(ordered.withColumn("date", F.date_format("date", date_format)), path, overwrite)
 
 
-def write_capacity(df: DataFrame, path: str, keys: list[str] | None = None, overwrite: bool = False) -> None:
-    """Write each series' capacity as one value under ``path/series_id=…/``."""
+def write_capacity(df: DataFrame, path: str, keys: list[str] | None = None, overwrite: bool = False,
+                   buckets: int = BUCKETS) -> None:
+    """Write ``keys…, value`` rows: the capacity of each series."""
     keys = keys or K
-    out = df.select(series_id(keys).alias("series_id"), F.col("capacity").cast("double").alias("value"))
-    out.repartition("series_id").write.mode(_mode(overwrite)).partitionBy("series_id").csv(path)
+    rows = _bucketed(df.select(*keys, F.col("capacity").cast("double").alias("value")), keys, buckets)
+    _write(rows.sortWithinPartitions("bucket", *keys), path, overwrite)
 
 
-def write_series_index(df: DataFrame, path: str, keys: list[str] | None = None, overwrite: bool = False) -> None:
-    """Write the ``series_id -> key`` map as Parquet."""
-    keys = keys or K
-    df.select(series_id(keys).alias("series_id"), *keys).distinct().write.mode(_mode(overwrite)).parquet(path)
+def _read(spark: SparkSession, path: str, columns: str, keys: list[str] | None) -> DataFrame:
+    schema = ", ".join(f"`{k}` string" for k in keys or K) + f", {columns}, bucket int"
+    return spark.read.schema(schema).options(**EXACT_TEXT).csv(path).drop("bucket")
+
+
+def read_dated_values(spark: SparkSession, path: str, keys: list[str] | None = None) -> DataFrame:
+    """Read back an output of :func:`write_dated_values` with ISO dates: ``keys…, date, value``."""
+    return _read(spark, path, "date date, value double", keys)
 
 
-def read_dated_values(spark, path: str) -> DataFrame:
-    """Read back an output written by :func:`write_dated_values`: ``series_id, date, value``."""
-    return (spark.read.schema("date date, value double, series_id string")
-            .option("basePath", path).csv(path))
+def read_capacity(spark: SparkSession, path: str, keys: list[str] | None = None) -> DataFrame:
+    """Read back an output of :func:`write_capacity`: ``keys…, value``."""
+    return _read(spark, path, "value double", keys)

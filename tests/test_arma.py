@@ -61,8 +61,9 @@ def test_recovers_known_parameters():
 
 def test_short_spiky_example_is_finite():
     y = np.array([333, 444, 555, 66, 44, 33, 44, 55, 66, 66], dtype=float)
-    c, phi, theta, css, status, f = arma.fit_and_forecast(y, 2)
-    assert np.all(np.isfinite([c, phi, theta, css])) and np.all(np.isfinite(f)) and len(f) == 2
+    fit = arma.fit_many([y])[0]
+    f = arma.forecast_fit(y, fit, 2)
+    assert np.all(np.isfinite(fit[:4])) and np.all(np.isfinite(f)) and len(f) == 2
 
 
 def test_exact_fit_ties_go_to_zero_theta():
@@ -80,7 +81,9 @@ def test_degenerate_series_fall_back_to_the_mean():
 
 def test_backtest_continues_the_recursion():
     y = np.array([10.0, 12, 14, 10, 11, 13, 12, 15, 11, 12])
-    c, phi, theta, _, status, errs = arma.backtest(y, 6)
+    fit = arma.fit_many([y[:6]])[0]
+    c, phi, theta, _, status, _ = fit
+    errs = arma.backtest(y, 6, fit)
     _, e = arma.residuals(y[:6], c, phi, theta)
     prev = e[-1] if status == "ok" else 0.0
     want = []
@@ -100,3 +103,17 @@ def test_nearly_flat_series_keep_their_coefficients():
         bc, bphi, btheta, bcss = brute_force_css(y)
         assert (status, theta) == ("ok", btheta)
         assert np.isclose(phi, bphi, atol=1e-6) and np.isclose(c, bc, rtol=1e-6) and np.isclose(css, bcss, rtol=1e-6)
+
+
+def test_series_fitted_together_get_the_fits_they_get_alone():
+    rng = np.random.default_rng(3)
+    series = [rng.normal(50, 5, size=n) for n in (7, 40, 3, 0, 90, 5)] + [np.full(12, 4.0)] + [rng.normal(size=20)] * 40
+    for together, y in zip(arma.fit_many(series), series):
+        alone = arma.fit_many([y])[0]
+        assert together.status == alone.status
+        assert np.allclose(together[:4], alone[:4], equal_nan=True) and np.isclose(together.last_error, alone.last_error)
+
+
+def test_forecast_deviation_adds_up_the_errors_of_all_steps():
+    fit = arma.Fit(1.0, 0.5, 0.25, 9.0, "ok")
+    assert np.allclose(arma.forecast_deviation(fit, 10, 3) ** 2, [1, 1 + 0.75 ** 2, 1 + 0.75 ** 2 + 0.375 ** 2])

@@ -18,7 +18,7 @@ CHECKED = [
     (models, "current_models"), (models, "model_validation"),
     (ingest, "telemetry_scan"), (ingest, "telemetry_line_errors"), (ingest, "telemetry_csv_ingest"),
     (ingest, "csv_daily_peak"), (ingest, "series_export_load"), (ingest, "export_line_errors"),
-    (quality, "series_coverage"), (quality, "series_gaps"), (quality, "telemetry_duplicates"),
+    (quality, "series_coverage"), (quality, "series_gaps"), (quality, "telemetry_duplicates"), (quality, "traffic_spike_days"),
     (quality, "late_sample_report"), (quality, "series_cbu_conflicts"),
     (quality, "telemetry_quality_report"), (quality, "capacity_changes"),
 ]
