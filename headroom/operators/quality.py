@@ -124,8 +124,8 @@ MAD_TO_DEVIATION = 1.4826     # standard deviations in a median absolute deviati
 
 def _median(values: Column) -> Column:
     """Median of ``SPIKE_HISTORY`` values: the mean of the middle two."""
-    ordered = F.array_sort(values)
-    return (F.get(ordered, F.lit(SPIKE_HISTORY // 2 - 1)) + F.get(ordered, F.lit(SPIKE_HISTORY // 2))) / 2
+    middle = F.slice(F.sort_array(values), SPIKE_HISTORY // 2, 2)
+    return (F.get(middle, F.lit(0)) + F.get(middle, F.lit(1))) / 2
 
 
 def spike_days(daily: DataFrame, spreads: float = 3.0) -> DataFrame:
@@ -136,10 +136,12 @@ def spike_days(daily: DataFrame, spreads: float = 3.0) -> DataFrame:
     """
     before = Window.partitionBy(*K).orderBy("day").rowsBetween(-SPIKE_HISTORY, -1)
     d = daily.select(*K, "day", "value", F.collect_list("value").over(before).alias("before"))
-    d = d.where(F.size("before") == SPIKE_HISTORY).withColumn("expected", _median(F.col("before")))
-    distances = F.transform("before", lambda v: F.abs(v - F.col("expected")))
-    d = d.withColumn("spread", MAD_TO_DEVIATION * _median(distances))
-    return d.where(F.abs(F.col("value") - F.col("expected")) > spreads * F.col("spread")).drop("before")
+    # As the argument of a function, and exploded, the median is computed once a row.
+    judged = F.transform(F.array(_median(F.col("before"))), lambda expected: F.struct(
+        expected.alias("expected"),
+        (MAD_TO_DEVIATION * _median(F.transform("before", lambda v: F.abs(v - expected)))).alias("spread")))
+    d = d.where(F.size("before") == SPIKE_HISTORY).select(*K, "day", "value", F.inline(judged))
+    return d.where(F.abs(F.col("value") - F.col("expected")) > spreads * F.col("spread"))
 
 
 def series_cbu_conflicts(telemetry: DataFrame) -> DataFrame:
