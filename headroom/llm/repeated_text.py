@@ -199,19 +199,44 @@ def _covered_by_text(starts: np.ndarray, ends: np.ndarray, length: int) -> tuple
 
 
 def _hashed_repeats(contents: DataFrame, length: int) -> DataFrame:
-    """The same spans for bundles of any size, from counts of each window's hash."""
+    """The same spans for bundles of any size, from counts of each window's hash.
+
+    Copies of a passage are cut into the same runs of windows.  All windows of a run
+    with a copy repeat; of such runs one each is searched window by window, with the
+    runs that have none.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in text_slices(batches, "content"):
+            names, firsts = (batch.column(c).to_pylist() for c in ("text_hash", "start"))
+            for i, _, runs in window_marks(texts, length):
+                hashes = span_hashes(prefix_sums(np.frombuffer(texts[i], dtype=np.uint8)), runs[:-1], runs[1:] + length - 1)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(hashes.view(np.int64)), pa.array(np.full(len(hashes), names[i])), pa.array(np.full(len(hashes), firsts[i])),
+                     pa.array(runs[:-1]), pa.array(runs[1:])], names=["run", "text_hash", "first", "start", "stop"])
+
+    runs = written(contents.mapInArrow(cut, "run long, text_hash long, first long, start long, stop long"), "passage-runs")
+    one = runs.groupBy("run").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("text_hash", "first", "start", "stop")).alias("one"))
+    one = written(one, "different-runs")
+    copied = runs.join(one.where("copies > 1").select("run"), "run").select(
+        "text_hash", (F.col("first") + F.col("start")).alias("start"), (F.col("first") + F.col("stop") + length - 1).alias("stop"))
+    searched = one.groupBy("one.text_hash", F.col("one.first").alias("start")).agg(
+        F.collect_list(F.struct("one.start", "one.stop", (F.col("copies") == 1).alias("alone"))).alias("runs"))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_slices(batches, "content"):
-            for text, name, start in zip(texts, batch.column("text_hash").to_pylist(), batch.column("start").to_pylist()):
-                at = np.arange(len(text) - length + 1)
+            for text, name, start, runs in zip(texts, *(batch.column(c).to_pylist() for c in ("text_hash", "start", "runs"))):
+                at = np.concatenate([np.arange(r["start"], r["stop"]) for r in runs])
+                alone = np.repeat([r["alone"] for r in runs], [r["stop"] - r["start"] for r in runs])
                 hashes = span_hashes(prefix_sums(np.frombuffer(text, dtype=np.uint8)), at, at + length)
                 yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(np.full(len(at), name)),
-                                                  pa.array(at + start)], names=["window", "text_hash", "start"])
+                                                  pa.array(at + start), pa.array(alone)], names=["window", "text_hash", "start", "alone"])
 
-    each = contents.mapInArrow(windows, "window long, text_hash long, start long")
-    twice = each.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("window")
-    return each.join(twice, "window").select("text_hash", "start", (F.col("start") + length).alias("stop"))
+    each = contents.select("text_hash", "start", "content").join(searched, ["text_hash", "start"]).mapInArrow(
+        windows, "window long, text_hash long, start long, alone boolean")
+    twice = each.groupBy("window").agg(F.count(F.lit(1)).alias("n"), F.max("alone").alias("wanted")).where("n > 1 AND wanted")
+    found = each.where("alone").join(twice.select("window"), "window")
+    return copied.union(found.select("text_hash", "start", (F.col("start") + length).alias("stop")))
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
