@@ -117,15 +117,6 @@ def train(x: np.ndarray, y: np.ndarray, rng: np.random.Generator, epochs: int =
     return theta, final
 
 
-def recursive_forecast(theta: np.ndarray, x0: float, h: int) -> np.ndarray:
-    """Feed each prediction back as the next input, ``h`` times (scaled units)."""
-    out = np.empty(h)
-    x = float(x0)
-    for k in range(h):
-        x = float(predict(theta, np.array([x]))[0])
-        out[k] = x
-    return out
-
 
 def net_column(x: Column, weights: Column) -> Column:
     """The network as a Spark expression of a scaled input and a 36-value weight array."""

@@ -44,10 +44,6 @@ def as_number(c: Column, dtype: str = "double") -> Column:
     return trim_space(c).try_cast(dtype)
 
 
-def parse_double(c: Column) -> Column:
-    """A finite double from trimmed decimal text, else null."""
-    return F.when(number_ok(c), as_number(c))
-
 
 def days_in_month(y: Column, m: Column) -> Column:
     """Calendar days of month ``m`` of year ``y`` (Gregorian leap years)."""
@@ -76,12 +72,3 @@ def as_day(text: Column) -> Column:
     y, m, d = _parts(text)
     return F.make_date(y, m, d)
 
-
-def parse_day_prefix(ts: Column) -> Column:
-    """The calendar day at the start of a ``M/d/yyyy[ HH:mm]`` timestamp, else null."""
-    return F.when(day_ok(ts), as_day(ts))
-
-
-def parse_day(text: Column) -> Column:
-    """A whole ``M/d/yyyy`` field as a date, else null."""
-    return F.when(day_ok(text, whole=True), as_day(text))

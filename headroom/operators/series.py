@@ -87,11 +87,9 @@ def model_window(daily: DataFrame, n: int = HISTORY, keys: list[str] | None = No
     return w.withColumn("pos", F.when(F.col("idx") < t, F.col("idx")).otherwise(F.col("idx") - t).cast("int"))
 
 
-def scale(v: Column, lo: Column, hi: Column, zero_range_value: float | None = None) -> Column:
-    """Min-max scale into [0, 1]; with ``hi == lo`` divide by 1 (or give ``zero_range_value``)."""
+def scale(v: Column, lo: Column, hi: Column) -> Column:
+    """Min-max scale into [0, 1]; with ``hi == lo`` divide by 1."""
     rng = hi - lo
-    if zero_range_value is not None:
-        return F.when(rng == 0, F.lit(zero_range_value)).otherwise((v - lo) / rng)
     return (v - lo) / F.when(rng == 0, F.lit(1.0)).otherwise(rng)
 
 

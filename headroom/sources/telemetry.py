@@ -47,12 +47,3 @@ def distinct_samples(telemetry: DataFrame, columns: list[str] | None = None) ->
         cols = ["sample_id"] + cols
     return telemetry.select(*cols).distinct().withColumn("day", F.to_date("ts"))
 
-
-def select_series(telemetry: DataFrame, phub: str | None = None, cmts: str | None = None,
-                  macdomain: str | None = None) -> DataFrame:
-    """Rows of one series, keys compared exactly; an omitted key matches all."""
-    cond = F.lit(True)
-    for name, value in (("phub", phub), ("cmts", cmts), ("macdomain", macdomain)):
-        if value is not None:
-            cond = cond & (F.col(name) == F.lit(value))
-    return telemetry.where(cond)

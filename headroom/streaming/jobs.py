@@ -61,8 +61,7 @@ def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
 def daily_rollup_stream(stream: DataFrame) -> DataFrame:
     """Running daily aggregates per series over counted samples, re-deliveries dropped.
 
-    No sample is dropped for lateness: the only watermark, if any, is on
-    arrival time and bounds the de-duplication state (see :func:`_dedupe`).
+    No sample is dropped for lateness, so the ids of all samples stay in the state.
     """
     counted = stream.where(has_traffic()).dropDuplicates(["sample_id"])
     return (counted.withColumn("day", F.to_date("ts")).groupBy(*DAY_KEYS).agg(
