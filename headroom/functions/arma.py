@@ -117,17 +117,10 @@ def fit_css(y: np.ndarray) -> tuple[float, float, float, float, str]:
 def residuals(y: np.ndarray, c: float, phi: float, theta: float) -> tuple[np.ndarray, np.ndarray]:
     """In-sample ``fit`` and residual ``e`` for fixed coefficients."""
     y = np.asarray(y, dtype=float)
-    n = len(y)
-    fit = np.empty(n)
-    e = np.empty(n)
-    if n == 0:
-        return fit, e
-    fit[0] = y[0]
-    e[0] = 0.0
-    for t in range(1, n):
-        fit[t] = c + phi * y[t - 1] + theta * e[t - 1]
-        e[t] = y[t] - fit[t]
-    return fit, e
+    e = [0.0][:len(y)]
+    for without_last_error in (y[1:] - c - phi * y[:-1]).tolist():
+        e.append(without_last_error - theta * e[-1])
+    return y - np.array(e), np.array(e)
 
 
 def forecast(y_last: float, e_last: float, c: float, phi: float, theta: float, h: int) -> np.ndarray:

@@ -128,6 +128,17 @@ def score_models(models: DataFrame, arrays: DataFrame, horizon: int = HORIZON,
         "model_id", "r.idx", "r.day", "r.kind", "r.value", "r.residual")
 
 
+def forecast_models(models: DataFrame, arrays: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """Each model's ``forecast`` array with the columns of its series' row in ``arrays``, keyed by ``K`` and ``base``."""
+    joined = models.select("model_id", *K, "base", "c", "phi", "theta").join(arrays.drop("days"), K + ["base"])
+
+    def one(row):
+        y, coefficients = np.asarray(row["values"], float), (row["c"], row["phi"], row["theta"])
+        return {"forecast": arma.forecast(y[-1], arma.residuals(y, *coefficients)[1][-1], *coefficients, horizon)}
+
+    return map_rows(joined, one, [StructField("forecast", ArrayType(DoubleType()))])
+
+
 BACKTEST_FIELDS = [
     StructField("n", LongType()),
     StructField("mse", DoubleType()),

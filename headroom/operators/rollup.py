@@ -85,18 +85,26 @@ def daily_values_with_capacity(telemetry: DataFrame, base: str = "peak",
         value.alias("value"), F.max("capacity").alias("capacity"))
 
 
+def _by_base(daily: DataFrame, *extra: str) -> DataFrame:
+    """``K, base, day, value, …extra`` from rows with a ``peak`` and an ``average``."""
+    both = F.array(*[F.struct(F.lit(base).alias("base"), F.col(base).alias("value")) for base in BASES])
+    return daily.select(*K, "day", *extra, F.inline(both)).select(*K, "base", "day", "value", *extra)
+
+
 def daily_values_by_base(telemetry: DataFrame) -> DataFrame:
     """``K, base, day, value`` for both bases from one scan, for scoring models of either base."""
     s = counted_samples(telemetry, K + ["sample_id", "ts", "traffic"])
-    daily = s.groupBy(*K, "day").agg(
-        floor_at_zero(F.max("traffic")).alias("peak"), F.avg("traffic").alias("average"))
-    return daily.select(
-        *K, "day",
-        F.explode(F.array(
-            F.struct(F.lit("peak").alias("base"), F.col("peak").alias("value")),
-            F.struct(F.lit("average").alias("base"), F.col("average").alias("value")),
-        )).alias("b"),
-    ).select(*K, "b.base", "day", "b.value")
+    return _by_base(s.groupBy(*K, "day").agg(
+        floor_at_zero(F.max("traffic")).alias("peak"), F.avg("traffic").alias("average")))
+
+
+def daily_values_by_base_with_capacity(telemetry: DataFrame) -> DataFrame:
+    """``K, base, day, value, capacity``: both bases as in :func:`daily_values_with_capacity`, from one scan."""
+    traffic = F.when(has_traffic(), F.col("traffic"))
+    rows = telemetry.select(*K, "sample_id", "ts", "traffic", "capacity").distinct()
+    return _by_base(rows.groupBy(*K, F.to_date("ts").alias("day")).agg(
+        F.when(F.max(traffic).isNotNull(), floor_at_zero(F.max(traffic))).alias("peak"),
+        F.avg(traffic).alias("average"), F.max("capacity").alias("capacity")), "capacity")
 
 
 def daily_utilization(telemetry: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from headroom import SERIES_KEYS
 from headroom.operators import arima, lstm, models as registry, rollup
 from headroom.operators.arrays import series_arrays
-from headroom.operators.evaluate import capacity_breach, error_metrics
+from headroom.operators.evaluate import breach_of_forecast_array, error_metrics
 from headroom.plans.rollups import telemetry
 from headroom.session import new_output, written
 from headroom.sources.tables import read_table
@@ -20,12 +20,16 @@ def forecast_models(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "forecast_models")
 
 
+def usable_arima_models(models: DataFrame) -> DataFrame:
+    """ARIMA models with all coefficients."""
+    return models.where((F.col("kind") == "arima") & F.col("c").isNotNull()
+                        & F.col("phi").isNotNull() & F.col("theta").isNotNull())
+
+
 def score_arima_models(models: DataFrame, tel: DataFrame) -> DataFrame:
     """In-sample fits then 20 forecasts of every ARIMA model with all coefficients."""
-    usable = models.where((F.col("kind") == "arima") & F.col("c").isNotNull()
-                          & F.col("phi").isNotNull() & F.col("theta").isNotNull())
     arrays = series_arrays(rollup.daily_values_by_base(tel), K + ["base"])
-    return arima.score_models(usable, arrays)
+    return arima.score_models(usable_arima_models(models), arrays)
 
 
 def run_arima_model_forecast(spark: SparkSession, root: str) -> DataFrame:
@@ -35,12 +39,10 @@ def run_arima_model_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def run_capacity_breach(spark: SparkSession, root: str) -> DataFrame:
     """Per registered ARIMA model: does its 20-day forecast exceed the series' capacity."""
-    models = forecast_models(spark, root)
-    tel = telemetry(spark, root)
-    fc = score_arima_models(models, tel).where(F.col("kind") == "forecast")
-    cap = rollup.series_capacity(tel)
-    with_cap = fc.join(models.select("model_id", *K), "model_id").join(cap, K, "left")
-    return capacity_breach(with_cap, ["model_id"], date_col="day", value_col="value").select(
+    daily = rollup.daily_values_by_base_with_capacity(telemetry(spark, root))
+    arrays = series_arrays(daily, K + ["base"], carry_max=("capacity",))
+    forecasts = arima.forecast_models(usable_arima_models(forecast_models(spark, root)), arrays)
+    return breach_of_forecast_array(forecasts).select(
         "model_id", "capacity", "will_breach", "first_breach_date", "headroom")
 
 
