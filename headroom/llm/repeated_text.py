@@ -1,12 +1,13 @@
 """Remove long passages that occur more than once in a corpus, byte for byte.
 
-Every string of ``length`` bytes that starts in two places is a repeat.  Equal
-strings hold equal shorter strings, so the smallest hash of those inside a
-window tells where its repeats can be.  Stretches of text that may repeat are
-gathered in bundles that share such hashes, and each bundle is searched exactly:
-the Burrows-Wheeler transform of its text is extended backwards, breadth first,
-which yields the common prefixes of neighbouring suffixes in increasing order
-and stops at ``length``.  What then has no common prefix yet, repeats.
+Every string of ``length`` bytes that starts in two places is a repeat.  Texts
+are cut into runs of such windows at places that the bytes alone determine, so
+most of a repeated passage is found as equal runs.  The runs over its ends
+differ, but windows in common give them the same mark.  Runs of the same mark are
+searched exactly: the Burrows-Wheeler transform of their text is extended
+backwards, breadth first, which yields the common prefixes of neighbouring
+suffixes in increasing order and stops at ``length``.  What then has no common
+prefix yet, repeats.
 """
 
 from __future__ import annotations
@@ -18,14 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headroom.llm.components import connected_components
 from headroom.llm.texts import prefix_sums, schema_with, span_hashes, text_slices
 from headroom.session import ship_package, written
 
 LENGTH = 400
-BUNDLE_BYTES = 1 << 18  # larger bundles are searched by hashing each window, which spreads over any number of tasks
+GROUP_BYTES = 1 << 18  # larger groups are searched by hashing each window, which spreads over any number of tasks
 
-STRETCH = "text_hash long, start long, stop long"
+SPAN = "text_hash long, start long, stop long"
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -38,28 +38,32 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(backward[:n - width + 1], forward[width - 1:n])
 
 
-def window_marks(texts: list[bytes], length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each text, runs of windows marked by one string: text number, the strings' hashes, run starts and the end.
+def window_runs(texts: list[bytes], length: int, part: int) -> list[np.ndarray]:
+    """The windows of all texts as runs marked by one string: text numbers, marks, hashes of the runs, starts and stops.
 
-    A window's mark is the first string of half its length with the smallest
-    hash in it, so equal windows have equal marks, in different runs.
+    A window's mark is the first string of ``part`` bytes with the smallest hash in
+    it.  Windows are equal only if their marks are, and a passage is cut into the
+    same runs wherever it stands, but for those that reach over its ends.
     """
     data = np.frombuffer(b"".join(texts), dtype=np.uint8)
-    part = length // 2
     at = np.arange(len(data) - part + 1)
-    hashes = span_hashes(prefix_sums(data), at, at + part)
+    sums = prefix_sums(data)
+    hashes = span_hashes(sums, at, at + part)
     bits = np.uint64(len(data).bit_length())
     places = sliding_minimum((hashes >> bits << bits) | at.astype(np.uint64), length - part + 1) & ((np.uint64(1) << bits) - np.uint64(1))
-    start = 0
+    found, begin = [], 0
     for i, text in enumerate(texts):
-        own = places[start:start + len(text) - length + 1]
-        runs = np.append(np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]])), len(own))
-        yield i, hashes[own[runs[:-1]]].view(np.int64), runs
-        start += len(text)
+        own = places[begin:begin + len(text) - length + 1]
+        cuts = np.append(np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]])), len(own))
+        starts, stops = cuts[:-1], cuts[1:]
+        found.append((np.full(len(starts), i), hashes[own[starts]].view(np.int64),
+                      span_hashes(sums, begin + starts, begin + stops + length - 1).view(np.int64), starts, stops))
+        begin += len(text)
+    return [np.concatenate(column) for column in zip(*found)]
 
 
 def marked_runs(docs: DataFrame, length: int) -> DataFrame:
-    """``mark, text_hash, start, stop`` for each run of windows of each different text."""
+    """``mark, run, text_hash, start, stop`` for each run of windows of each different text of a task."""
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -67,34 +71,11 @@ def marked_runs(docs: DataFrame, length: int) -> DataFrame:
             new = {h: t for h, t in zip(batch.column("text_hash").to_pylist(), texts) if len(t) >= length and h not in seen}
             seen.update(new)
             if new:
-                names = list(new)
-                found = list(window_marks(list(new.values()), length))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate([m for _, m, _ in found])),
-                     pa.array(np.concatenate([np.full(len(m), names[i]) for i, m, _ in found])),
-                     pa.array(np.concatenate([r[:-1] for _, _, r in found])),
-                     pa.array(np.concatenate([r[1:] for _, _, r in found]))], names=["mark", "text_hash", "start", "stop"])
+                text, marks, runs, starts, stops = window_runs(list(new.values()), length, length // 2)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (marks, runs, np.array(list(new))[text], starts, stops)],
+                                                 names=["mark", "run", "text_hash", "start", "stop"])
 
-    return docs.select("text", "text_hash").mapInArrow(mark, f"mark long, {STRETCH}")
-
-
-def stretches(runs: DataFrame) -> DataFrame:
-    """Join adjacent runs into stretches: a row for each run with its stretch's name and bounds in window starts."""
-
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        text, first, last = None, 0, 0
-        for batch in batches:
-            names = []
-            for t, a, b in zip(*(batch.column(c).to_pylist() for c in ("text_hash", "start", "stop"))):
-                if t != text or a != last:
-                    text, first = t, a
-                last = b
-                names.append(first)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names, type=pa.int64())],
-                                             names=[*batch.schema.names, "first"])
-
-    ordered = runs.repartition("text_hash").sortWithinPartitions("text_hash", "start")
-    return ordered.mapInArrow(join, f"mark long, {STRETCH}, first long").withColumn("stretch", F.xxhash64("text_hash", "first"))
+    return docs.select("text", "text_hash").mapInArrow(mark, f"mark long, run long, {SPAN}")
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
@@ -150,31 +131,40 @@ def _covered(starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     return starts[np.append(0, cut)], starts[np.append(cut, len(starts)) - 1] + length
 
 
+def compared_runs(runs: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """Spans of all runs that have a copy, and the different runs that may still have windows in common.
+
+    The latter have ``mark``, ``one`` (the place of the run or of one of its copies)
+    and ``bytes``, the length of all different runs with that mark.
+    """
+    place = F.struct(*[c for c in runs.columns if c not in ("mark", "run")])
+    different = written(runs.groupBy("mark", "run").agg(F.count(F.lit(1)).alias("copies"), F.min(place).alias("one")), "different-runs")
+    copied = runs.join(different.where("copies > 1").select("run"), "run").select(
+        "text_hash", "start", (F.col("stop") + length - 1).alias("stop"))
+    groups = different.groupBy("mark").agg(
+        F.sum(F.col("one.stop") - F.col("one.start") + length).alias("bytes"), F.count(F.lit(1)).alias("n"),
+        F.min("copies").alias("fewest")).where("n > 1 AND fewest = 1").select("mark", "bytes")
+    return copied, different.join(groups, "mark").select("mark", "one", "bytes")
+
+
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
-    """Byte spans of each different text that repeated strings cover: ``text_hash, start, stop``; spans may touch."""
-    runs = written(marked_runs(docs, length).distinct(), "window-runs")
-    twice = runs.groupBy("mark").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("mark")
-    joined = written(stretches(runs.join(twice, "mark")), "stretches")
-    bundles = connected_components(joined.select(F.col("stretch").alias("a"), F.col("mark").alias("b")))
-    places = joined.groupBy("stretch", "text_hash", "first").agg(F.max("stop").alias("last"))
-    places = places.join(bundles.withColumnRenamed("id", "stretch"), "stretch")
-    sizes = places.groupBy("component").agg((F.sum(F.col("last") - F.col("first") + length)).alias("bytes"))
-    places = places.join(sizes, "component").groupBy("text_hash").agg(
-        F.collect_list(F.struct("first", "last", "component", "bytes")).alias("places"))
+    """Byte spans of each different text that repeated strings cover: ``text_hash, start, stop``; spans may overlap."""
+    copied, left = compared_runs(written(marked_runs(docs, length), "window-runs"), length)
+    places = left.groupBy("one.text_hash").agg(F.collect_list(F.struct("one.start", "one.stop", "mark", "bytes")).alias("places"))
     one = docs.groupBy("text_hash").agg(F.min("row").alias("row"))
     texts = docs.join(places.join(one, "text_hash"), ["text_hash", "row"]).select("text_hash", "text", "places")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_slices(batches):
-            rows = [{"text_hash": h, "start": p["first"], "component": p["component"], "bytes": p["bytes"],
-                     "content": t[p["first"]:p["last"] + length - 1]}
+            rows = [{"text_hash": h, "start": p["start"], "mark": p["mark"], "bytes": p["bytes"],
+                     "content": t[p["start"]:p["stop"] + length - 1]}
                     for h, t, ps in zip(batch.column("text_hash").to_pylist(), texts, batch.column("places").to_pylist()) for p in ps]
             yield pa.RecordBatch.from_pylist(rows, schema=pa.schema(
-                [("text_hash", pa.int64()), ("start", pa.int64()), ("component", pa.int64()), ("bytes", pa.int64()),
+                [("text_hash", pa.int64()), ("start", pa.int64()), ("mark", pa.int64()), ("bytes", pa.int64()),
                  ("content", pa.binary())]))
 
     contents = written(texts.mapInArrow(
-        cut, "text_hash long, start long, component long, bytes long, content binary"), "stretch-texts")
+        cut, "text_hash long, start long, mark long, bytes long, content binary"), "run-texts")
 
     def search(table: pa.Table) -> pa.Table:
         content = table.column("content").to_pylist()
@@ -184,12 +174,12 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         shift = np.array(table.column("start")) - np.append(0, ends[:-1])
         return pa.table({"text_hash": np.array(table.column("text_hash"))[text], "start": low + shift[text], "stop": high + shift[text]})
 
-    small = contents.where(F.col("bytes") <= BUNDLE_BYTES)
+    small = contents.where(F.col("bytes") <= GROUP_BYTES)
     total = small.agg(F.sum(F.length("content"))).first()[0] or 0
-    # Small bundles are searched together; they have nothing in common, so this changes no result.
-    shard = F.pmod(F.xxhash64("component"), F.lit(1 + total // BUNDLE_BYTES)).alias("shard")
-    small = small.groupBy(shard).applyInArrow(search, STRETCH)
-    return small.union(_hashed_repeats(contents.where(F.col("bytes") > BUNDLE_BYTES), length))
+    # Small groups are searched together; they have no window in common, so this changes no result.
+    shard = F.pmod(F.xxhash64("mark"), F.lit(1 + total // GROUP_BYTES)).alias("shard")
+    small = small.groupBy(shard).applyInArrow(search, SPAN)
+    return copied.union(small).union(_hashed_repeats(contents.where(F.col("bytes") > GROUP_BYTES), length))
 
 
 def _covered_by_text(starts: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -199,43 +189,29 @@ def _covered_by_text(starts: np.ndarray, ends: np.ndarray, length: int) -> tuple
 
 
 def _hashed_repeats(contents: DataFrame, length: int) -> DataFrame:
-    """The same spans for bundles of any size, from counts of each window's hash.
+    """The same spans for groups of any size, from hashes alone.
 
-    Copies of a passage are cut into the same runs of windows.  All windows of a run
-    with a copy repeat; of such runs one each is searched window by window, with the
-    runs that have none.
+    The runs are cut again, by marks nearly as long as a window.  Only the short
+    runs at the ends of passages are then left to be compared window by window.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_slices(batches, "content"):
-            names, firsts = (batch.column(c).to_pylist() for c in ("text_hash", "start"))
-            for i, _, runs in window_marks(texts, length):
-                hashes = span_hashes(prefix_sums(np.frombuffer(texts[i], dtype=np.uint8)), runs[:-1], runs[1:] + length - 1)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes.view(np.int64)), pa.array(np.full(len(hashes), names[i])), pa.array(np.full(len(hashes), firsts[i])),
-                     pa.array(runs[:-1]), pa.array(runs[1:])], names=["run", "text_hash", "first", "start", "stop"])
-
-    runs = written(contents.mapInArrow(cut, "run long, text_hash long, first long, start long, stop long"), "passage-runs")
-    one = runs.groupBy("run").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("text_hash", "first", "start", "stop")).alias("one"))
-    one = written(one, "different-runs")
-    copied = runs.join(one.where("copies > 1").select("run"), "run").select(
-        "text_hash", (F.col("first") + F.col("start")).alias("start"), (F.col("first") + F.col("stop") + length - 1).alias("stop"))
-    searched = one.groupBy("one.text_hash", F.col("one.first").alias("start")).agg(
-        F.collect_list(F.struct("one.start", "one.stop", (F.col("copies") == 1).alias("alone"))).alias("runs"))
-
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in text_slices(batches, "content"):
-            for text, name, start, runs in zip(texts, *(batch.column(c).to_pylist() for c in ("text_hash", "start", "runs"))):
-                at = np.concatenate([np.arange(r["start"], r["stop"]) for r in runs])
-                alone = np.repeat([r["alone"] for r in runs], [r["stop"] - r["start"] for r in runs])
-                hashes = span_hashes(prefix_sums(np.frombuffer(text, dtype=np.uint8)), at, at + length)
-                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(np.full(len(at), name)),
-                                                  pa.array(at + start), pa.array(alone)], names=["window", "text_hash", "start", "alone"])
-
-    each = contents.select("text_hash", "start", "content").join(searched, ["text_hash", "start"]).mapInArrow(
-        windows, "window long, text_hash long, start long, alone boolean")
-    twice = each.groupBy("window").agg(F.count(F.lit(1)).alias("n"), F.max("alone").alias("wanted")).where("n > 1 AND wanted")
-    found = each.where("alone").join(twice.select("window"), "window")
+            text, marks, runs, starts, stops = window_runs(texts, length, length - length // 20)
+            sizes = np.array([len(t) for t in texts])
+            at = np.arange(sizes.sum())
+            at = at[at + length <= np.repeat(np.cumsum(sizes), sizes)]  # the windows of all runs, in order
+            hashes = span_hashes(prefix_sums(np.frombuffer(b"".join(texts), dtype=np.uint8)), at, at + length)
+            windows = pa.ListArray.from_arrays(np.append(0, np.cumsum(stops - starts)).astype(np.int32), hashes.view(np.int64))
+            names, firsts = (batch.column(c).to_numpy()[text] for c in ("text_hash", "start"))
+            yield pa.RecordBatch.from_arrays([*(pa.array(c) for c in (marks, runs, names, firsts + starts, firsts + stops)), windows],
+                                             names=["mark", "run", "text_hash", "start", "stop", "windows"])
+
+    runs = contents.select("text_hash", "start", "content").mapInArrow(cut, f"mark long, run long, {SPAN}, windows array<long>")
+    copied, left = compared_runs(written(runs, "short-runs"), length)
+    each = left.select("one.text_hash", "one.start", F.posexplode("one.windows").alias("i", "window"))
+    twice = each.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("window")
+    found = each.join(twice, "window").withColumn("start", F.col("start") + F.col("i"))
     return copied.union(found.select("text_hash", "start", (F.col("start") + length).alias("stop")))
 
 

@@ -94,9 +94,9 @@ def test_near_duplicate_groups_match_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(root)) and kept.columns == ["doc_id", "text", "source"]
 
 
-@pytest.mark.parametrize("bundle_bytes", [repeated_text.BUNDLE_BYTES, 50])
-def test_repeated_text_is_removed_byte_by_byte(spark, monkeypatch, bundle_bytes):
-    monkeypatch.setattr(repeated_text, "BUNDLE_BYTES", bundle_bytes)
+@pytest.mark.parametrize("group_bytes", [repeated_text.GROUP_BYTES, 50])
+def test_repeated_text_is_removed_byte_by_byte(spark, monkeypatch, group_bytes):
+    monkeypatch.setattr(repeated_text, "GROUP_BYTES", group_bytes)
     rng = random.Random(2)
     shared = "".join(rng.choices("abcdé ", k=90))
     texts = [None, "", "short", "ab" * 60, "x" * 41, shared + "1", "2" + shared[5:], "".join(rng.choices("abc", k=200)),
