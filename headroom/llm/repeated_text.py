@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headroom.llm.texts import prefix_sums, schema_with, span_hashes, text_slices
-from headroom.session import ship_package, written
+from headroom.session import ship_package, task_parallelism, written
 
 LENGTH = 400
 GROUP_BYTES = 1 << 18  # larger groups are searched by hashing each window, which spreads over any number of tasks
+TASK_BYTES = 1 << 22  # about as much text goes to one task of the suffix search
 
 SPAN = "text_hash long, start long, stop long"
 
@@ -177,8 +178,9 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     small = contents.where(F.col("bytes") <= GROUP_BYTES)
     total = small.agg(F.sum(F.length("content"))).first()[0] or 0
     # Small groups are searched together; they have no window in common, so this changes no result.
-    shard = F.pmod(F.xxhash64("mark"), F.lit(1 + total // GROUP_BYTES)).alias("shard")
-    small = small.groupBy(shard).applyInArrow(search, SPAN)
+    shard = F.pmod(F.xxhash64("mark"), F.lit(1 + total // GROUP_BYTES))
+    tasks = max(task_parallelism(docs.sparkSession), total // TASK_BYTES)  # set here: the search takes far longer than its bytes suggest
+    small = small.withColumn("shard", shard).repartition(tasks, "shard").groupBy("shard").applyInArrow(search, SPAN)
     return copied.union(small).union(_hashed_repeats(contents.where(F.col("bytes") > GROUP_BYTES), length))
 
 
