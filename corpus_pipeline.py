@@ -22,8 +22,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    return ngram_join.one_of_each_group(docs)
+    """Keep one document of each group whose five-word shingles agree to 80 %."""
+    return ngram_join.one_of_each_group(docs, width=5, percent=80)
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

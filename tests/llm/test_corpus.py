@@ -9,6 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from headroom.llm import (chat_snapshots, decontamination, disclosure, language_id, license_notices, ngram_join, packing,
                           quality_votes, repeated_text, top_products)
 from headroom.llm.components import connected_components
@@ -94,6 +95,13 @@ def test_near_duplicate_groups_match_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(root)) and kept.columns == ["doc_id", "text", "source"]
 
 
+def test_pipeline_drops_copies_with_four_fifths_of_five_word_shingles(spark):
+    text = [f"w{i}" for i in range(100)]
+    copy = ["x" if i in (30, 60) else w for i, w in enumerate(text)]  # 86 of 106 five-word shingles, 89 of 105 four-word ones
+    table = docs(spark, [" ".join(t) for t in (text, copy, text[::-1])])
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_one_of_near_duplicates(spark, table, "").collect()) == [0, 2]
+
+
 @pytest.mark.parametrize("group_bytes", [repeated_text.GROUP_BYTES, 50])
 def test_repeated_text_is_removed_byte_by_byte(spark, monkeypatch, group_bytes):
     monkeypatch.setattr(repeated_text, "GROUP_BYTES", group_bytes)
