@@ -1,7 +1,7 @@
 """Find and remove personal data, and terms that give it away.
 
 Addresses and numbers are found by their form.  Removing them is not enough if
-a word next to one, such as a rare name, always comes with it.  How much a term
+a word in the same texts, such as a rare name, always comes with it.  How much a term
 reveals of an identifier is measured over the whole corpus: the pointwise mutual
 information between the two, as a share of the information in the identifier
 itself.  Terms above a threshold are removed as well.
@@ -27,15 +27,14 @@ FORMS = {
 TERM = r"\p{L}{3,}+"
 KINDS = [*FORMS, "term"]
 
-CONTEXT = 40  # characters on either side of an identifier in which terms are compared with it
 THRESHOLD = 0.8  # share of an identifier's information that a term may reveal
-SUPPORT = 3  # documents in which a term must stand next to the identifier to count as evidence
+SUPPORT = 3  # documents that must have both the term and the identifier to count as evidence
 
 
-def spans_of(text: Column, form: str) -> Column:
+def spans_of(text: Column, form: Column | str) -> Column:
     """All matches, leftmost first and not overlapping, as (start, end, value); offsets count characters."""
     values = F.regexp_extract_all(text, F.lit(form), F.lit(0))
-    gaps = F.split(text, form, -1)
+    gaps = F.split(text, F.lit(form), -1)
     walk = F.aggregate(
         F.arrays_zip(F.slice(gaps, F.lit(1), F.size(values)).alias("gap"), values.alias("value")),
         F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("found")),
@@ -82,38 +81,51 @@ def identifiers(text: Column) -> Column:
     return F.array_sort(F.concat(*[_identifiers_of(text, rank, kind) for rank, kind in enumerate(FORMS)]))
 
 
-def _near_terms(text: Column, spans: Column) -> Column:
-    """Words next to each identifier, as (value, term, start, end); words cut off by the context's edge don't count."""
-    def beside(span: Column, start: Column, length: Column) -> Column:
-        context = F.substring(text, start + 1, length)
-        words = F.filter(spans_of(context, TERM), lambda w: ((w["start"] > 0) | (start == 0))
-                         & ((w["end"] < length) | (start + length >= F.length(text)) | (start + length == span["start"])))
-        return F.transform(words, lambda w: F.struct(span["value"].alias("value"), F.lower(w["value"]).alias("term"),
-                                                     (start + w["start"]).alias("start"), (start + w["end"]).alias("end")))
+def _without_addresses(text: Column) -> Column:
+    """The text with e-mail addresses blanked out, whose letters are no terms; other places stay the same."""
+    form = F.lit(FORMS["email"])
+    blanked = F.zip_with(F.split(text, form, -1), F.regexp_extract_all(text, form, F.lit(0)),
+                         lambda gap, value: F.concat(gap, F.coalesce(F.repeat(F.lit(" "), F.length(value)), F.lit(""))))
+    return F.when(F.contains(text, F.lit("@")), F.array_join(blanked, "")).otherwise(text)
 
-    near = F.flatten(F.transform(spans, lambda s: F.concat(
-        beside(s, F.greatest(F.lit(0), s["start"] - CONTEXT), F.least(s["start"], F.lit(CONTEXT))),
-        beside(s, s["end"], F.lit(CONTEXT)))))
-    return F.filter(near, lambda w: ~F.exists(spans, lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"])))
+
+def _terms(rest: Column) -> Column:
+    """Distinct lower-cased terms of a text without addresses."""
+    return F.array_distinct(F.transform(F.array_distinct(F.regexp_extract_all(rest, F.lit(TERM), F.lit(0))), F.lower))
 
 
 def revealing_terms(found: DataFrame, docs: DataFrame, threshold: float, support: int) -> DataFrame:
-    """Pairs (value, term) in which the term reveals too much of the identifier.
+    """``row, term`` for each term of a document that reveals too much of an identifier in it.
 
-    ``found`` has ``near``; ``docs`` is the whole corpus, in which each document
-    counts once for each of its terms.
+    ``found`` has ``row``, ``spans`` and ``rest`` of the documents with
+    identifiers; ``docs`` is the whole corpus, in which each document counts once
+    for each of its terms and identifiers.  A term can't reveal enough of an
+    identifier if it is in more than n * (with_value / n) ** threshold of the n
+    documents, so such pairs are left out before they are counted.
     """
-    pairs = (found.select("row", F.explode("near").alias("w")).select("row", "w.value", "w.term").distinct()
-             .groupBy("value", "term").agg(F.count(F.lit(1)).alias("together")).where(F.col("together") >= support))
-    value_docs = (found.select(F.explode(F.array_distinct(F.transform("spans", lambda s: s["value"]))).alias("value"))
-                  .groupBy("value").agg(F.count(F.lit(1)).alias("with_value")))
-    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
-    term_docs = docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
     n = docs.count()
-    mutual = F.log2(F.col("together") * n / (F.col("with_value") * F.col("with_term")))
-    own = F.log2(n / F.col("with_value"))
-    return (pairs.join(value_docs, "value").join(term_docs, "term")
-            .where((own > 0) & (mutual >= threshold * own)).select("value", "term"))
+    values = found.select("row", F.explode(F.array_distinct(F.transform("spans", lambda s: s["value"]))).alias("value"))
+    value_docs = values.groupBy("value").agg(F.count(F.lit(1)).alias("with_value")).where(
+        (F.col("with_value") >= support) & (F.col("with_value") < n))
+    most = n * F.pow(F.col("with_value") / n, F.lit(threshold)) * (1 + 1e-9)  # rounding must not lose a pair
+    values = written(values.join(value_docs, "value").withColumn("most", most), "shared-identifiers")
+    term_docs = docs.select(F.explode(_terms(_without_addresses(F.col("text")))).alias("term")).groupBy("term").agg(
+        F.count(F.lit(1)).alias("with_term")).where(F.col("with_term").between(support, values.agg(F.max("most")).first()[0] or 0))
+    terms = found.join(values.select("row").distinct(), "row").select("row", F.explode(_terms(F.col("rest"))).alias("term"))
+    pairs = written(terms.join(term_docs, "term").join(values, "row").where("with_term <= most").drop("most"), "shared-terms")
+    together = F.count(F.lit(1))
+    mutual = F.log2(together * n / (F.col("with_value") * F.col("with_term")))
+    revealing = (pairs.groupBy("value", "term", "with_value", "with_term")
+                 .agg(together.alias("together"), mutual.alias("mutual"))
+                 .where((F.col("together") >= support) & (F.col("mutual") >= threshold * F.log2(n / F.col("with_value")))))
+    return pairs.join(revealing.select("value", "term"), ["value", "term"]).select("row", "term").distinct()
+
+
+def _places(rest: Column, terms: Column) -> Column:
+    """Every place of the given terms in a text without addresses, as (start, rank, end)."""
+    spelt = F.filter(F.array_distinct(F.regexp_extract_all(rest, F.lit(TERM), F.lit(0))), lambda w: F.array_contains(terms, F.lower(w)))
+    form = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join(spelt, "|"), F.lit(r")(?!\p{L})"))
+    return F.transform(spans_of(rest, form), lambda w: F.struct(w["start"], F.lit(len(FORMS)).alias("rank"), w["end"]))
 
 
 def find_disclosures(docs: DataFrame, threshold: float = THRESHOLD, support: int = SUPPORT) -> DataFrame:
@@ -121,24 +133,22 @@ def find_disclosures(docs: DataFrame, threshold: float = THRESHOLD, support: int
 
     ``spans`` is an array of (start, rank, end) in order, ``rank`` being the
     place in ``KINDS``; offsets count characters, the end is exclusive.  Null
-    texts count as empty and have none.  Terms are looked for where the evidence
-    lies, next to the identifier.  ``docs`` needs ``doc_id`` and ``text``; rows
-    with a null or repeated id are told apart by ``text_hash``, and equal rows
-    are each returned.
+    texts count as empty and have none.  A revealing term is marked wherever it
+    stands in a document that has the identifier.  ``docs`` needs ``doc_id`` and
+    ``text``; rows with a null or repeated id are told apart by ``text_hash``, and
+    equal rows are each returned.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    found = docs.withColumn("spans", identifiers(F.col("text")))
-    near = F.when(F.size("spans") > 0, _near_terms(F.col("text"), F.col("spans"))).otherwise(
-        F.array().cast("array<struct<value:string,term:string,start:int,end:int>>"))
-    found = written(found.select("doc_id", F.xxhash64("text").alias("text_hash"), "spans", near.alias("near")), "identifiers")
-    found = found.withColumn("row", F.monotonically_increasing_id())  # the written table is always read in the same order
-    some = found.where(F.size("spans") > 0)
-    revealing = revealing_terms(some, docs, threshold, support)
-    terms = (some.select("row", F.explode("near").alias("w")).select("row", "w.*").join(revealing, ["value", "term"])
-             .groupBy("row").agg(F.collect_set(F.struct("start", F.lit(len(FORMS)).alias("rank"), "end")).alias("terms")))
+    found = docs.withColumn("spans", identifiers(F.col("text"))).select(
+        "doc_id", F.xxhash64("text").alias("text_hash"), "spans", F.monotonically_increasing_id().alias("row"),
+        F.when(F.size("spans") > 0, _without_addresses(F.col("text"))).alias("rest"))
+    found = written(found, "identifiers")
+    some = found.where(F.size("spans") > 0).select("row", "spans", "rest")
+    revealing = revealing_terms(some, docs, threshold, support).groupBy("row").agg(F.collect_list("term").alias("terms"))
+    terms = some.join(revealing, "row").select("row", _places(F.col("rest"), F.col("terms")).alias("terms"))
     base = F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["rank"].alias("rank"), s["end"].alias("end")))
     every = F.array_sort(F.concat(base, F.coalesce("terms", F.array().cast("array<struct<start:int,rank:int,end:int>>"))))
-    return found.join(terms, "row", "left").select("doc_id", "text_hash", every.alias("spans"))
+    return found.drop("rest").join(terms, "row", "left").select("doc_id", "text_hash", every.alias("spans"))
 
 
 def redact(text: Column, spans: Column) -> Column:

@@ -70,6 +70,14 @@ def test_personal_data_spans_and_redaction(spark):
     assert clean[2:5] == [None, "", "9" * 5000] and clean[7] == "ask <TERM> at <EMAIL> now"
 
 
+def test_terms_far_from_the_identifier_are_found(spark):
+    # Made-up names and addresses.
+    gap = " and so on" * 8
+    texts = [f"Xavier wrote{gap} to me@site.org"] * 3 + [f"wrote to{gap} and so on"] * 12
+    found = disclosure.find_disclosures(docs(spark, texts)).orderBy("doc_id").collect()
+    assert [(disclosure.KINDS[s.rank], s.start, s.end) for s in found[0].spans] == [("term", 0, 6), ("email", 96, 107)]
+
+
 def test_near_duplicate_groups_match_brute_force(spark):
     rng = random.Random(5)
     texts = [None, "", "one", "one", "One two", "a b c d"]
