@@ -78,6 +78,14 @@ def test_terms_far_from_the_identifier_are_found(spark):
     assert [(disclosure.KINDS[s.rank], s.start, s.end) for s in found[0].spans] == [("term", 0, 6), ("email", 96, 107)]
 
 
+def test_revealing_terms_are_marked_in_the_whole_text(spark):
+    # Made-up names and addresses.
+    gap = " and so on" * 8
+    texts = [f"Xavier at me@site.org{gap} XAVIER, not Xaviers{gap} or xavier@b.com"] * 3 + [f"at{gap} not or Xaviers"] * 12
+    clean = [r.text for r in disclosure.without_disclosures(docs(spark, texts)).orderBy("doc_id").collect()]
+    assert clean[0] == f"<TERM> at <EMAIL>{gap} <TERM>, not Xaviers{gap} or <EMAIL>"
+
+
 def test_near_duplicate_groups_match_brute_force(spark):
     rng = random.Random(5)
     texts = [None, "", "one", "one", "One two", "a b c d"]
