@@ -217,6 +217,17 @@ def links_in_bundles(docs: DataFrame, described: DataFrame, bundles: DataFrame,
     return paired.groupBy("component", "low", "high").applyInArrow(search, "a long, b long")
 
 
+def grouped_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """``doc_id, text_hash, n_shingles, group`` for every document; linked documents have the same ``group``."""
+    ship_package(docs.sparkSession)
+    described = written(described_sets(docs, width), "shingle-sets")
+    bundles = connected_components(agreeing_sets(docs, width, percent))
+    links = links_in_bundles(docs, described.where("n_shingles > 0"), bundles, width, percent)
+    groups = connected_components(links).withColumnRenamed("id", "set_id")
+    return described.join(groups, "set_id", "left").select(
+        "doc_id", "text_hash", "n_shingles", F.coalesce("component", "set_id").alias("group"))
+
+
 def near_duplicate_groups(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """``doc_id, text_hash, n_shingles, component_id`` for every document.
 
@@ -227,13 +238,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = WIDTH, percent: int = PE
     empty texts link with nothing.  Rows with a null ``doc_id`` take part, and
     equal rows are each returned.  Sets are compared by 64-bit hashes.
     """
-    ship_package(docs.sparkSession)
-    described = written(described_sets(docs, width), "shingle-sets")
-    bundles = connected_components(agreeing_sets(docs, width, percent))
-    links = links_in_bundles(docs, described.where("n_shingles > 0"), bundles, width, percent)
-    groups = connected_components(links).withColumnRenamed("id", "set_id")
-    found = described.select("doc_id", "text_hash", "n_shingles", "set_id").join(groups, "set_id", "left")
-    found = found.withColumn("group", F.coalesce("component", "set_id"))
+    found = grouped_sets(docs, width, percent)
     least = found.where("n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("least"))
     return found.join(least, "group", "left").select(
         "doc_id", "text_hash", "n_shingles",
@@ -241,12 +246,22 @@ def near_duplicate_groups(docs: DataFrame, width: int = WIDTH, percent: int = PE
 
 
 def one_of_each_group(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
-    """``docs`` with one document of each group: that with the smallest id, and of equal rows one.
+    """``docs`` with one document of each group: that with the smallest id, and of rows with equal id and text one.
 
-    Documents without words have no near-duplicates and all stay.
+    Different texts under the smallest id are told apart by their hash; a null id
+    comes after all others.  Documents without words have no near-duplicates and
+    all stay.
     """
-    groups = near_duplicate_groups(docs, width, percent)
-    kept = groups.where("n_shingles = 0 OR doc_id <=> component_id").groupBy("doc_id", "text_hash").agg(
-        F.max("n_shingles").alias("_n")).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "_n")
+    found = grouped_sets(docs, width, percent)
+    texts = found.where("n_shingles > 0").groupBy("group", "doc_id", "text_hash").agg(F.count(F.lit(1)).alias("copies"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "copies")).alias("first")
+    kept = texts.groupBy("group").agg(first).select("first.doc_id", "first.text_hash", "first.copies")
+    wordless = found.where("n_shingles = 0").select("doc_id", "text_hash", F.lit(1).cast("long").alias("copies")).distinct()
+    kept = written(kept.union(wordless).toDF("_id", "_hash", "_copies"), "kept-documents")
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
-    return docs.join(kept, same, "left_semi")
+    # Only rows that occur several times are compared with each other, so the other texts aren't shuffled for it.
+    repeated = kept.where("_copies > 1")
+    if repeated.count() <= BROADCAST_ROWS:
+        repeated = F.broadcast(repeated)
+    once = docs.join(kept.where("_copies = 1"), same, "left_semi")
+    return once.union(docs.join(repeated, same).dropDuplicates(["_id", "_hash"]).select(docs.columns))

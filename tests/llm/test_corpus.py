@@ -111,6 +111,17 @@ def test_near_duplicate_groups_match_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(root)) and kept.columns == ["doc_id", "text", "source"]
 
 
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(60)) for x in "abcd")
+    rows = [(1, a), (1, a), (1, a + " more"), (2, a),  # repeated rows and near copies under one id
+            (1, b), (3, b), (None, b),  # another group with the same smallest id
+            (None, c), (None, c), (None, c + " more"), (None, d),  # groups without ids
+            (4, ""), (4, ""), (None, None)]
+    table = spark.createDataFrame([(i, t, None) for i, t in rows], DOCS)
+    kept = [(r.doc_id, (r.text or "")[:1]) for r in ngram_join.one_of_each_group(table).collect()]
+    assert sorted(kept, key=str) == sorted([(1, "a"), (1, "b"), (None, "c"), (None, "d"), (4, ""), (4, ""), (None, "")], key=str)
+
+
 def test_pipeline_drops_copies_with_four_fifths_of_five_word_shingles(spark):
     text = [f"w{i}" for i in range(100)]
     copy = ["x" if i in (30, 60) else w for i, w in enumerate(text)]  # 86 of 106 five-word shingles, 89 of 105 four-word ones
