@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headroom.llm import (chat_snapshots, decontamination, disclosure, language_id, license_notices, ngram_join,
-                          packing, quality_votes, repeated_text, top_products)
+                          packing, quality_votes, repeated_text, sharding, top_products)
 from headroom.sources.tables import read_table
 
 BASE_NOTICES = ("mit", "apache-2", "cc-by-nc")
@@ -102,6 +102,15 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     return packing.pack_documents(read_table(spark, root, "documents"), default_vocabulary())
 
 
+def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Place of every document in eight shards of nearly equal bytes."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    docs = read_table(spark, root, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.xxhash64("text").alias("copies"))
+    return sharding.shard_rows(docs, "size", "copies", shards=8).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
 def default_vocabulary() -> str:
     """The byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")

@@ -8,6 +8,7 @@ a Python call per word.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -55,6 +56,16 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
             start = stop
 
 
+def pieces(text: str, inside: str, most: int = SLICE_BYTES) -> Iterator[str]:
+    """A text in pieces of about ``most`` characters, cut only where no character of the class ``inside`` follows."""
+    outside, start = re.compile(f"[^{inside}]"), 0
+    while start < len(text):
+        cut = outside.search(text, start + most)
+        end = cut.start() if cut else len(text)
+        yield text[start:end]
+        start = end
+
+
 @lru_cache(maxsize=2)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers 0..n of the hash base and of its inverse, modulo 2**64."""
