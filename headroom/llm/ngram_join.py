@@ -3,8 +3,9 @@
 Two documents are linked if the Jaccard similarity of their shingle sets
 reaches a threshold.  Then their sets differ in at most d shingles.  If the range
 of hashes is cut into more than d segments, they agree on all of some segment.
-Documents that agree on a segment, directly or through others, form a bundle;
-nothing can link across bundles.  Within a bundle, inverted lists of shingles are
+Short segments agree by chance, so sets that share one are paired only if the
+numbers of their shingles in 128 buckets differ by no more than d either.  Pairs
+form bundles; nothing can link across bundles.  Within a bundle, inverted lists of shingles are
 searched with DivideSkip: the short lists of a query are merged with a heap, and
 the few documents that occur often enough are looked up in the long lists by
 binary search.
@@ -28,6 +29,8 @@ from headroom.session import ship_package, written
 WIDTH, PERCENT = 4, 85
 # A large bundle is cut into a dozen blocks, or more where a block would have over 4,096 sets.
 LEAST_BLOCK, USUAL_BLOCKS, MOST_BLOCK = 64, 12, 4096
+BUCKETS = 128
+MOST_COMPARED = 4096  # sets that share a segment and are compared with each other; more are bundled unseen
 BROADCAST_ROWS = 500_000  # up to so many members of bundles are sent to the tasks instead of shuffling all texts
 
 
@@ -68,22 +71,56 @@ def segment_names(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out)
 
 
+def bucket_counts(shingles: np.ndarray) -> bytes:
+    """How many shingles fall into each bucket, up to 255.
+
+    The counts of two sets differ by no more, in sum, than the sets do.
+    """
+    buckets = (shingles & np.uint64(BUCKETS - 1)).astype(np.int64)
+    return np.minimum(np.bincount(buckets, minlength=BUCKETS), 255).astype(np.uint8).tobytes()
+
+
+def likely_links(sizes: np.ndarray, counts: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
+    """Pairs that connect all sets which may link by their sizes and bucket counts.
+
+    Each set in turn takes the sets it may link with out of the rest.  Those left
+    are compared with the ones taken only if they are near enough to it.
+    """
+    may_differ = lambda a, b: a + b - 2 * -(-percent * (a + b) // (100 + percent))
+    rest = np.arange(len(sizes))
+    widest = may_differ(sizes.max(initial=0), sizes.max(initial=0))
+    while len(rest) > 1:
+        first, rest = rest[0], rest[1:]
+        apart = np.abs(counts[rest] - counts[first]).sum(axis=1)
+        taken = [(first, i) for i in rest[apart <= may_differ(sizes[rest], sizes[first])]]
+        yield from taken
+        left = ~np.isin(rest, [i for _, i in taken])
+        rest, near = rest[left], rest[left & (apart <= 2 * widest)]
+        for _, i in taken:
+            if not len(near):
+                break
+            hit = np.abs(counts[near] - counts[i]).sum(axis=1) <= may_differ(sizes[near], sizes[i])
+            yield from ((i, j) for j in near[hit])
+            near = near[~hit]
+
+
 def described_sets(docs: DataFrame, width: int) -> DataFrame:
-    """``doc_id, text_hash, n_shingles, set_id`` of every document."""
+    """``doc_id, text_hash, n_shingles, set_id, counts`` of every document."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_slices(batches):
             sets = shingle_sets(texts, width)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_hash"), pa.array([len(s) for s in sets], type=pa.int64()),
-                 pa.array([set_id(s) for s in sets], type=pa.int64())], names=["doc_id", "text_hash", "n_shingles", "set_id"])
+                 pa.array([set_id(s) for s in sets], type=pa.int64()), pa.array([bucket_counts(s) for s in sets], type=pa.binary())],
+                names=["doc_id", "text_hash", "n_shingles", "set_id", "counts"])
 
     return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
-        describe, "doc_id long, text_hash long, n_shingles long, set_id long")
+        describe, "doc_id long, text_hash long, n_shingles long, set_id long, counts binary")
 
 
-def agreeing_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Edges ``a, b`` that connect all sets with a segment in common."""
+def sets_with_shared_segments(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """``segment, set_id`` of all segments that several different sets have."""
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # equal sets of a task are named once
@@ -96,18 +133,60 @@ def agreeing_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
                     [pa.array(np.concatenate(names).view(np.int64)), pa.array(np.repeat(list(new), [len(n) for n in names]))],
                     names=["segment", "set_id"])
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = np.empty((2, 0), dtype=np.int64)
+    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, last_shared = np.empty((2, 0), dtype=np.int64), False
         for batch in batches:
-            segment, found = np.hstack([last, [np.array(c) for c in batch.columns]])
-            starts = np.flatnonzero(np.concatenate([[True], segment[1:] != segment[:-1]]))
-            leader = np.repeat(found[starts], np.diff(np.append(starts, len(found))))
-            last = np.array([[segment[-1]], [leader[-1]]])
-            pairs = np.unique(np.stack([found, leader])[:, found != leader], axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
+            if not batch.num_rows:
+                continue
+            rows = np.hstack([last, [np.array(c) for c in batch.columns]])
+            new = np.concatenate([[True], (rows[:, 1:] != rows[:, :-1]).any(axis=0)])
+            held = last.shape[1]
+            rows = rows[:, new]
+            same = rows[0, 1:] == rows[0, :-1]
+            keep = np.concatenate([[False], same]) | np.concatenate([same, [False]])
+            if held and last_shared:
+                keep[0] = False  # it went out with the batch before
+            last, last_shared = rows[:, -1:], bool(keep[-1]) or (rows.shape[1] == 1 and last_shared)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in rows[:, keep]], names=["segment", "set_id"])
 
     return (docs.select("text").mapInArrow(name, "segment long, set_id long").repartition("segment")
-            .sortWithinPartitions("segment", "set_id").mapInArrow(link, "a long, b long"))
+            .sortWithinPartitions("segment", "set_id").mapInArrow(shared, "segment long, set_id long"))
+
+
+def agreeing_sets(docs: DataFrame, described: DataFrame, width: int, percent: int) -> DataFrame:
+    """Edges ``a, b`` that connect all sets which share a segment and may link."""
+
+    def pairs_of(ids: np.ndarray, sizes: np.ndarray, counts: list[bytes]) -> list[tuple[int, int]]:
+        if len(ids) > MOST_COMPARED:
+            return [(ids[0], i) for i in ids[1:]]
+        table = np.frombuffer(b"".join(counts), dtype=np.uint8).reshape(-1, BUCKETS).astype(np.int16)
+        return [(ids[a], ids[b]) for a, b in likely_links(sizes, table, percent)]
+
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        segment, ids, sizes, counts = None, [], [], []
+        for batch in batches:
+            found = []
+            for name, i, n, c in zip(*[column.to_pylist() for column in batch.columns]):
+                if name != segment:
+                    found += pairs_of(np.array(ids), np.array(sizes), counts)
+                    segment, ids, sizes, counts = name, [], [], []
+                if len(ids) > MOST_COMPARED:  # the group is too large to compare, so its counts aren't needed
+                    found.append((ids[0], i))
+                else:
+                    ids.append(i), sizes.append(n), counts.append(c)
+            yield _edges(found)
+        yield _edges(pairs_of(np.array(ids), np.array(sizes), counts))
+
+    segments = written(sets_with_shared_segments(docs, width, percent), "shared-segments")
+    sets = described.join(segments.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id").agg(
+        F.first("n_shingles").alias("n"), F.first("counts").alias("counts"))
+    return (segments.join(sets, "set_id").select("segment", "set_id", "n", "counts").repartition("segment")
+            .sortWithinPartitions("segment").mapInArrow(pair, "a long, b long"))
+
+
+def _edges(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
+    a, b = zip(*pairs) if pairs else ((), ())
+    return pa.RecordBatch.from_arrays([pa.array(a, type=pa.int64()), pa.array(b, type=pa.int64())], names=["a", "b"])
 
 
 class InvertedLists:
@@ -221,7 +300,7 @@ def grouped_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """``doc_id, text_hash, n_shingles, group`` for every document; linked documents have the same ``group``."""
     ship_package(docs.sparkSession)
     described = written(described_sets(docs, width), "shingle-sets")
-    bundles = connected_components(agreeing_sets(docs, width, percent))
+    bundles = connected_components(agreeing_sets(docs, described.where("n_shingles > 0"), width, percent))
     links = links_in_bundles(docs, described.where("n_shingles > 0"), bundles, width, percent)
     groups = connected_components(links).withColumnRenamed("id", "set_id")
     return described.join(groups, "set_id", "left").select(
