@@ -11,6 +11,8 @@ Everything is expressed in Spark SQL functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,24 +29,44 @@ FORMS = {
 TERM = r"\p{L}{3,}+"
 KINDS = [*FORMS, "term"]
 
+BLOCK = 256  # items of an array that are walked through at a time
 THRESHOLD = 0.8  # share of an identifier's information that a term may reveal
 SUPPORT = 3  # documents that must have both the term and the identifier to count as evidence
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often the inner functions need it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _blocks(items: Column) -> Column:
+    """An array cut into arrays of ``BLOCK`` items; arrays grow by copying, so only short ones are built item by item."""
+    last = lambda items: F.floor(F.greatest(F.size(items) - 1, F.lit(0)) / BLOCK).cast("int")
+    return _with(items, lambda items: F.transform(F.sequence(F.lit(0), last(items)), lambda i: F.slice(items, i * BLOCK + 1, F.lit(BLOCK))))
+
+
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """What all values before each of ``values`` combine to, starting from 0."""
+    walk = F.aggregate(values, F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("before")), lambda acc, v: F.struct(
+        combine(acc["at"], v).alias("at"), F.concat(acc["before"], F.array(acc["at"])).alias("before")))
+    return walk["before"]
+
+
 def spans_of(text: Column, form: Column | str) -> Column:
     """All matches, leftmost first and not overlapping, as (start, end, value); offsets count characters."""
     values = F.regexp_extract_all(text, F.lit(form), F.lit(0))
     gaps = F.split(text, F.lit(form), -1)
-    walk = F.aggregate(
-        F.arrays_zip(F.slice(gaps, F.lit(1), F.size(values)).alias("gap"), values.alias("value")),
-        F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("found")),
-        lambda acc, m: F.struct(
-            (acc["at"] + F.length(m["gap"]) + F.length(m["value"])).alias("at"),
-            F.concat(acc["found"], F.array(F.struct(
-                (acc["at"] + F.length(m["gap"])).alias("start"),
-                (acc["at"] + F.length(m["gap"]) + F.length(m["value"])).alias("end"), m["value"].alias("value")))).alias("found")))
-    return F.when(F.size(values) > 0, walk["found"]).otherwise(
-        F.array().cast("array<struct<start:int,end:int,value:string>>"))
+    steps = F.zip_with(F.slice(gaps, F.lit(1), F.size(values)), values, lambda gap, value: F.struct(
+        F.length(gap).alias("gap"), F.length(value).alias("length"), value.alias("value")))
+    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
+    walk = lambda block, at: F.aggregate(block, F.struct(at.alias("at"), none.alias("found")), lambda acc, m: F.struct(
+        (acc["at"] + m["gap"] + m["length"]).alias("at"),
+        F.concat(acc["found"], F.array(F.struct((acc["at"] + m["gap"]).alias("start"), (acc["at"] + m["gap"] + m["length"]).alias("end"),
+                                                m["value"].alias("value")))).alias("found")))["found"]
+    lengths = lambda block: F.aggregate(block, F.lit(0), lambda total, m: total + m["gap"] + m["length"])
+    found = _with(_blocks(steps), lambda blocks: F.flatten(
+        F.zip_with(blocks, _running(F.transform(blocks, lengths), lambda a, b: a + b), walk)))
+    return F.when(F.size(values) > 0, found).otherwise(none)
 
 
 def luhn(digits: Column) -> Column:
@@ -104,7 +126,10 @@ def revealing_terms(found: DataFrame, docs: DataFrame, threshold: float, support
     documents, so such pairs are left out before they are counted.
     """
     n = docs.count()
-    values = found.select("row", F.explode(F.array_distinct(F.transform("spans", lambda s: s["value"]))).alias("value"))
+    named = F.transform("spans", lambda s: s["value"])
+    # What all addresses of one domain have in common, such as an employer's name, is to be protected too.
+    domains = F.filter(F.transform(named, lambda v: F.regexp_extract(v, "@.+", 0)), lambda d: d != "")
+    values = found.select("row", F.explode(F.array_union(named, domains)).alias("value"))
     value_docs = values.groupBy("value").agg(F.count(F.lit(1)).alias("with_value")).where(
         (F.col("with_value") >= support) & (F.col("with_value") < n))
     most = n * F.pow(F.col("with_value") / n, F.lit(threshold)) * (1 + 1e-9)  # rounding must not lose a pair
@@ -154,14 +179,22 @@ def find_disclosures(docs: DataFrame, threshold: float = THRESHOLD, support: int
 def redact(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in angle brackets; overlapping spans become one."""
     label = F.array(*[F.lit(f"<{k.upper()}>") for k in KINDS])
-    walk = F.aggregate(
-        spans, F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts")),
-        lambda acc, s: F.struct(
-            F.greatest(acc["at"], s["end"]).alias("at"),
-            F.when(s["start"] < acc["at"], acc["parts"]).otherwise(F.concat(acc["parts"], F.array(
-                F.substring(text, acc["at"] + 1, s["start"] - acc["at"]), F.get(label, s["rank"])))).alias("parts")))
-    return F.when(F.size(spans) > 0, F.concat(F.array_join(walk["parts"], ""), F.substring(text, walk["at"] + 1, F.length(text)))
-                  ).otherwise(text)
+
+    def replaced(block: Column, done: Column) -> Column:
+        """The text from ``done`` to the end of the block's last span."""
+        part = F.substring(text, done + 1, F.array_max(F.transform(block, lambda s: s["end"])) - done)
+        walk = lambda part: F.aggregate(
+            block, F.struct(done.alias("at"), F.array().cast("array<string>").alias("parts")), lambda acc, s: F.struct(
+                F.greatest(acc["at"], s["end"]).alias("at"),
+                F.when(s["start"] < acc["at"], acc["parts"]).otherwise(F.concat(acc["parts"], F.array(
+                    F.substring(part, acc["at"] - done + 1, s["start"] - acc["at"]), F.get(label, s["rank"])))).alias("parts")))["parts"]
+        return F.array_join(_with(part, walk), "")
+
+    ends = lambda blocks: F.transform(blocks, lambda block: F.array_max(F.transform(block, lambda s: s["end"])))
+    pieces = _with(_blocks(spans), lambda blocks: F.array_join(
+        F.zip_with(blocks, _running(ends(blocks), F.greatest), replaced), ""))
+    rest = F.substring(text, F.array_max(F.transform(spans, lambda s: s["end"])) + 1, F.length(text))
+    return F.when(F.size(spans) > 0, F.concat(pieces, rest)).otherwise(text)
 
 
 def without_disclosures(docs: DataFrame, threshold: float = THRESHOLD, support: int = SUPPORT) -> DataFrame:
