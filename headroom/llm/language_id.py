@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from headroom.llm.texts import byte_grams, schema_with, text_slices
 from headroom.session import ship_package
 
-PER_LANGUAGE = 1000  # about so many texts of each language are learned from
-MOST_LANGUAGES = 200  # the most frequent ones
+PER_LANGUAGE = 1000  # about so many texts of each language are learned from,
+EXAMPLES = 20_000  # or fewer where that would make more than so many in all,
+LEAST_EXAMPLES = 20  # but no fewer than these
 BITS, SIZE, EPOCHS, RATE = 15, 16, 4, 0.5
 NO_LANGUAGE = "und"
 
@@ -35,10 +36,11 @@ EXAMPLE = "lang string, buckets binary, shares binary"
 
 @dataclass
 class LanguageModel:
-    """Score shares by language and bucket, and what calibrates and rejects predictions."""
+    """Bucket embeddings, weights by language, and what calibrates and rejects predictions."""
 
     languages: list[str]
-    shares: np.ndarray
+    embeddings: np.ndarray
+    weights: np.ndarray
     temperature: float = 1.0
     least: float = 0.0
 
@@ -46,11 +48,13 @@ class LanguageModel:
         """Calibrated probabilities, a row for each text; a text without bytes has equal ones."""
         grams, starts, lengths = byte_grams([t.translate(LETTERS) if t else t for t in texts], BITS)
         spans = np.column_stack([starts, starts + lengths]).ravel()
-        sums = np.stack([np.add.reduceat(s[grams], spans)[::2] for s in self.shares], axis=1)
+        sums = np.stack([np.add.reduceat(e[grams], spans)[::2] for e in self.embeddings], axis=1) @ self.weights
         return softmax(np.where(lengths[:, None] > 0, sums / np.maximum(lengths, 1)[:, None], 0) / self.temperature)
 
     def predict(self, texts: list[bytes | None]) -> tuple[list[str], list[float], list[bool]]:
         """Language, its probability, and whether the prediction is sure enough to be accepted."""
+        if not self.languages:
+            return [NO_LANGUAGE] * len(texts), [0.0] * len(texts), [False] * len(texts)
         p = self.scores(texts)
         best = p.argmax(axis=1)
         some = [has_letter(t) for t in texts]
@@ -100,8 +104,10 @@ def train(examples: list[tuple[int, np.ndarray, np.ndarray]], languages: list[st
         back = weights @ error
         weights -= rate * np.outer(average, error)
         embeddings[buckets] -= rate * np.float32(len(buckets) ** 0.5) * np.outer(shares, back)
-    model = LanguageModel(languages, np.ascontiguousarray((embeddings @ weights).T))
-    raw = np.array([model.shares[:, b] @ s for _, b, s in held])
+    model = LanguageModel(languages, np.ascontiguousarray(embeddings.T), weights)
+    if len(languages) < SIZE:  # fewer sums to take when the product is made beforehand
+        model = LanguageModel(languages, np.ascontiguousarray((embeddings @ weights).T), np.eye(len(languages), dtype=np.float32))
+    raw = np.array([s @ model.embeddings[:, b].T @ model.weights for _, b, s in held])
     truth = np.array([lang for lang, _, _ in held])
     losses = {t: -np.log(softmax(raw / t)[np.arange(len(held)), truth] + 1e-12).mean() for t in np.geomspace(0.05, 5, 30)}
     model.temperature = min(losses, key=losses.get)
@@ -115,20 +121,24 @@ def train(examples: list[tuple[int, np.ndarray, np.ndarray]], languages: list[st
 def learn_languages(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageModel:
     """Train on about ``per_language`` texts of each language of ``labelled`` (``doc_id, text, lang``).
 
-    Texts are chosen by a hash of their id, so the same rows give the same
-    model.  Rows without text or language are left out.
+    All languages are learned; if there are many, from fewer texts each.  Texts
+    are chosen by a hash of their id, so the same rows give the same model.  Rows
+    without text or language are left out.  A model learned from no rows tells no
+    languages apart: all texts get ``und``.
     """
     ship_package(labelled.sparkSession)
     labelled = labelled.where("lang IS NOT NULL AND length(text) > 0").select("doc_id", "text", "lang")
-    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).collect()
+    counts = labelled.groupBy("lang").count().collect()
     if not counts:
-        raise ValueError("no labelled text to learn languages from")
-    share = F.coalesce(*[F.when(F.col("lang") == r["lang"], per_language / r["count"]) for r in counts])
-    chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+        return LanguageModel([], np.empty((0, 1 << BITS)), np.empty((0, 0)))
+    wanted = max(LEAST_EXAMPLES, min(per_language, EXAMPLES // len(counts)))
+    shares = labelled.sparkSession.createDataFrame([(r["lang"], wanted / r["count"]) for r in counts], "lang string, share double")
+    chosen = labelled.join(F.broadcast(shares), "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
     languages = sorted(r["lang"] for r in counts)
     rows = sorted(tuple(r) for r in chosen.mapInArrow(_examples, EXAMPLE).collect())
     rows = [rows[i] for i in np.random.default_rng(0).permutation(len(rows))]
-    return train([(languages.index(r[0]), np.frombuffer(r[1], "<u2"), np.frombuffer(r[2], "<f4")) for r in rows], languages)
+    place = {lang: i for i, lang in enumerate(languages)}
+    return train([(place[r[0]], np.frombuffer(r[1], "<u2"), np.frombuffer(r[2], "<f4")) for r in rows], languages)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -48,6 +48,8 @@ class LabelledVectors:
 
     def scores(self, texts: list[bytes | None]) -> np.ndarray:
         """Weighted share of label 1 among the nearest labelled texts; the overall share for an empty text."""
+        if not len(self.labels):
+            return np.full(len(texts), 0.5)
         out = np.empty(len(texts))
         for a in range(0, len(texts), BLOCK):
             alike = unit(unit(gram_counts(texts[a:a + BLOCK])) @ self.space) @ self.vectors.T
@@ -74,7 +76,8 @@ def latent_space(counts: np.ndarray, size: int, seed: int = 3) -> np.ndarray:
 def learn_quality(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> LabelledVectors:
     """Learn from at most ``examples`` rows of ``labels`` (``doc_id, label``), chosen by a hash of their id.
 
-    Rows without id or label, and labels without a document, are left out.
+    Rows without id or label, and labels without a document, are left out.  A model
+    learned from no rows scores all texts 0.5.
     """
     ship_package(docs.sparkSession)
     chosen = (labels.where("doc_id IS NOT NULL AND label IS NOT NULL").groupBy("doc_id").agg(F.max("label").alias("label"))
@@ -92,7 +95,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES)
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
             .mapInArrow(describe, "doc_id long, label double, counts binary").collect())
     if not rows:
-        raise ValueError("no labelled document to learn from")
+        return LabelledVectors(np.empty((1 << BITS, 0)), np.empty((0, 0)), np.empty(0))
     rows.sort(key=lambda r: (r["doc_id"], r["counts"]))
     counts = np.stack([np.frombuffer(r["counts"], dtype="<f2") for r in rows]).astype(np.float32)
     space = latent_space(counts, SIZE)

@@ -8,6 +8,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from headroom.llm import (chat_snapshots, decontamination, disclosure, language_id, license_notices, ngram_join, packing,
@@ -231,3 +232,61 @@ def test_empty_tables_give_empty_results(spark):
     assert license_notices.find_notices(none).count() == 0
     vectors = spark.createDataFrame([], "vec_id long, embedding array<double>")
     assert top_products.top_inner_products(vectors, vectors.vec_id > 0).count() == 0
+
+
+def test_bucketed_pairs_connect_all_sets_that_may_link():
+    rng = np.random.default_rng(4)
+    for percent in (80, 85):
+        centres = rng.poisson(1.2, size=(6, ngram_join.BUCKETS))
+        counts = np.array([np.maximum(centres[rng.integers(6)] + rng.integers(-1, 2, ngram_join.BUCKETS) * (rng.random(ngram_join.BUCKETS) < 0.12), 0)
+                           for _ in range(150)])
+        sizes = counts.sum(axis=1)
+        edges = {True: [], False: list(ngram_join.likely_links(sizes, counts, percent))}
+        for a, b in combinations(range(len(sizes)), 2):
+            total = sizes[a] + sizes[b]
+            if np.abs(counts[a] - counts[b]).sum() <= total - 2 * ngram_join.least_overlap(sizes[a], sizes[b], percent):
+                edges[True].append((a, b))
+        groups = []
+        for pairs in edges.values():
+            root = list(range(len(sizes)))
+            for a, b in pairs:
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+            groups.append(root)
+        assert groups[0] == groups[1] and len(edges[False]) < len(edges[True])
+
+
+def test_every_one_of_many_languages_is_learned(spark):
+    rng = random.Random(2)
+    # Made-up languages with syllables of their own.
+    syllables = [[rng.choice("bcdfghjklmnpqrstvwxz") + rng.choice("aeiou") + rng.choice("lmnrst") for _ in range(6)] for _ in range(201)]
+    text = lambda lang: " ".join(rng.choice(syllables[lang]) for _ in range(60))
+    rows = [(lang * 30 + i, text(lang), f"l{lang:03}") for lang in range(201) for i in range(25)]
+    model = language_id.learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert len(model.languages) == 201
+    found, _, _ = model.predict([text(lang).encode() for lang in range(201)])
+    assert sum(f == f"l{lang:03}" for lang, f in enumerate(found)) > 190
+
+
+def test_models_learned_from_no_rows(spark):
+    some = docs(spark, ["a text", None]).withColumn("lang", F.lit(None).cast("string"))
+    found = language_id.identify_languages(some, language_id.learn_languages(some)).collect()
+    assert {(r.lang_pred, r.lang_score, r.lang_sure) for r in found} == {("und", 0.0, False)}
+    labels = spark.createDataFrame([], "doc_id long, label int")
+    assert {r.quality_score for r in quality_votes.score_quality(some, quality_votes.learn_quality(some, labels)).collect()} == {0.5}
+
+
+def test_many_identifiers_in_one_text(spark):
+    # Made-up addresses.
+    text = "".join(f"é{i} u{i}@site.org, " for i in range(30_000))
+    want = [(m.start(), m.end()) for m in re.finditer(r"u\d+@site\.org", text)]
+    got = disclosure.find_disclosures(docs(spark, [text])).first().spans
+    assert [(s.start, s.end) for s in got] == want
+    assert disclosure.without_disclosures(docs(spark, [text])).first().text == re.sub(r"u\d+@site\.org", "<EMAIL>", text)
+
+
+def test_terms_that_reveal_a_mail_domain(spark):
+    # Made-up names and addresses: three persons of one firm.
+    texts = [f"{name} of Umbrella wrote from {name}@firm.org" for name in ("ann", "bob", "eve")] + ["they wrote from home"] * 12 + ["word of home"] * 9
+    found = disclosure.find_disclosures(docs(spark, texts)).orderBy("doc_id").collect()
+    assert [(disclosure.KINDS[s.rank], s.start, s.end) for s in found[0].spans] == [("term", 7, 15), ("email", 27, 39)]
