@@ -156,7 +156,11 @@ def sets_with_shared_segments(docs: DataFrame, width: int, percent: int) -> Data
 def agreeing_sets(docs: DataFrame, described: DataFrame, width: int, percent: int) -> DataFrame:
     """Edges ``a, b`` that connect all sets which share a segment and may link."""
 
-    def pairs_of(ids: np.ndarray, sizes: np.ndarray, counts: list[bytes]) -> list[tuple[int, int]]:
+    def pairs_of(ids: np.ndarray, sizes: np.ndarray, counts: list[bytes], seen: set[int]) -> list[tuple[int, int]]:
+        name = hash(ids.tobytes())
+        if len(ids) < 2 or name in seen:
+            return []
+        seen.add(name)
         if len(ids) > MOST_COMPARED:
             return [(ids[0], i) for i in ids[1:]]
         table = np.frombuffer(b"".join(counts), dtype=np.uint8).reshape(-1, BUCKETS).astype(np.int16)
@@ -164,24 +168,25 @@ def agreeing_sets(docs: DataFrame, described: DataFrame, width: int, percent: in
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segment, ids, sizes, counts = None, [], [], []
+        seen: set[int] = set()  # near copies share many segments and are compared once a task
         for batch in batches:
             found = []
             for name, i, n, c in zip(*[column.to_pylist() for column in batch.columns]):
                 if name != segment:
-                    found += pairs_of(np.array(ids), np.array(sizes), counts)
+                    found += pairs_of(np.array(ids), np.array(sizes), counts, seen)
                     segment, ids, sizes, counts = name, [], [], []
                 if len(ids) > MOST_COMPARED:  # the group is too large to compare, so its counts aren't needed
                     found.append((ids[0], i))
                 else:
                     ids.append(i), sizes.append(n), counts.append(c)
             yield _edges(found)
-        yield _edges(pairs_of(np.array(ids), np.array(sizes), counts))
+        yield _edges(pairs_of(np.array(ids), np.array(sizes), counts, seen))
 
     segments = written(sets_with_shared_segments(docs, width, percent), "shared-segments")
     sets = described.join(segments.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id").agg(
         F.first("n_shingles").alias("n"), F.first("counts").alias("counts"))
     return (segments.join(sets, "set_id").select("segment", "set_id", "n", "counts").repartition("segment")
-            .sortWithinPartitions("segment").mapInArrow(pair, "a long, b long"))
+            .sortWithinPartitions("segment", "set_id").mapInArrow(pair, "a long, b long"))
 
 
 def _edges(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
@@ -285,7 +290,8 @@ def links_in_bundles(docs: DataFrame, described: DataFrame, bundles: DataFrame,
     def search(table: pa.Table) -> pa.Table:
         low = table.column("low")[0].as_py()
         same = low == table.column("high")[0].as_py()
-        sets = shingle_sets(table.column("text").cast(pa.binary()).to_pylist(), width)
+        # Hashing takes many times a text's size in memory, so it goes slice by slice.
+        sets = [s for _, texts in text_slices(table.to_batches()) for s in shingle_sets(texts, width)]
         rows = {n: (b, s) for n, b, s in zip(table.column("set_id").to_pylist(), table.column("block").to_pylist(), sets)}
         first = [(n, s) for n, (b, s) in rows.items() if b == low]
         second = first if same else [(n, s) for n, (b, s) in rows.items() if b != low]
