@@ -56,7 +56,7 @@ def days_in_month(y: Column, m: Column) -> Column:
 def _parts(text: Column):
     m = F.substring_index(text, "/", 1).try_cast("int")
     d = F.substring_index(F.substring_index(text, "/", 2), "/", -1).try_cast("int")
-    y = F.substring(F.substring_index(text, "/", -1), 1, 4).try_cast("int")
+    y = F.substring(F.substring_index(F.substring_index(text, "/", 3), "/", -1), 1, 4).try_cast("int")
     return y, m, d
 
 

@@ -18,6 +18,9 @@ from headroom.session import written
 FIELDS = ("cbu", "phub", "cmts", "macdomain", "ts", "capacity", "traffic", "extra")
 
 
+HEADER_BYTES = 64 << 20
+
+
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV files as ``file_name, line_no, value`` rows with the text reader.
 
@@ -39,17 +42,20 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
         "file_name", (F.col("_offset") + F.col("_rid") - F.col("_first")).cast("int").alias("line_no"), "value")
 
 
-def scan(lines: DataFrame) -> DataFrame:
+def scan(lines: DataFrame, broadcast_bytes: int = HEADER_BYTES) -> DataFrame:
     """Drop every line equal to its own file's line 0 (the header), wherever it occurs.
 
-    The headers (one row per file) are joined back on ``file_name``; a file
-    holding a large share of all lines is split by adaptive skew handling
-    rather than sorted in one task.
+    The headers, one row per file, are read first and measured.  Up to
+    ``broadcast_bytes`` of names and headers they are sent to the tasks, so no
+    text is shuffled; beyond that, lines and headers are joined by file.
     """
-    headers = lines.where(F.col("line_no") == 0).select("file_name", F.col("value").alias("_header"))
-    return (lines.join(headers, "file_name", "left")
-            .where(F.col("_header").isNull() | (F.col("value") != F.col("_header")))
-            .select("file_name", "line_no", "value"))
+    headers = lines.where(F.col("line_no") == 0).select(F.col("file_name").alias("_file"), F.col("value").alias("_header"))
+    headers = written(headers, "headers")
+    size = headers.agg(F.sum(F.octet_length("_file") + F.octet_length("_header"))).first()[0] or 0
+    if size <= broadcast_bytes:
+        headers = F.broadcast(headers)
+    own = (F.col("file_name") == F.col("_file")) & (F.col("value") == F.col("_header"))
+    return lines.join(headers, own, "left_anti").select("file_name", "line_no", "value")
 
 
 def field_count(value: Column) -> Column:
