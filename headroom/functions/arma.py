@@ -123,6 +123,22 @@ def residuals(y: np.ndarray, c: float, phi: float, theta: float) -> tuple[np.nda
     return y - np.array(e), np.array(e)
 
 
+def residuals_many(values: np.ndarray, starts: np.ndarray, c: np.ndarray, phi: np.ndarray, theta: np.ndarray) -> np.ndarray:
+    """Residuals of many series for fixed coefficients, one of each per series.
+
+    Series ``i`` is ``values[starts[i]:starts[i + 1]]``; the result is laid out the
+    same.  All series take each step of the recursion together.
+    """
+    lengths = np.diff(starts)
+    e = np.zeros(len(values))
+    order = np.argsort(-lengths, kind="stable")
+    for t in range(1, lengths.max(initial=0)):
+        i = order[:np.searchsorted(-lengths[order], -t)]   # the series that have a point t
+        at = starts[i] + t
+        e[at] = values[at] - c[i] - phi[i] * values[at - 1] - theta[i] * e[at - 1]
+    return e
+
+
 def forecast(y_last: float, e_last: float, c: float, phi: float, theta: float, h: int) -> np.ndarray:
     """``f[1] = c + phi*y[N-1] + theta*e[N-1]``, ``f[k] = c + phi*f[k-1]``."""
     out = np.empty(max(h, 0))

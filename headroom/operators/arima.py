@@ -7,15 +7,19 @@ Everything around it (rollup, ordering, dating, joins) is DataFrame code.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
 from headroom import SERIES_KEYS
 from headroom.functions import arma
-from headroom.operators.arrays import map_batches, map_rows, series_arrays
+from headroom.operators.arrays import map_batches, series_arrays
 from headroom.operators.series import HORIZON, train_size
+from headroom.session import ship_package
 
 K = list(SERIES_KEYS)
 
@@ -87,11 +91,32 @@ def arima_forecast(daily: DataFrame, horizon: int = HORIZON, keys: list[str] | N
     return explode_forecast(arima_series_forecast(daily, horizon, keys), keys, ("status", "last_day"))
 
 
-SCORE_FIELDS = [
-    StructField("fit", ArrayType(DoubleType())),
-    StructField("residual", ArrayType(DoubleType())),
-    StructField("forecast", ArrayType(DoubleType())),
-]
+def scored(models: DataFrame, arrays: DataFrame, horizon: int, keys: list[str]) -> DataFrame:
+    """``models`` joined with their series' rows in ``arrays``, with arrays ``residual`` and ``forecast``.
+
+    The models of an Arrow batch are scored together; columns that scoring
+    doesn't need pass through as they are.
+    """
+    joined = models.select("model_id", *keys, "base", "c", "phi", "theta").join(arrays, keys + ["base"])
+    ship_package(models.sparkSession)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            series = batch.column("values")
+            starts = np.asarray(series.offsets, dtype=np.int64)
+            y, starts = np.asarray(series.flatten()), starts - starts[0]
+            c, phi, theta = (np.asarray(batch.column(name)) for name in ("c", "phi", "theta"))
+            e = arma.residuals_many(y, starts, c, phi, theta)
+            steps = np.empty((batch.num_rows, horizon))
+            last = starts[1:] - 1
+            for k in range(horizon):
+                steps[:, k] = c + phi * (steps[:, k - 1] if k else y[last]) + (0 if k else theta * e[last])
+            lists = [pa.ListArray.from_arrays(pa.array(starts, type=pa.int32()), pa.array(e)),
+                     pa.ListArray.from_arrays(pa.array(np.arange(batch.num_rows + 1) * horizon, type=pa.int32()), pa.array(steps.ravel()))]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *lists], names=[*batch.schema.names, "residual", "forecast"])
+
+    fields = [StructField(name, ArrayType(DoubleType())) for name in ("residual", "forecast")]
+    return joined.mapInArrow(score, StructType(joined.schema.fields + fields))
 
 
 def score_models(models: DataFrame, arrays: DataFrame, horizon: int = HORIZON,
@@ -102,41 +127,24 @@ def score_models(models: DataFrame, arrays: DataFrame, horizon: int = HORIZON,
     :func:`series_arrays` keyed by ``keys + ['base']``.  Output rows follow the
     registered-model layout ``model_id, idx, day, kind, value, residual``.
     """
-    keys = keys or K
-    joined = models.select("model_id", *keys, "base", "c", "phi", "theta").join(arrays, keys + ["base"])
-
-    def one(row):
-        y = np.asarray(row["values"], float)
-        fit, e = arma.residuals(y, row["c"], row["phi"], row["theta"])
-        f = arma.forecast(y[-1], e[-1], row["c"], row["phi"], row["theta"], horizon) if len(y) else []
-        return {"fit": [float(v) for v in fit], "residual": [float(v) for v in e],
-                "forecast": [float(v) for v in f]}
-
-    scored = map_rows(joined, one, SCORE_FIELDS, consumed=("values",))
     # fit rows and forecast rows come out of one explode, so the scoring runs once
     fit_rows = F.transform(
-        F.arrays_zip("days", "fit", "residual"),
+        F.arrays_zip("days", "values", "residual"),
         lambda z, i: F.struct(i.cast("int").alias("idx"), z["days"].alias("day"), F.lit("fit").alias("kind"),
-                              z["fit"].alias("value"), z["residual"].alias("residual")))
+                              (z["values"] - z["residual"]).alias("value"), z["residual"].alias("residual")))
     forecast_rows = F.transform(
         "forecast",
         lambda f, i: F.struct((F.col("n_obs") + i).cast("int").alias("idx"),
                               F.date_add(F.col("last_day"), (i + 1).cast("int")).alias("day"),
                               F.lit("forecast").alias("kind"), f.alias("value"),
                               F.lit(None).cast("double").alias("residual")))
-    return scored.select("model_id", F.explode(F.concat(fit_rows, forecast_rows)).alias("r")).select(
-        "model_id", "r.idx", "r.day", "r.kind", "r.value", "r.residual")
+    rows = scored(models, arrays, horizon, keys or K).select("model_id", F.explode(F.concat(fit_rows, forecast_rows)).alias("r"))
+    return rows.select("model_id", "r.idx", "r.day", "r.kind", "r.value", "r.residual")
 
 
 def forecast_models(models: DataFrame, arrays: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """Each model's ``forecast`` array with the columns of its series' row in ``arrays``, keyed by ``K`` and ``base``."""
-    joined = models.select("model_id", *K, "base", "c", "phi", "theta").join(arrays.drop("days"), K + ["base"])
-
-    def one(row):
-        y, coefficients = np.asarray(row["values"], float), (row["c"], row["phi"], row["theta"])
-        return {"forecast": arma.forecast(y[-1], arma.residuals(y, *coefficients)[1][-1], *coefficients, horizon)}
-
-    return map_rows(joined, one, [StructField("forecast", ArrayType(DoubleType()))])
+    return scored(models, arrays.drop("days"), horizon, K).drop("values", "residual")
 
 
 BACKTEST_FIELDS = [

@@ -3,8 +3,7 @@ business-unit labels, invalid values and capacity changes.
 
 Per-series work is done by aggregations with a map-side partial step, so a
 series holding a large share of all rows is pre-aggregated in every task.
-Ordered per-series work (capacity changes) is split into series-hours and
-stitched together over the calendar-bounded hourly summaries.
+Ordered per-series work (capacity changes) is split into runs of samples.
 """
 
 from __future__ import annotations
@@ -14,11 +13,14 @@ from pyspark.sql import functions as F
 
 from headroom import SERIES_KEYS
 from headroom.functions.text import normal_form_column
+from headroom.operators.numbering import numbered
 from headroom.session import ship_package
 from headroom.sources.telemetry import distinct_samples, has_traffic
 
 K = list(SERIES_KEYS)
 
+COMPARED = 100_000  # samples of a series that are compared in one task
+
 
 def series_coverage(telemetry: DataFrame) -> DataFrame:
     """``K, n_samples, first_day, last_day, n_days, span_days, coverage`` for every series."""
@@ -186,23 +188,17 @@ def telemetry_quality_report(telemetry: DataFrame) -> DataFrame:
 def capacity_changes(telemetry: DataFrame) -> DataFrame:
     """Samples whose capacity differs from the previous sample of their series.
 
-    Order is ``(ts, sample_id)``; samples with null capacity are skipped.  The
-    previous sample is found inside the series-hour, or for an hour's first
-    sample, as the last sample of the series' previous hour with one (from the
-    per-hour summaries, whose number is bounded by the calendar).
+    Order is ``(ts, sample_id)``; samples with null capacity are skipped.  Samples
+    are numbered in that order and compared inside runs of ``COMPARED`` at most,
+    so a heavy series is spread over many tasks; the last sample of each full run
+    comes first in the next one too.
     """
-    # the filters are stated explicitly so both branches below share one shuffle
-    s = (distinct_samples(telemetry, K + ["sample_id", "ts", "capacity"])
-         .withColumn("_hour", F.date_trunc("hour", F.col("ts")))
-         .where(F.col("capacity").isNotNull() & F.col("_hour").isNotNull()))
-    in_hour = Window.partitionBy(*K, "_hour").orderBy("ts", "sample_id")
-    s = (s.withColumn("_prev", F.lag("capacity").over(in_hour))
-          .withColumn("_is_last", F.lead("sample_id").over(in_hour).isNull()))
-    last_of_hour = s.where(F.col("_is_last")).select(*K, "_hour", F.col("capacity").alias("_last"))
-    prev_hour = last_of_hour.select(
-        *K, "_hour", F.lag("_last").over(Window.partitionBy(*K).orderBy("_hour")).alias("_prev_hour"))
-    joined = s.join(prev_hour, K + ["_hour"])
-    prev = F.coalesce(F.col("_prev"), F.col("_prev_hour"))
-    return joined.where(prev.isNotNull() & (prev != F.col("capacity"))).select(
-        "sample_id", *K, F.col("ts").alias("change_ts"), prev.alias("old_capacity"),
-        F.col("capacity").alias("new_capacity"))
+    s = distinct_samples(telemetry, K + ["sample_id", "ts", "capacity"]).where("capacity IS NOT NULL AND ts IS NOT NULL")
+    idx = F.col("place.idx")
+    runs = F.array(F.floor(idx / COMPARED))
+    again = F.when((idx + 1) % COMPARED == 0, F.array(F.floor(idx / COMPARED) + 1)).otherwise(F.array().cast("array<bigint>"))
+    s = numbered(s, K, ["ts", "sample_id"]).select(*K, "sample_id", "ts", "capacity", idx.alias("idx"), F.explode(F.concat(runs, again)).alias("run"))
+    prev = F.lag("capacity").over(Window.partitionBy(*K, "run").orderBy("idx"))
+    return s.withColumn("old_capacity", prev).where("old_capacity <> capacity").select(
+        "sample_id", *K, F.col("ts").alias("change_ts"), "old_capacity", F.col("capacity").alias("new_capacity"))
+

@@ -8,10 +8,11 @@ distinct days) skip the de-duplication shuffle on ``sample_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headroom import SERIES_KEYS
+from headroom.operators.numbering import numbered
 from headroom.sources.telemetry import counted_samples, has_traffic
 
 K = list(SERIES_KEYS)
@@ -139,28 +140,12 @@ def raw_series(telemetry: DataFrame) -> DataFrame:
     """Every counted sample, numbered in time order within its series (base ``'raw'``).
 
     ``idx`` is the 0-based position in order of ``(day, ts, traffic, sample_id)``.
-    A whole-series window would put a heavy series into one task, so positions
-    are built in two bounded steps: samples are numbered inside their
-    series-hour (hours follow ``ts`` order), and a running count over the
-    per-hour sizes, whose number is bounded by the calendar, gives each hour's
-    offset.
+    Samples are sorted by ranges of series and time, so a heavy series is
+    spread over many tasks.
     """
-    # the filter is stated explicitly so both branches below carry it and share one shuffle
-    s = (counted_samples(telemetry, K + ["sample_id", "ts", "traffic"])
-         .withColumn("_hour", F.date_trunc("hour", F.col("ts")))
-         .where(F.col("day").isNotNull() & F.col("_hour").isNotNull()))
-    within = Window.partitionBy(*K, "_hour").orderBy("ts", "traffic", "sample_id")
-    numbered = s.withColumn("rn", F.row_number().over(within))
-    per_hour = numbered.groupBy(*K, "_hour").agg(F.max("rn").alias("n"))
-    offsets = per_hour.select(
-        *K, "_hour",
-        (F.sum("n").over(Window.partitionBy(*K).orderBy("_hour")) - F.col("n")).alias("offset"),
-    )
-    return numbered.join(offsets, K + ["_hour"]).select(
-        *K,
-        (F.col("offset") + F.col("rn") - 1).cast("int").alias("idx"),
-        "sample_id", "day", "ts", "traffic",
-    )
+    s = counted_samples(telemetry, K + ["sample_id", "ts", "traffic"]).where(F.col("day").isNotNull())
+    return numbered(s, K, ["ts", "traffic", "sample_id"]).select(
+        *K, F.col("place.idx").cast("int").alias("idx"), "sample_id", "day", "ts", "traffic")
 
 
 def series_extract(telemetry: DataFrame, phub: str, cmts: str, macdomain: str) -> DataFrame:
