@@ -5,7 +5,7 @@ import datetime as dt
 TELEMETRY_SCHEMA = ("sample_id bigint, cbu string, phub string, cmts string, macdomain string, "
                     "ts timestamp_ntz, capacity double, traffic double, extra float, ingest_ts timestamp_ntz")
 
-KEY = ("PL01", "cmts77.lndn", "CATV-MAC 5")
+KEY = ("QX41", "cm12.wexl", "DOM 8")
 
 
 def ts(day, hour=0):
@@ -14,7 +14,7 @@ def ts(day, hour=0):
 
 def telemetry(spark, rows):
     """Rows of ``(sample_id, key, day, hour, capacity, traffic)``; ingest one hour after polling."""
-    data = [(sid, "SW0", *key, ts(day, hour), cap, traffic, 0.5, ts(day, hour + 1))
+    data = [(sid, "NB1", *key, ts(day, hour), cap, traffic, 0.5, ts(day, hour + 1))
             for sid, key, day, hour, cap, traffic in rows]
     return spark.createDataFrame(data, TELEMETRY_SCHEMA)
 

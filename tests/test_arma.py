@@ -117,3 +117,13 @@ def test_series_fitted_together_get_the_fits_they_get_alone():
 def test_forecast_deviation_adds_up_the_errors_of_all_steps():
     fit = arma.Fit(1.0, 0.5, 0.25, 9.0, "ok")
     assert np.allclose(arma.forecast_deviation(fit, 10, 3) ** 2, [1, 1 + 0.75 ** 2, 1 + 0.75 ** 2 + 0.375 ** 2])
+
+
+def test_series_scored_together_get_the_residuals_they_get_alone():
+    rng = np.random.default_rng(6)
+    series = [rng.normal(50, 9, n) for n in (1, 7, 0, 120, 7, 2)]
+    c, phi, theta = rng.normal(size=(3, len(series)))
+    starts = np.cumsum([0] + [len(y) for y in series])
+    got = arma.residuals_many(np.concatenate(series), starts, c, phi, theta)
+    for i, y in enumerate(series):
+        np.testing.assert_allclose(got[starts[i]:starts[i + 1]], arma.residuals(y, c[i], phi[i], theta[i])[1], rtol=1e-12)

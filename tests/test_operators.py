@@ -12,7 +12,7 @@ from headroom.plans.forecast import breach_report, top_at_risk
 from tests.helpers import KEY, series_rows, telemetry
 
 K = ["phub", "cmts", "macdomain"]
-OTHER = ("PG07", "cmts77.ktgc", "CATV-MAC 29")
+OTHER = ("QZ15", "cm30.orvn", "DOM 31")
 
 
 def daily(spark, values, key=KEY, start=dt.date(2018, 1, 1)):
@@ -252,4 +252,4 @@ def test_forecast_can_keep_business_units_apart(spark):
     both = tel.unionByName(other_unit)
     by_series = forecast_capacity(both, horizon=3).breaches.count()
     by_unit = forecast_capacity(both, horizon=3, keys=["cbu", "phub", "cmts", "macdomain"]).breaches
-    assert by_series == 1 and sorted(r.cbu for r in by_unit.collect()) == ["NE2", "SW0"]
+    assert by_series == 1 and sorted(r.cbu for r in by_unit.collect()) == ["NE2", "NB1"]

@@ -90,7 +90,7 @@ def test_exports_write_actuals_and_capacity(spark, job, n):
 
 def test_export_forecast_sees_repeated_lines_as_points(spark):
     root = tempfile.mkdtemp(prefix="headroom-in-")
-    path = "exports/peak/SW0/PL01/cmts77.lndn/CATV-MAC 5/_actual/part-00000"
+    path = "exports/peak/NB1/QX41/cm12.wexl/DOM 8/_actual/part-00000"
     lines = [(path, i, "01/02/2018,7.9") for i in range(3)] + [(path, 3, "01/01/2018,5"), (path, 4, "no comma")]
     spark.createDataFrame(lines, "path string, line_no int, value string").write.parquet(f"{root}/actual_exports.parquet")
     out = new_dir()

@@ -11,7 +11,7 @@ from headroom.streaming.rollup_table import RollupTable
 from headroom.streaming.source import telemetry_stream
 from tests.helpers import KEY, telemetry
 
-OTHER = ("PG07", "cmts77.ktgc", "CATV-MAC 29")
+OTHER = ("QZ15", "cm30.orvn", "DOM 31")
 
 # telemetry deliveries made up for the test: (sample_id, key, day, hour, capacity, traffic)
 BATCH_1 = [(1, KEY, 0, 0, 100.0, 10.0), (2, KEY, 0, 6, 100.0, 130.0), (3, OTHER, 1, 0, None, 5.0)]
