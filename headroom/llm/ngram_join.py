@@ -27,8 +27,8 @@ from headroom.llm.texts import mix, shingle_sets, text_slices
 from headroom.session import ship_package, written
 
 WIDTH, PERCENT = 4, 85
-# A large bundle is cut into a dozen blocks, or more where a block would have over 4,096 sets.
-LEAST_BLOCK, USUAL_BLOCKS, MOST_BLOCK = 64, 12, 4096
+# A large bundle is cut into six blocks, or more where a block would have over 4,096 sets; each text is sent once per block.
+LEAST_BLOCK, USUAL_BLOCKS, MOST_BLOCK = 64, 6, 4096
 BUCKETS = 128
 MOST_COMPARED = 4096  # sets that share a segment and are compared with each other; more are bundled unseen
 BROADCAST_ROWS = 500_000  # up to so many members of bundles are sent to the tasks instead of shuffling all texts
