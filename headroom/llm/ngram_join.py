@@ -209,9 +209,8 @@ class InvertedLists:
 
     def occurring(self, query: np.ndarray, least: int) -> Iterator[tuple[int, int]]:
         """Sets that hold at least ``least`` shingles of ``query``, with their number (DivideSkip)."""
-        at = np.searchsorted(self.shingles, query)
-        at = at[at < len(self.shingles)]
-        at = at[np.isin(self.shingles[at], query, assume_unique=True)]
+        at = np.minimum(np.searchsorted(self.shingles, query), len(self.shingles) - 1)
+        at = at[self.shingles[at] == query]
         if len(at) < least:
             return
         lengths = self.starts[at + 1] - self.starts[at]

@@ -290,3 +290,13 @@ def test_terms_that_reveal_a_mail_domain(spark):
     texts = [f"{name} of Umbrella wrote from {name}@firm.org" for name in ("ann", "bob", "eve")] + ["they wrote from home"] * 12 + ["word of home"] * 9
     found = disclosure.find_disclosures(docs(spark, texts)).orderBy("doc_id").collect()
     assert [(disclosure.KINDS[s.rank], s.start, s.end) for s in found[0].spans] == [("term", 7, 15), ("email", 27, 39)]
+
+
+def test_inverted_lists_count_shared_shingles_exactly():
+    rng = np.random.default_rng(9)
+    draw = lambda: np.unique(rng.integers(0, 150, 60)).astype(np.uint64)
+    for _ in range(20):
+        sets, query = [draw() for _ in range(6)], draw()  # many of the query's shingles are in no set
+        found = dict(ngram_join.InvertedLists(sets).occurring(query, 15))
+        shared = [len(np.intersect1d(s, query)) for s in sets]
+        assert found == {i: n for i, n in enumerate(shared) if n >= 15}
