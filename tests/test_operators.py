@@ -252,4 +252,4 @@ def test_forecast_can_keep_business_units_apart(spark):
     both = tel.unionByName(other_unit)
     by_series = forecast_capacity(both, horizon=3).breaches.count()
     by_unit = forecast_capacity(both, horizon=3, keys=["cbu", "phub", "cmts", "macdomain"]).breaches
-    assert by_series == 1 and sorted(r.cbu for r in by_unit.collect()) == ["NE2", "NB1"]
+    assert by_series == 1 and sorted(r.cbu for r in by_unit.collect()) == ["NB1", "NE2"]
