@@ -17,7 +17,7 @@ def test_chance_above():
 
 
 def test_breach_probability_needs_two_points_and_a_capacity(spark):
-    other, short = ("PL02", *KEY[1:]), ("PL03", *KEY[1:])
+    other, short = ("QX42", *KEY[1:]), ("QX43", *KEY[1:])
     rows = series_rows([10.0, 12.0]) + series_rows([10.0, 12.0], other, 50, None) + series_rows([1.0], short, 90)
     found = breaches.breach_probability(telemetry(spark, rows)).orderBy("phub", "step").collect()
     assert len(found) == 40

@@ -13,8 +13,8 @@ from tests.helpers import KEY, series_rows, telemetry
 
 # series keys made up for the test: a name longer than a directory name may be, with a slash; and one with
 # outer spaces, a comma and a quote
-LONG = ("PL02", "cmts05.brgn", "CATV-MAC 26 " + "rf-leg/" * 50)
-ODD = ("PL03", "cmts06.brgn", ' CATV, "MAC" 7 ')
+LONG = ("QX42", "cmts05.brgn", "CATV-MAC 26 " + "rf-leg/" * 50)
+ODD = ("QX43", "cmts06.brgn", ' CATV, "MAC" 7 ')
 
 
 def new_dir():
