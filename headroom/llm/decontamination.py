@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headroom.llm.texts import FOLD_WORDS, text_slices
-from headroom.session import ship_package
+from headroom.session import ship_package, written
 
 WINDOW = 10
-BLOCK_ITEMS = 20_000  # benchmark items searched for in one pass; more items take more passes in the same tasks
+BLOCK_BYTES = 1 << 21  # benchmark text searched for in one pass; its search tables take about a hundred times as much
 
 HIT = "struct<first:int,last:int,item_id:string>"
 
@@ -74,13 +74,14 @@ def search_tables(items: Iterable[tuple[str, bytes | None]], window: int = WINDO
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
-                  block_items: int = BLOCK_ITEMS) -> DataFrame:
+                  block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Add ``n_words``, ``n_hit`` (words inside any benchmark passage) and ``item_ids`` to ``docs``.
 
     ``docs`` keeps its rows and columns (earlier columns of these names are
     replaced) and is never shuffled.  ``benchmark`` has ``item_id`` and
-    ``text``; items are sent to the tasks in blocks of ``block_items``, so
-    memory there is bounded for any number of them.  A null or empty text has
+    ``text``; items are sent to the tasks in blocks of about ``block_bytes``, an
+    item never split.  Each block but the last has its hits written before the next
+    one is read, so neither tasks nor the Spark driver ever hold two.  A null or empty text has
     no words; an item without words, or without id, is never found.  Repeated
     items are found under each of their ids.
     """
@@ -89,13 +90,15 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     docs = docs.drop("n_words", "n_hit", "item_ids", "_hits")
     out = docs.withColumn("_hits", F.array().cast(f"array<{HIT}>")).withColumn("n_words", F.lit(0).cast("long"))
     block: list[tuple[str, bytes | None]] = []
+    room = block_bytes
     items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select(
         F.col("item_id").cast("string"), F.encode("text", "UTF-8")).toLocalIterator()
     for item_id, text in items:
+        if block and len(text) > room:
+            out = written(_search(out, block, window), "benchmark-hits")
+            block, room = [], block_bytes
         block.append((item_id, bytes(text)))
-        if len(block) == block_items:
-            out = _search(out, block, window)
-            block = []
+        room -= len(text)
     out = _search(out, block, window)
     return (out.withColumn("n_hit", _covered_words(F.col("_hits")))
             .withColumn("item_ids", F.array_sort(F.array_distinct(F.transform("_hits", lambda h: h["item_id"]))))
@@ -105,7 +108,6 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
 def _search(docs: DataFrame, items: list[tuple[str, bytes | None]], window: int) -> DataFrame:
     """Append the hits of one block of items to ``_hits``."""
     block = docs.sparkSession.sparkContext.broadcast(items)
-    tables: list[WuManber] = []
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = search_tables(block.value, window)

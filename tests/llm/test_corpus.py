@@ -197,8 +197,8 @@ def test_benchmark_passages_match_brute_force(spark):
             found |= {str(item)} if at else set()
         want.append((len(t), len(hit), sorted(found)))
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
-    for block in (2, 100):
-        got = decontamination.find_passages(docs(spark, texts), benchmark, block_items=block).orderBy("doc_id").collect()
+    for block in (100, 1 << 20):
+        got = decontamination.find_passages(docs(spark, texts), benchmark, block_bytes=block).orderBy("doc_id").collect()
         assert [(r.n_words, r.n_hit, r.item_ids) for r in got] == want
 
 
