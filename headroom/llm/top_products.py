@@ -74,8 +74,8 @@ def max_score(query: np.ndarray, postings: np.ndarray, high: np.ndarray, low: np
     if len(some) <= k:
         return alive, query @ postings[:, alive]
     reach = np.partition(query @ postings[:, some], len(some) - k)[len(some) - k]  # k-th best so far
-    # Terms are essential until a vector with average entries for the others could miss the k-th best score.
-    essential = max(STEP, len(query) // 2)
+    # The longest tail of terms that can't reach the k-th best score by themselves is not essential.
+    essential = int(np.count_nonzero(np.minimum.accumulate(rest) >= reach))
     score = query[:essential] @ postings[:essential, alive]
     at = essential
     while at < len(query):
