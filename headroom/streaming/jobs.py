@@ -15,24 +15,18 @@ Each ``start_*`` returns the running query; ``read_*`` gives the current table.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import (ArrayType, BooleanType, DateType, DoubleType, LongType, StringType,
-                               StructField, StructType)
 
 from headroom import SERIES_KEYS
 from headroom.operators.rollup import floor_at_zero
-from headroom.session import ship_package
 from headroom.sources.telemetry import has_traffic
 from headroom.streaming.upsert_log import batch_writer, read_latest
 
 K = list(SERIES_KEYS)
 DAY_KEYS = K + ["day"]
+LATE_KEYS = DAY_KEYS + ["window_start"]
 LATE_WATERMARK = "2 days"
 
 
@@ -75,7 +69,7 @@ def start_daily_rollup(stream: DataFrame, table_path: str, checkpoint: str) -> S
     """Keep the daily rollup current in ``table_path``, one update log folder per batch."""
     return (daily_rollup_stream(stream).writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint)
-            .foreachBatch(batch_writer(table_path)).start())
+            .foreachBatch(batch_writer(table_path, DAY_KEYS)).start())
 
 
 def read_daily_rollup(spark: SparkSession, table_path: str) -> DataFrame:
@@ -86,78 +80,28 @@ def read_daily_rollup(spark: SparkSession, table_path: str) -> DataFrame:
 
 # ---- overload alerts --------------------------------------------------------------------------
 
-OVERLOAD_OUT = StructType([
-    *[StructField(k, StringType()) for k in K],
-    StructField("day", DateType()),
-    StructField("peak", DoubleType()),
-    StructField("capacity", DoubleType()),
-    StructField("n_over", LongType()),
-    StructField("qualifies", BooleanType()),
-])
-
-OVERLOAD_STATE = StructType([
-    StructField("capacity", DoubleType()),
-    StructField("peak", DoubleType()),
-    StructField("ids", ArrayType(LongType())),
-    StructField("traffic", ArrayType(DoubleType())),
-])
-
-
-def _overload_status(cap: float | None, peak: float | None, ids: list[int]) -> tuple | None:
-    """Figures of a day over its capacity; None for any other day."""
-    return (cap, peak, len(ids)) if cap is not None and peak is not None and peak > cap else None
-
-
-def _overload_update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold new samples of one series-day into its state; emit alerts, changed alerts and withdrawn ones.
+def overload_stream(stream: DataFrame) -> DataFrame:
+    """``K, day, peak, capacity, n_over, qualifies`` of each updated series-day with samples above capacity.
 
-    The state keeps the day's largest capacity and traffic, and only the
-    samples still above that capacity (capacity never falls, so samples at or
-    below it can never count again); sample ids de-duplicate re-deliveries.
+    Only samples above their own capacity, or without one, can exceed the day's
+    largest; the state keeps these and two maxima.  A set of them with their ids
+    counts re-deliveries once.  A day whose capacity rises above its peak later
+    is given again, with ``qualifies`` false.
     """
-    if state.exists:
-        cap, peak, ids, traffic = state.get
-        ids = list(ids)
-        traffic = list(traffic)
-    else:
-        cap, peak, ids, traffic = None, None, [], []
-    before = _overload_status(cap, peak, ids)
-    known = set(ids)
-    for pdf in batches:
-        for sid, t, c in zip(pdf["sample_id"], pdf["traffic"], pdf["capacity"]):
-            sid = int(sid)
-            if c is not None and not pd.isna(c):
-                cap = float(c) if cap is None else max(cap, float(c))
-            peak = float(t) if peak is None else max(peak, float(t))
-            if sid not in known:
-                known.add(sid)
-                ids.append(sid)
-                traffic.append(float(t))
-    if cap is not None:
-        kept = [(i, t) for i, t in zip(ids, traffic) if t > cap]
-        ids = [i for i, _ in kept]
-        traffic = [t for _, t in kept]
-    state.update((cap, peak, ids, traffic))
-    status = _overload_status(cap, peak, ids)
-    if status != before:
-        yield pd.DataFrame([{**dict(zip(DAY_KEYS, key)), "peak": peak, "capacity": cap,
-                             "n_over": len(ids) if status else 0, "qualifies": status is not None}])
-
-
-def overload_stream(stream: DataFrame) -> DataFrame:
-    """Per series-day status: peak, capacity, samples over capacity, and whether it qualifies."""
-    ship_package(stream.sparkSession)
-    counted = stream.where(has_traffic()).withColumn("day", F.to_date("ts")).select(
-        *DAY_KEYS, "sample_id", "traffic", "capacity")
-    return counted.groupBy(*DAY_KEYS).applyInPandasWithState(
-        _overload_update, OVERLOAD_OUT, OVERLOAD_STATE, "update", GroupStateTimeout.NoTimeout)
+    above = F.when(F.col("capacity").isNull() | (F.col("traffic") > F.col("capacity")), F.struct("sample_id", "traffic"))
+    daily = stream.where(has_traffic()).withColumn("day", F.to_date("ts")).groupBy(*DAY_KEYS).agg(
+        F.max("traffic").alias("peak"), F.max("capacity").alias("capacity"), F.collect_set(above).alias("above"))
+    over = F.filter("above", lambda s: s["traffic"] > F.col("capacity"))
+    return daily.where("capacity IS NOT NULL AND size(above) > 0").select(
+        *DAY_KEYS, "peak", "capacity", F.size(over).cast("long").alias("n_over"),
+        (F.col("peak") > F.col("capacity")).alias("qualifies"))
 
 
 def start_overload_alerts(stream: DataFrame, table_path: str, checkpoint: str) -> StreamingQuery:
     """Emit each series-day once it exceeds capacity, and again when its figures change or the alert is withdrawn."""
     return (overload_stream(stream).writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint)
-            .foreachBatch(batch_writer(table_path)).start())
+            .foreachBatch(batch_writer(table_path, DAY_KEYS, changes_only=True)).start())
 
 
 def read_overload_alerts(spark: SparkSession, table_path: str) -> DataFrame:
@@ -189,10 +133,10 @@ def start_late_drop_rollup(stream: DataFrame, table_path: str, checkpoint: str,
                            watermark: str = LATE_WATERMARK) -> StreamingQuery:
     return (late_drop_stream(stream, watermark).writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint)
-            .foreachBatch(batch_writer(table_path)).start())
+            .foreachBatch(batch_writer(table_path, LATE_KEYS)).start())
 
 
 def read_late_drop_rollup(spark: SparkSession, table_path: str) -> DataFrame:
     """``K, day, peak, n_samples`` as of the last committed batch."""
-    parts = read_latest(spark, table_path, DAY_KEYS + ["window_start"])
+    parts = read_latest(spark, table_path, LATE_KEYS)
     return parts.groupBy(*DAY_KEYS).agg(F.max("peak").alias("peak"), F.sum("n_samples").alias("n_samples"))

@@ -6,9 +6,10 @@ import tempfile
 from pyspark.sql import functions as F
 
 from headroom.operators import rollup
-from headroom.streaming import jobs
+from headroom.streaming import jobs, silence
 from headroom.streaming.rollup_table import RollupTable
 from headroom.streaming.source import telemetry_stream
+from headroom.streaming.upsert_log import batch_writer, read_latest
 from tests.helpers import KEY, telemetry
 
 OTHER = ("QZ15", "cm30.orvn", "DOM 31")
@@ -146,3 +147,39 @@ def test_late_drop_days_are_whole_in_other_time_zones(spark):
         assert [(r.peak, r.n_samples) for r in jobs.read_late_drop_rollup(spark, os.path.join(d, "table")).collect()] == [(90.0, 3)]
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_folded_log_reads_like_the_whole_one(spark):
+    path = tempfile.mkdtemp(prefix="headroom-fold-")
+    write = batch_writer(path, ["k"], changes_only=True, fold_every=2)
+    rows = lambda *values: spark.createDataFrame(values, "k string, v int")
+    current = {}
+    for batch_id, values in enumerate([[("a", 1), (None, 5)], [("a", 2), ("b", None)], [("a", 2), ("c", 1)], [("b", 3)], [(None, 6)]]):
+        for _ in range(2):  # a batch may be replayed
+            write(rows(*values), batch_id)
+        current |= dict(values)
+        assert {r.k: r.v for r in read_latest(spark, path, ["k"]).collect()} == current
+    assert sorted(f for f in os.listdir(f"{path}/whole")) == ["batch_id=1", "batch_id=3"]
+    assert [r.k for r in spark.read.parquet(f"{path}/updates/batch_id=2").collect()] == ["c"]  # "a" didn't change
+
+
+def test_silent_series_alert_and_resume(spark):
+    d = tempfile.mkdtemp(prefix="headroom-silent-")
+    third = ("QZ16", "cm31.orvn", None)
+    sent = lambda *rows: telemetry(spark, [(i, key, 0, 0, 100.0, 1.0) for i, (key, _) in enumerate(rows)]).drop("ingest_ts").join(
+        spark.createDataFrame([(i, at) for i, (_, at) in enumerate(rows)], "sample_id long, at string"), "sample_id").withColumn(
+        "ingest_ts", F.col("at").cast("timestamp_ntz")).drop("at")
+    seen = []
+    batches = [[(KEY, "2018-01-01 00:00:00"), (OTHER, "2018-01-01 00:00:00"), (third, "2018-01-01 00:00:01"), (OTHER, "2018-01-08 00:00:00")],
+               [(OTHER, "2018-01-08 00:00:01")],  # KEY is silent for over a week now, the third series for exactly one
+               [(third, "2018-01-08 00:00:01"), (KEY, "2018-01-09 00:00:00"), (KEY, "2018-01-20 00:00:00")]]
+    for i, rows in enumerate(batches):
+        sent(*rows).coalesce(1).write.parquet(f"{d}/inbox/b{i}")
+        q = silence.start_silence_alerts(telemetry_stream(spark, f"{d}/inbox/*"), f"{d}/table", f"{d}/ckpt")
+        q.processAllAvailable()
+        q.stop()
+        seen.append(sorted((r.phub, str(r.silent_since), str(r.resumed_at)) for r in silence.read_silence_alerts(spark, f"{d}/table").collect()))
+    first = (KEY[0], "2018-01-01 00:00:00", "None")
+    assert seen[:2] == [[], [first]]
+    assert seen[2] == sorted([(KEY[0], "2018-01-01 00:00:00", "2018-01-09 00:00:00"), (KEY[0], "2018-01-09 00:00:00", "2018-01-20 00:00:00"),
+                              (OTHER[0], "2018-01-08 00:00:01", "None"), (third[0], "2018-01-08 00:00:01", "None")])
