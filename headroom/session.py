@@ -33,19 +33,22 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "headr
     return spark
 
 
+_OWN_DIRS: dict[str, str] = {}  # Spark doesn't let a running session change the setting
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs that must survive lost executors write intermediate tables and
     streaming checkpoints below it.  On a single machine it may be unset; then
-    a temporary folder is made and set for the session.
+    a temporary folder is made, the same one for the whole application.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError("spark.checkpoint.dir is not set; point it at a folder all executors share")
-        path = tempfile.mkdtemp(prefix="headroom-shared-")
-        spark.conf.set("spark.checkpoint.dir", path)
+        app = spark.sparkContext.applicationId
+        path = _OWN_DIRS.get(app) or _OWN_DIRS.setdefault(app, tempfile.mkdtemp(prefix="headroom-shared-"))
     return path.rstrip("/")
 
 

@@ -1,18 +1,20 @@
-"""A daily rollup table merged batch by batch, replay-safe and resumable.
+"""A daily rollup table into which telemetry batches are merged by series and day.
 
-Layout below the table folder:
+Layout below the table folder, where ``merge=N`` counts the merges from 0:
 
-* ``seen/batch_id=N/month=…`` – ids of the counted samples batch ``N``
-  added; copies of a sample share its day, so a batch is checked only against
-  the ids of the months it touches (one file per month and batch).
-* ``deltas/batch_id=N`` – batch ``N``'s contribution per series and day
-  (largest traffic, sum, count, largest capacity), all of them mergeable.
-* ``_commits/N`` – written last; a batch counts only once it is committed.
+* ``days/merge=N/month=…`` – the months that merge ``N`` touched, whole: one row
+  per series and day with its largest traffic, sum, count and largest capacity.
+  The newest committed version of each month is the table.
+* ``seen/merge=N/month=…`` – ids of the samples that merge ``N`` counted; copies
+  of a sample share its day, so a batch is checked only against the ids of the
+  months it touches.
+* ``_commits/N.B`` – written last: merge ``N`` was batch ``B``.
 
 Merging a committed batch again changes nothing, a batch interrupted before
-its commit is redone from scratch (its folders are overwritten), and
+its commit is redone from scratch as a new merge, and
 :meth:`RollupTable.last_committed` tells a restarted loader where to resume.
-The current table is the aggregation of all committed deltas.
+One loader at a time may merge; readers see the last committed state.  Replaced
+versions and interrupted merges stay on disk, unread.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from headroom.sources.telemetry import has_traffic
 
 K = list(SERIES_KEYS)
 DAY_KEYS = K + ["day"]
+DAYS = ", ".join(f"{k} string" for k in K) + ", day date, max_traffic double, sum_traffic double, n long, max_capacity double"
 
 
 class RollupTable:
@@ -39,17 +42,21 @@ class RollupTable:
         self._fs = self._hpath(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     # -- commit markers --
-    def _commit_path(self, batch_id: int):
-        return self._hpath(f"{self.path}/_commits/{batch_id:012d}")
+    def _merges(self) -> dict[int, int]:
+        """The number of the merge of each committed batch."""
+        found = self._fs.globStatus(self._hpath(f"{self.path}/_commits/*.*"))
+        names = [s.getPath().getName().split(".") for s in found or []]
+        return {int(batch_id): int(merge) for merge, batch_id in names}
+
+    def _commit_path(self, batch_id: int, merge: int | None = None):
+        merge = self._merges()[batch_id] if merge is None else merge
+        return self._hpath(f"{self.path}/_commits/{merge:012d}.{batch_id}")
 
     def is_committed(self, batch_id: int) -> bool:
-        return self._fs.exists(self._commit_path(batch_id))
+        return batch_id in self._merges()
 
     def committed(self) -> list[int]:
-        d = self._hpath(f"{self.path}/_commits")
-        if not self._fs.exists(d):
-            return []
-        return sorted(int(s.getPath().getName()) for s in self._fs.listStatus(d))
+        return sorted(self._merges())
 
     def last_committed(self) -> int | None:
         """The highest batch id up to which, from the first one on, none is missing: where to resume after."""
@@ -57,49 +64,60 @@ class RollupTable:
         return next((b for b in ids if b + 1 not in set(ids)), None)
 
     # -- merge --
+    def _months(self, kind: str, merges: set[int]) -> list[tuple[int, int]]:
+        """``(month, merge)`` of each folder of ``kind`` that the given merges wrote, oldest merge first."""
+        found = self._fs.globStatus(self._hpath(f"{self.path}/{kind}/merge=*/month=*"))
+        folders = [(s.getPath().getName(), s.getPath().getParent().getName()) for s in found or []]
+        parts = [(int(month.split("=")[1]), int(merge.split("=")[1])) for month, merge in folders]
+        return sorted((p for p in parts if p[1] in merges), key=lambda p: p[1])
+
+    def _next_merge(self) -> int:
+        begun = self._fs.globStatus(self._hpath(f"{self.path}/seen/merge=*"))  # written first, so interrupted merges have it too
+        return max((int(s.getPath().getName().split("=")[1]) for s in begun or []), default=-1) + 1
+
+    def _load(self, kind: str, schema: str, parts: list[tuple[int, int]]) -> DataFrame:
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        root = f"{self.path}/{kind}"
+        return self.spark.read.schema(schema).parquet(*[f"{root}/merge={merge}/month={month}" for month, merge in parts])
+
+    def _days(self, merges: set[int], months: set[int] | None = None) -> DataFrame:
+        """The newest version of the given months, by default of all."""
+        newest = dict(self._months("days", merges))
+        return self._load("days", DAYS, [p for p in newest.items() if months is None or p[0] in months])
+
     def merge(self, batch: DataFrame, batch_id: int) -> bool:
-        """Merge one telemetry batch; returns False when it was already merged."""
-        if self.is_committed(batch_id):
+        """Merge one telemetry batch; returns False when it was already merged.  Batches may arrive in any order."""
+        done = self._merges()
+        if batch_id in done:
             return False
+        merges, merge = set(done.values()), self._next_merge()
+        month = (F.year("day") * 100 + F.month("day")).alias("month")
         counted = (batch.where(has_traffic())
                    .select(*K, "sample_id", "ts", "traffic", "capacity")
                    .distinct()
-                   .withColumn("day", F.to_date("ts")))
-        counted = counted.withColumn("month", (F.year("day") * 100 + F.month("day")).cast("int"))
-        earlier = self.committed()  # batches may arrive in any order
-        if earlier:
-            seen_root = f"{self.path}/seen"
-            seen = (self.spark.read.option("basePath", seen_root)
-                    .parquet(*[f"{seen_root}/batch_id={b}" for b in earlier]))
-            months = counted.select("month").distinct()
-            prior = seen.join(months, "month", "left_semi").select("sample_id")
-            new = counted.join(prior, "sample_id", "left_anti")
-        else:
-            new = counted
-        new = new.persist()
+                   .withColumn("day", F.to_date("ts"))
+                   .select("*", month)
+                   .persist())
         try:
-            (new.select("sample_id", "month").repartition("month", F.pmod(F.xxhash64("sample_id"), F.lit(32))).write.mode("overwrite")
-             .partitionBy("month").parquet(f"{self.path}/seen/batch_id={batch_id}"))
-            delta = new.groupBy(*DAY_KEYS).agg(
-                F.max("traffic").alias("max_traffic"), F.sum("traffic").alias("sum_traffic"),
-                F.count(F.lit(1)).alias("n"), F.max("capacity").alias("max_capacity"))
-            delta.write.mode("overwrite").parquet(f"{self.path}/deltas/batch_id={batch_id}")
+            touched = {r.month for r in counted.select("month").distinct().collect()}
+            seen = self._load("seen", "sample_id long", [p for p in self._months("seen", merges) if p[0] in touched])
+            new = counted.join(seen, "sample_id", "left_anti")
+            (new.select("sample_id", "month").repartition("month", F.pmod(F.xxhash64("sample_id"), F.lit(32)))
+             .write.partitionBy("month").parquet(f"{self.path}/seen/merge={merge}"))
+            added = new.select(*DAY_KEYS, F.col("traffic").alias("max_traffic"), F.col("traffic").alias("sum_traffic"),
+                               F.lit(1).cast("long").alias("n"), F.col("capacity").alias("max_capacity"))
+            days = self._days(merges, touched).unionByName(added).groupBy(*DAY_KEYS).agg(
+                F.max("max_traffic").alias("max_traffic"), F.sum("sum_traffic").alias("sum_traffic"),
+                F.sum("n").alias("n"), F.max("max_capacity").alias("max_capacity"))
+            days.select("*", month).write.partitionBy("month").parquet(f"{self.path}/days/merge={merge}")
         finally:
-            new.unpersist()
-        self._fs.create(self._commit_path(batch_id), True).close()
+            counted.unpersist()
+        self._fs.create(self._commit_path(batch_id, merge), False).close()
         return True
 
     def read(self) -> DataFrame:
-        """``K, day, peak, average, n_samples, capacity`` over all committed batches."""
-        ids = self.committed()
-        schema = ", ".join([f"{k} string" for k in K] + [
-            "day date", "peak double", "average double", "n_samples bigint", "capacity double"])
-        if not ids:
-            return self.spark.createDataFrame([], schema)
-        deltas = (self.spark.read.option("basePath", f"{self.path}/deltas").parquet(f"{self.path}/deltas")
-                  .where(F.col("batch_id").isin(ids)))
-        return deltas.groupBy(*DAY_KEYS).agg(
-            floor_at_zero(F.max("max_traffic")).alias("peak"),
-            (F.sum("sum_traffic") / F.sum("n")).alias("average"),
-            F.sum("n").alias("n_samples"),
-            F.max("max_capacity").alias("capacity"))
+        """``K, day, peak, average, n_samples, capacity``: one row per series and day."""
+        return self._days(set(self._merges().values())).select(
+            *DAY_KEYS, floor_at_zero(F.col("max_traffic")).alias("peak"), (F.col("sum_traffic") / F.col("n")).alias("average"),
+            F.col("n").alias("n_samples"), F.col("max_capacity").alias("capacity"))

@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 
@@ -15,10 +14,6 @@ def data_root(sf: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     s = local_session(cores=8, shuffle_partitions=8, app="headroom-tests")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        d = tempfile.mkdtemp(prefix="headroom-ckpt-")
-        s.conf.set("spark.checkpoint.dir", d)
-        s.sparkContext.setCheckpointDir(d)
     yield s
     s.stop()
 

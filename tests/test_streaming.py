@@ -134,6 +134,19 @@ def test_batches_merge_in_any_order(spark):
     assert table.last_committed() == 2
 
 
+def test_merging_rewrites_only_the_months_of_a_batch(spark):
+    path = tempfile.mkdtemp(prefix="headroom-months-")
+    table = RollupTable(spark, path)
+    early, later = (1, KEY, 1, 1, 100.0, 5.0), (2, KEY, 50, 1, 100.0, 7.0)
+    batches = [[early, later], [(3, KEY, 1, 4, 120.0, 9.0), early], [], [(4, OTHER, 50, 2, 100.0, -1.0)]]
+    for batch_id, rows in enumerate(batches):
+        table.merge(telemetry(spark, rows) if rows else telemetry(spark, [early]).limit(0), batch_id)
+    written = [len([m for m in os.listdir(f"{path}/days/merge={i}") if m.startswith("month=")]) for i in range(4)]
+    assert written == [2, 1, 0, 1]
+    got = {(r.macdomain, r.n_samples, r.peak, r.average, r.capacity) for r in table.read().collect()}
+    assert got == {(KEY[2], 2, 9.0, 7.0, 120.0), (KEY[2], 1, 7.0, 7.0, 100.0), (OTHER[2], 1, 0.0, -1.0, 100.0)}
+
+
 def test_late_drop_days_are_whole_in_other_time_zones(spark):
     d = tempfile.mkdtemp(prefix="headroom-zone-")
     inbox = os.path.join(d, "inbox")
