@@ -160,6 +160,19 @@ def test_top_products_match_brute_force(spark):
     assert sorted(map(tuple, got)) == sorted(want)
 
 
+def test_copies_of_queries_are_not_broadcast(spark, capfd, monkeypatch):
+    monkeypatch.setattr(top_products, "SHARD", 16)
+    monkeypatch.setattr(top_products, "QUERIES", 4)
+    vectors = np.random.default_rng(5).integers(-300, 300, size=(200, 6))
+    table = spark.createDataFrame([(i, v.astype(float).tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = top_products.top_inner_products(table, table.vec_id % 20 == 0, k=5, scale=1.0)
+    found.explain()
+    assert "Broadcast" not in capfd.readouterr().out
+    want = [(q, k + 1, v, -s) for q in range(0, 200, 20)
+            for k, (s, v) in enumerate(sorted((-int(vectors[q] @ vectors[v]), v) for v in range(200) if v != q)[:5])]
+    assert sorted(map(tuple, found.collect())) == sorted(want)
+
+
 def test_languages_and_rejection(spark):
     rng = random.Random(1)
     vocabulary = {"en": "the and with this that from".split(), "de": "der und mit diese dass von".split()}
