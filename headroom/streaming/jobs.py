@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from headroom import SERIES_KEYS
 from headroom.operators.rollup import floor_at_zero
 from headroom.sources.telemetry import has_traffic
+from headroom.streaming.state import start_with_state_on_disk
 from headroom.streaming.upsert_log import batch_writer, read_latest
 
 K = list(SERIES_KEYS)
@@ -39,10 +40,10 @@ def start_ingest(stream: DataFrame, table_path: str, checkpoint: str) -> Streami
     variants are kept as they are.  The ids seen so far are streaming state in
     the checkpoint, so a restart neither loses nor repeats rows.
     """
-    return (stream.dropDuplicates(["sample_id"])
-            .writeStream.format("parquet").outputMode("append")
-            .option("checkpointLocation", checkpoint)
-            .start(table_path))
+    return start_with_state_on_disk(
+        stream.sparkSession, stream.dropDuplicates(["sample_id"])
+        .writeStream.format("parquet").outputMode("append")
+        .option("checkpointLocation", checkpoint), table_path)
 
 
 def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
@@ -67,9 +68,10 @@ def daily_rollup_stream(stream: DataFrame) -> DataFrame:
 
 def start_daily_rollup(stream: DataFrame, table_path: str, checkpoint: str) -> StreamingQuery:
     """Keep the daily rollup current in ``table_path``, one update log folder per batch."""
-    return (daily_rollup_stream(stream).writeStream.outputMode("update")
-            .option("checkpointLocation", checkpoint)
-            .foreachBatch(batch_writer(table_path, DAY_KEYS)).start())
+    return start_with_state_on_disk(
+        stream.sparkSession, daily_rollup_stream(stream).writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(batch_writer(table_path, DAY_KEYS)))
 
 
 def read_daily_rollup(spark: SparkSession, table_path: str) -> DataFrame:
@@ -99,9 +101,10 @@ def overload_stream(stream: DataFrame) -> DataFrame:
 
 def start_overload_alerts(stream: DataFrame, table_path: str, checkpoint: str) -> StreamingQuery:
     """Emit each series-day once it exceeds capacity, and again when its figures change or the alert is withdrawn."""
-    return (overload_stream(stream).writeStream.outputMode("update")
-            .option("checkpointLocation", checkpoint)
-            .foreachBatch(batch_writer(table_path, DAY_KEYS, changes_only=True)).start())
+    return start_with_state_on_disk(
+        stream.sparkSession, overload_stream(stream).writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(batch_writer(table_path, DAY_KEYS, changes_only=True)))
 
 
 def read_overload_alerts(spark: SparkSession, table_path: str) -> DataFrame:

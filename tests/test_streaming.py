@@ -50,6 +50,19 @@ def test_stream_rollup_equals_the_batch_rollup(spark):
     assert (row.n_samples, row.peak, row.capacity) == (3, 130.0, 150.0)
 
 
+def test_growing_state_lies_on_disk(spark):
+    before = spark.conf.getAll
+    for start in (jobs.start_ingest, jobs.start_daily_rollup, jobs.start_overload_alerts):
+        d = tempfile.mkdtemp(prefix="headroom-stream-")
+        deliver(spark, BATCH_1, os.path.join(d, "inbox"), "b1")
+        q = start(telemetry_stream(spark, os.path.join(d, "inbox") + "/*"), os.path.join(d, "table"), os.path.join(d, "ckpt"))
+        q.processAllAvailable()
+        q.stop()
+        stores = q.lastProgress["stateOperators"]
+        assert stores and all("rocksdbPutCount" in s["customMetrics"] for s in stores)
+    assert spark.conf.getAll == before
+
+
 def test_overload_alerts_follow_the_final_capacity(spark):
     got = {(r.macdomain, r.day.day): r for r in run_twice(spark, jobs.start_overload_alerts,
                                                             jobs.read_overload_alerts).collect()}
