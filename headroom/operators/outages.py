@@ -2,42 +2,92 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headroom import SERIES_KEYS
-from headroom.session import written
+from headroom.session import ship_package, task_parallelism, written
 
 K = list(SERIES_KEYS)
 
 LEAST_DAYS = 7       # shorter gaps don't count
 SIMILARITY = 0.5
+BLOCK = 4096         # series of a hub that one task sets against as many others
+CHUNK = 512          # series compared by one matrix product
+
+PAIRS = ("phub string, cmts_a string, macdomain_a string, cmts_b string, macdomain_b string, "
+         "n_a long, n_b long, n_common long, similarity double")
+
+
+def common_days(a: pd.DataFrame, b: pd.DataFrame) -> np.ndarray:
+    """Outage days that each series of ``a`` shares with each of ``b``.
+
+    ``starts`` and ``ends`` hold a series' gaps as day numbers, ends exclusive.  Time is
+    cut where any gap starts or ends, so a gap of years costs no more than one of a week.
+    """
+    cuts = np.unique(np.concatenate([*a["starts"], *a["ends"], *b["starts"], *b["ends"]]))
 
+    def dark(side: pd.DataFrame) -> np.ndarray:
+        rows = np.repeat(np.arange(len(side)), side["starts"].map(len))
+        steps = np.zeros((len(side), len(cuts)), np.float32)
+        np.add.at(steps, (rows, np.searchsorted(cuts, np.concatenate(side["starts"].tolist()))), 1)
+        np.add.at(steps, (rows, np.searchsorted(cuts, np.concatenate(side["ends"].tolist()))), -1)
+        return np.cumsum(steps, axis=1)[:, :-1]
 
-def joint_outages(gaps: DataFrame, least_days: int = LEAST_DAYS, similarity: float = SIMILARITY) -> DataFrame:
+    return ((dark(a) * np.diff(cuts).astype(np.float32)) @ dark(b).T).astype(np.int64)
+
+
+def joint_outages(gaps: DataFrame, least_days: int = LEAST_DAYS, similarity: float = SIMILARITY, block: int = BLOCK) -> DataFrame:
     """Pairs of a hub's series with ``similarity`` = common outage days / days of either.
 
     ``gaps`` is :func:`quality.series_gaps`.  Each pair comes once, ``a`` first by
-    ``cmts``, then ``macdomain``.  Series with similar outages must share one of
-    their rarest outage days: of n days, one of the first n - ceil(similarity * n) + 1.
-    Only series that do are compared, so a day on which half the hub was dark
-    pairs nobody by itself.
+    ``cmts``, then ``macdomain``.  A hub's series are split into blocks of about
+    ``block``, and each two blocks are compared by one task.  So what is shuffled are
+    the series' gaps, once for each block of their hub, and never pairs.
     """
-    days = gaps.where(F.col("gap_days") >= least_days).select(*K, F.explode(F.sequence("gap_start", "gap_end")).alias("day"))
-    dark = days.groupBy("phub", "day").agg(F.count(F.lit(1)).alias("dark"))
-    rarest = F.sort_array(F.collect_list(F.struct("dark", "day")))
-    sets = days.join(dark, ["phub", "day"]).groupBy(*K).agg(rarest.alias("rarest")).select(
-        "phub", F.struct("cmts", "macdomain").alias("name"), F.col("rarest.day").alias("days"), F.size("rarest").alias("n"))
-    sets = written(sets, "outage-days")
-    share = F.lit(similarity)
-    first = sets.select("phub", "name", "n", F.explode(F.slice("days", F.lit(1), (F.col("n") - F.ceil(share * F.col("n")) + 1).cast("int"))).alias("day"))
-    side = lambda df, s: df.select("phub", *[F.col(c).alias(f"{c}_{s}") for c in df.columns if c not in ("phub", "day")], *[c for c in df.columns if c == "day"])
-    pairs = side(first, "a").join(side(first, "b"), ["phub", "day"]).where(
-        (F.col("name_a") < F.col("name_b")) & (F.least("n_a", "n_b") >= share * F.greatest("n_a", "n_b"))).select("phub", "name_a", "name_b").distinct()
-    both = pairs.join(side(sets, "a"), ["phub", "name_a"]).join(side(sets, "b"), ["phub", "name_b"])
-    both = both.withColumn("n_common", F.size(F.array_intersect("days_a", "days_b")))
-    both = both.withColumn("similarity", F.col("n_common") / (F.col("n_a") + F.col("n_b") - F.col("n_common")))
-    return both.where(F.col("similarity") >= share).select(
-        "phub", F.col("name_a.cmts").alias("cmts_a"), F.col("name_a.macdomain").alias("macdomain_a"),
-        F.col("name_b.cmts").alias("cmts_b"), F.col("name_b.macdomain").alias("macdomain_b"),
-        *[F.col(c).cast("long").alias(c) for c in ("n_a", "n_b", "n_common")], "similarity")
+    ship_package(gaps.sparkSession)
+    outages = gaps.where(F.col("gap_days") >= least_days).groupBy(*K).agg(
+        F.collect_list(F.struct(F.unix_date("gap_start").alias("start"), (F.unix_date("gap_end") + 1).alias("end"))).alias("gaps"),
+        F.sum("gap_days").cast("long").alias("n"))
+    outages = written(outages.select(*K, "n", F.col("gaps.start").alias("starts"), F.col("gaps.end").alias("ends")), "outages")
+    blocks = outages.groupBy("phub").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
+    own, other = F.col("own"), F.col("other")
+    sent = (outages.join(blocks, "phub")
+            .withColumn("own", F.pmod(F.xxhash64("cmts", "macdomain"), F.col("blocks")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select(*K, "n", "starts", "ends", "own", F.least(own, other).alias("low"), F.greatest(own, other).alias("high")))
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        series = pd.concat(list(batches)).sort_values(["cmts", "macdomain"], na_position="first")
+        series["place"] = np.arange(len(series))
+        series = series.sort_values("n")
+        low, high = series["low"].iat[0], series["high"].iat[0]
+        sides = [series[series["own"] == block] for block in (low, high)]
+        chunks = [[side.iloc[i:i + CHUNK] for i in range(0, len(side), CHUNK)] for side in sides]
+        for i, a in enumerate(chunks[0]):
+            for j, b in enumerate(chunks[1]):
+                too_different = min(a["n"].max(), b["n"].max()) < similarity * max(a["n"].min(), b["n"].min())
+                if too_different or (low == high and j < i):
+                    continue
+                common = common_days(a, b)
+                share = common / (a["n"].to_numpy()[:, None] + b["n"].to_numpy() - common)
+                found = (common > 0) & (share >= similarity)
+                x, y = np.nonzero(np.triu(found, 1) if low == high and i == j else found)
+                if len(x):
+                    yield named(a.iloc[x], b.iloc[y]).assign(n_common=common[x, y], similarity=share[x, y])
+
+    def named(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
+        """Each row of ``a`` next to that of ``b``, the series that comes first by name as ``a``."""
+        swap = a["place"].to_numpy() > b["place"].to_numpy()
+        pairs = {"phub": a["phub"].to_numpy()}
+        for c in ("cmts", "macdomain", "n"):
+            one, two = a[c].to_numpy(), b[c].to_numpy()
+            pairs |= {f"{c}_a": np.where(swap, two, one), f"{c}_b": np.where(swap, one, two)}
+        return pd.DataFrame(pairs)
+
+    tasks = task_parallelism(gaps.sparkSession, per_core=8)
+    return sent.repartition(tasks, "phub", "low", "high").groupBy("phub", "low", "high").applyInPandas(compare, PAIRS)

@@ -92,6 +92,21 @@ def test_joint_outages_of_one_hub(spark):
     assert got[0].similarity == pytest.approx(7 / 13) and outages.joint_outages(gaps.limit(0)).count() == 0
 
 
+def test_joint_outages_shuffle_no_pairs(spark, monkeypatch):
+    """Whatever the number of blocks, pairs are the same, and none of them is shuffled."""
+    rng = np.random.default_rng(5)
+    dark = {f"dom {i}": {int(d) for s in rng.integers(0, 60, 2) for d in range(s, s + 8)} for i in range(40)}
+    observed = [("hub", "cm", name, DAY + dt.timedelta(days=d)) for name, days in dark.items() for d in {-1, 70} | set(range(70)) - days]
+    gaps = quality.series_gaps(spark.createDataFrame(observed, "phub string, cmts string, macdomain string, day date"))
+    monkeypatch.setattr(outages, "CHUNK", 7)
+    expected = {(*sorted((a, b)), len(dark[a] & dark[b])) for a, b in combinations(dark, 2) if 2 * len(dark[a] & dark[b]) >= len(dark[a] | dark[b])}
+    for block in (4096, 9):
+        pairs = outages.joint_outages(gaps, block=block)
+        assert {(r.macdomain_a, r.macdomain_b, r.n_common) for r in pairs.collect()} == expected and pairs.count() == len(expected) > 20
+        plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+        assert "macdomain_a" not in plan[plan.index("Repartition"):]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_joint_outages_match_sql(spark, folder):
     root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
