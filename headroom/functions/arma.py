@@ -21,6 +21,8 @@ BATCH = 32                # series fitted together; their sums fit in a core's c
 TIE_TOLERANCE = 1e-9      # relative css difference treated as a tie
 EXACT_FIT = 1e-20         # a css below this share of the sum of squares about the mean is zero but for rounding
 SINGULAR_TOLERANCE = 1e-10
+WELL_POSED = 1e-4         # a system this far from singular keeps its digits when its sums are shifted
+SUM_TOLERANCE = 1e-10     # rounding of a css taken from sums, as a share of the sum of squares
 
 
 class Fit(NamedTuple):
@@ -109,6 +111,85 @@ def _fit_batch(series: list[np.ndarray]) -> list[Fit | None]:
     return fits
 
 
+def fit_beginnings(series: list[np.ndarray], ends: list[np.ndarray]) -> list[list[Fit]]:
+    """For each series, the fits of :func:`fit_many` to its first ``end`` points, for each of its ``ends``.
+
+    The sums of a beginning are those of a shorter one and some more, so each series
+    is filtered once, however many of its beginnings are fitted.  Where these sums
+    leave the best ``theta`` in doubt, as for exact fits, the beginning is fitted by itself.
+    """
+    series = [np.asarray(y, dtype=float) for y in series]
+    fits: list[list[Fit | None]] = [[None] * len(e) for e in ends]
+    smooth = [i for i, y in enumerate(series) if np.all(np.isfinite(y))]
+    smooth.sort(key=lambda i: -len(series[i]))
+    for start in range(0, len(smooth), BATCH):
+        rows = smooth[start:start + BATCH]
+        places = [(i, j) for i in rows for j in range(len(ends[i]))]
+        for (i, j), fit in zip(places, _fit_beginnings([series[i] for i in rows], [ends[i] for i in rows])):
+            fits[i][j] = fit
+    unsure = [(i, j) for i, of_series in enumerate(fits) for j, fit in enumerate(of_series) if fit is None]
+    for (i, j), fit in zip(unsure, fit_many([series[i][:ends[i][j]] for i, j in unsure])):
+        fits[i][j] = fit
+    return fits
+
+
+def _fit_beginnings(series: list[np.ndarray], ends: list[np.ndarray]) -> list[Fit | None]:
+    """Fit the beginnings of series ordered from the longest to the shortest; None where the sums leave doubt."""
+    of = np.repeat(np.arange(len(series)), [len(e) for e in ends])
+    end = np.concatenate([np.asarray(e, dtype=int) for e in ends])
+    if not len(end):
+        return []
+    lengths = np.array([len(y) for y in series])
+    z = np.zeros((len(series), lengths[0], 1))
+    for row, y in zip(z, series):
+        row[:len(y), 0] = y - y.mean()
+    by_end = np.argsort(end, kind="stable")
+    due = np.searchsorted(end[by_end], np.arange(lengths[0] + 2))
+
+    filtered = np.zeros((3, len(series), THETA_GRID.size))
+    sums = np.zeros((6, len(series), THETA_GRID.size))
+    at_end = np.zeros((6, len(end), THETA_GRID.size))
+    for t in range(1, lengths[0]):
+        n = int(np.sum(lengths > t))
+        one, lag, now = g = filtered[:, :n]
+        g *= -THETA_GRID
+        one += 1.0
+        lag += z[:n, t - 1]
+        now += z[:n, t]
+        for total, a, b in zip(sums, (one, one, lag, one, lag, now), (one, lag, lag, now, now, now)):
+            total[:n] += a * b
+        ending = by_end[due[t + 1]:due[t + 2]]
+        at_end[:, ending] = sums[:, of[ending]]
+
+    # less the mean of the beginning instead of the series'
+    beginnings = [series[i][:e] for i, e in zip(of, end)]
+    means = np.array([y.mean() if len(y) else 0.0 for y in beginnings])
+    d = (means - np.array([y.mean() for y in series])[of])[:, None]
+    s11, s1l, sll, s1y, sly, syy = at_end
+    about = d * d * s11
+    l1, y1 = s1l - d * s11, s1y - d * s11
+    ll, ly, yy = sll - 2 * d * s1l + about, sly - d * (s1l + s1y) + about, syy - 2 * d * s1y + about
+    det = s11 * ll - l1 * l1
+    sure = (end >= MIN_POINTS) & np.all((det > WELL_POSED * s11 * ll) & (ll > WELL_POSED * sll), axis=1)
+    safe = np.where(sure[:, None], det, 1.0)
+    c, phi = (ll * y1 - l1 * ly) / safe, (s11 * ly - l1 * y1) / safe
+    css = yy - c * y1 - phi * ly
+    best = css.min(axis=1, keepdims=True)
+    sure &= np.sum(css <= best + TIE_TOLERANCE * np.abs(best) + SUM_TOLERANCE * syy, axis=1) == 1
+
+    found = np.flatnonzero(sure)
+    k = css.argmin(axis=1)[found]
+    c, phi, theta = c[found, k], phi[found, k], THETA_GRID[k]
+    starts = np.concatenate([[0], np.cumsum(end[found])])
+    values = np.concatenate([np.zeros(0), *[beginnings[i] - means[i] for i in found]])
+    errors = residuals_many(values, starts, c, phi, theta)
+    fits: list[Fit | None] = [None] * len(end)
+    for n, i in enumerate(found):
+        e = errors[starts[n]:starts[n + 1]]
+        fits[i] = Fit(float(c[n] + means[i] * (1 - phi[n])), float(phi[n]), float(theta[n]), float(e @ e), "ok", float(e[-1]))
+    return fits
+
+
 def fit_css(y: np.ndarray) -> tuple[float, float, float, float, str]:
     """``(c, phi, theta, css, status)`` of one series; see :func:`fit_many`."""
     return fit_many([y])[0][:5]

@@ -15,7 +15,7 @@ from headroom.operators import arima, rollup
 from headroom.operators.arrays import map_batches, series_arrays
 from headroom.operators.series import HORIZON
 from headroom.plans.rollups import telemetry
-from headroom.session import new_output, written
+from headroom.session import new_output, task_parallelism, written
 
 K = list(SERIES_KEYS)
 
@@ -56,20 +56,25 @@ def run_breach_probability(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_histories(daily: DataFrame) -> DataFrame:
-    """What was known of a series at its last day with data in each month.
+    """Each series with what was known of it at its last day with data in each month.
 
-    ``K, last_day, capacity, values``: that day, the largest capacity seen and all
-    points up to then.  ``daily`` is :func:`rollup.daily_values_with_capacity`.
+    ``K, values, ends, last_days, capacities``: all its points and, for each of those
+    days by which a capacity was known, the number of points up to then, the day as a
+    number and the largest capacity seen.  ``daily`` is
+    :func:`rollup.daily_values_with_capacity`.
     """
     so_far = Window.partitionBy(*K).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    known = daily.withColumn("capacity", F.max("capacity").over(so_far)).where("value IS NOT NULL")
+    spread = daily.repartition(task_parallelism(daily.sparkSession), *K)
+    known = spread.withColumn("capacity", F.max("capacity").over(so_far)).where("value IS NOT NULL")
     points = known.groupBy(*K).agg(F.sort_array(F.collect_list(F.struct("day", "value", "capacity"))).alias("points"))
-    month = lambda i: F.trunc(F.get("points", i)["day"], "month")
-    ends = F.filter(F.sequence(F.lit(0), F.size("points") - 1), lambda i: ~month(i).eqNullSafe(month(i + 1)))
-    at = points.select(*K, "points", F.explode(ends).alias("at"))
-    return at.select(*K, F.get("points", F.col("at"))["day"].alias("last_day"),
-                     F.get("points", F.col("at"))["capacity"].alias("capacity"),
-                     F.slice("points.value", F.lit(1), F.col("at") + 1).alias("values"))
+    point = lambda i: F.get("points", i)
+    month = lambda i: F.trunc(point(i)["day"], "month")
+    ends = F.filter(F.sequence(F.lit(1), F.size("points")),
+                    lambda n: ~month(n - 1).eqNullSafe(month(n)) & point(n - 1)["capacity"].isNotNull())
+    return points.withColumn("ends", ends).where(F.size("ends") > 0).select(
+        *K, F.col("points.value").alias("values"), "ends",
+        F.transform("ends", lambda n: F.unix_date(point(n - 1)["day"])).alias("last_days"),
+        F.transform("ends", lambda n: point(n - 1)["capacity"]).alias("capacities"))
 
 
 def replay_forecasts(daily: DataFrame, horizon: int = HORIZON) -> DataFrame:
@@ -78,7 +83,15 @@ def replay_forecasts(daily: DataFrame, horizon: int = HORIZON) -> DataFrame:
     ``K, origin, step, date, forecast, capacity, actual, predicted_breach,
     actual_breach`` for each forecast day that has data, where a capacity was known.
     """
-    fits = arima.fit_arrays(monthly_histories(daily).where("capacity IS NOT NULL"), horizon)
+    def replay(pdf):
+        series = [np.asarray(v, float) for v in pdf["values"]]
+        fits = arma.fit_beginnings(series, list(pdf["ends"]))
+        return {"forecasts": [[arma.forecast_fit(y[:end], fit, horizon) for end, fit in zip(ends, of_series)]
+                              for y, ends, of_series in zip(series, pdf["ends"], fits)]}
+
+    replayed = map_batches(monthly_histories(daily), replay, [StructField("forecasts", ArrayType(ArrayType(DoubleType())))], ("values", "ends"))
+    fits = replayed.select(*K, F.inline(F.arrays_zip("last_days", "capacities", "forecasts"))).select(
+        *K, F.date_from_unix_date("last_days").alias("last_day"), F.col("capacities").alias("capacity"), F.col("forecasts").alias("forecast"))
     steps = arima.explode_forecast(fits.withColumn("origin", F.col("last_day")), K, ("capacity", "origin"))
     actual = daily.where("value IS NOT NULL").select(*K, F.col("day").alias("date"), F.col("value").alias("actual"))
     return steps.join(actual, K + ["date"]).select(

@@ -1,6 +1,7 @@
 """The ARIMA(1,0,1) kernel against fixed examples and a brute-force search."""
 
 import numpy as np
+import pytest
 
 from headroom.functions import arma
 
@@ -127,3 +128,19 @@ def test_series_scored_together_get_the_residuals_they_get_alone():
     got = arma.residuals_many(np.concatenate(series), starts, c, phi, theta)
     for i, y in enumerate(series):
         np.testing.assert_allclose(got[starts[i]:starts[i + 1]], arma.residuals(y, c[i], phi[i], theta[i])[1], rtol=1e-12)
+
+
+def test_beginnings_are_fitted_in_one_pass(monkeypatch):
+    """As fitting each beginning by itself; only those whose sums leave doubt are."""
+    rng = np.random.default_rng(11)
+    walk = 50 + np.cumsum(rng.normal(0, 1, 300))
+    series = [walk, rng.normal(20, 3, 90), np.arange(60.0), np.append(np.full(40, 7.0), rng.normal(900, 5, 40)), np.array([1.0, np.inf] * 5), np.array([3.0])]
+    ends = [np.arange(30, 301, 30), np.array([2, 31, 90]), np.array([31, 60]), np.array([40, 45, 80]), np.array([1, 10]), np.array([1])]
+    expected = [arma.fit_many([y[:end] for end in at]) for y, at in zip(series, ends)]
+    alone, fit_many = [], arma.fit_many
+    monkeypatch.setattr(arma, "fit_many", lambda ys: alone.extend(ys) or fit_many(ys))
+    for found, fits in zip(arma.fit_beginnings(series, ends), expected):
+        for one, other in zip(found, fits, strict=True):
+            assert one.status == other.status and one[:4] == pytest.approx(other[:4], rel=1e-6, abs=1e-9, nan_ok=True)
+            assert one.last_error == pytest.approx(other.last_error, rel=1e-6, abs=1e-9)
+    assert not any(len(y) > 80 for y in alone)
