@@ -7,82 +7,69 @@ and closed when it sends again.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from datetime import timedelta
 
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from headroom import SERIES_KEYS
-from headroom.session import ship_package
-from headroom.streaming.upsert_log import batch_writer, read_latest
+from headroom.streaming.upsert_log import batch_writer, latest_before, read_latest
 
 K = list(SERIES_KEYS)
 SILENCE = timedelta(days=7)
-MICROSECOND = timedelta(microseconds=1)
-KEYS = ", ".join(f"{k} string" for k in K)
 
 
-def _first_and_last_arrivals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Only the first and last arrival of each series and day: no silence fits between them.
+def series_arrivals(batch: DataFrame, before: DataFrame | None, silence: timedelta = SILENCE) -> DataFrame:
+    """``K, last, known, ended``: each series' last arrival, the one known before, and the silences that ended.
 
-    ``arrived`` is in microseconds, and ``clock`` the same as a time in UTC, where no hour is skipped or repeated.
+    ``before`` holds ``K, last`` as of the previous batch.  Arrivals are reduced to
+    the first and last of each series and day, between which no silence fits, so a
+    busy series is a small group too.
     """
-    for batch in batches:
-        ends = pa.Table.from_batches([batch]).group_by([*K, "day"]).aggregate([("arrived", "min"), ("arrived", "max")])
-        for end in ("arrived_min", "arrived_max"):
-            arrived = ends[end].cast(pa.timestamp("us")).cast(pa.int64())
-            rows = ends.select(K).append_column("arrived", arrived)
-            yield from rows.append_column("clock", arrived.cast(pa.timestamp("us", "UTC"))).to_batches()
-
-
-def silence_stream(stream: DataFrame, silence: timedelta = SILENCE) -> DataFrame:
-    """``K, silent_since, resumed_at`` whenever a silence of over ``silence`` is noticed or ends.
-
-    ``resumed_at`` is null while the series is silent.  Rows have to arrive in
-    the order of ``ingest_ts``; those without it are ignored.  ``silence`` is
-    at least a day.  Before shuffling, each series' arrivals are reduced to two
-    a day, so that a busy series is a small group too.
+    daily = batch.where("ingest_ts IS NOT NULL").groupBy(*K, F.to_date("ingest_ts").alias("day")).agg(
+        F.array(F.min("ingest_ts"), F.max("ingest_ts")).alias("ends"))
+    arrivals = daily.select(*K, F.explode("ends").alias("at"), F.lit(None).cast("timestamp_ntz").alias("known"))
+    if before is not None:
+        arrivals = arrivals.unionByName(before.select(*K, F.col("last").alias("at"), F.col("last").alias("known")))
+    series = Window.partitionBy(*K)
+    steps = arrivals.withColumn("known", F.max("known").over(series.orderBy("at").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+    steps = steps.where("known IS NULL OR at >= known").withColumn("since", F.lag("at").over(series.orderBy("at")))
+    ended = F.when(F.col("at") - F.col("since") > F.lit(silence), F.struct(F.col("since").alias("silent_since"), F.col("at").alias("resumed_at")))
+    return steps.groupBy(*K).agg(F.max("at").alias("last"), F.max("known").alias("known"), F.collect_list(ended).alias("ended"))
+
+
+def silence_writer(path: str, silence: timedelta = SILENCE) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that logs alerts in ``path`` and each series' last arrival in ``path/arrivals``.
+
+    Rows have to arrive in the order of ``ingest_ts``; those without it are ignored.
+    ``silence`` is at least a day.
     """
-    ship_package(stream.sparkSession)
-    length = silence // MICROSECOND
-
-    def follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        last = state.get[0] if state.exists else None
-        since, resumed = [], []
-        if state.hasTimedOut:
-            since, resumed = [last], [None]
-            state.update((last,))  # kept without a timer until the series sends again
-        else:
-            for now in sorted(t for b in batches for t in b["arrived"].tolist()):
-                if last is not None and now - last > length:
-                    since.append(last)
-                    resumed.append(now)
-                last = now if last is None else max(last, now)
-            state.update((last,))
-            # The watermark is a millisecond behind the latest arrival, and a timer has to lie beyond it.
-            state.setTimeoutTimestamp(max((last + length) // 1000 - 1, state.getCurrentWatermarkMs() + 1))
-        if since:
-            rows = pd.DataFrame({k: [v] * len(since) for k, v in zip(K, key)})
-            rows["silent_since"] = pd.to_datetime(pd.Series(since, dtype="Int64"), unit="us")
-            rows["resumed_at"] = pd.to_datetime(pd.Series(resumed, dtype="Int64"), unit="us")
-            yield rows
-
-    arrivals = stream.where("ingest_ts IS NOT NULL").select(*K, F.to_date("ingest_ts").alias("day"), F.col("ingest_ts").alias("arrived"))
-    ends = arrivals.mapInArrow(_first_and_last_arrivals, f"{KEYS}, arrived long, clock timestamp")
-    return ends.withWatermark("clock", "1 millisecond").groupBy(*K).applyInPandasWithState(
-        follow, f"{KEYS}, silent_since timestamp_ntz, resumed_at timestamp_ntz", "last long", "update", GroupStateTimeout.EventTimeTimeout)
+    arrivals = f"{path.rstrip('/')}/arrivals"
+    keep, alert = batch_writer(arrivals, K), batch_writer(path, K + ["silent_since"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        series = series_arrivals(batch, latest_before(batch.sparkSession, arrivals, K, batch_id), silence).persist()
+        try:
+            now, then = series.agg(F.max("last"), F.max("known")).first()
+            sent = F.col("known").isNull() | (F.col("last") > F.col("known"))
+            silent_at = lambda clock: F.lit(clock).cast("timestamp_ntz") - F.col("last") > F.lit(silence)
+            fallen_silent = silent_at(now) & (sent | ~silent_at(then))
+            open_alerts = series.where(fallen_silent).select(
+                *K, F.col("last").alias("silent_since"), F.lit(None).cast("timestamp_ntz").alias("resumed_at"))
+            keep(series.where(sent).select(*K, "last"), batch_id)
+            alert(series.select(*K, F.inline("ended")).unionByName(open_alerts), batch_id)
+        finally:
+            series.unpersist()
+
+    return write
 
 
 def start_silence_alerts(stream: DataFrame, table_path: str, checkpoint: str) -> StreamingQuery:
     """Raise an alert when a series falls silent, and close it when the series sends again."""
-    return (silence_stream(stream).writeStream.outputMode("update")
-            .option("checkpointLocation", checkpoint)
-            .foreachBatch(batch_writer(table_path, K + ["silent_since"])).start())
+    return (stream.select(*K, "ingest_ts").writeStream.option("checkpointLocation", checkpoint)
+            .foreachBatch(silence_writer(table_path)).start())
 
 
 def read_silence_alerts(spark: SparkSession, table_path: str) -> DataFrame:

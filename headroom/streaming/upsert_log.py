@@ -49,6 +49,11 @@ def read_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     return latest
 
 
+def latest_before(spark: SparkSession, path: str, keys: list[str], batch_id: int) -> DataFrame | None:
+    """The latest row of every key before batch ``batch_id``, so the same when the batch is replayed; None without any."""
+    return _latest(spark, path.rstrip("/"), keys, batch_id)
+
+
 def _finished(spark: SparkSession, folder: str) -> list[int]:
     """Ids of the batches whose output in ``folder`` is complete."""
     jvm = spark.sparkContext._jvm

@@ -209,3 +209,18 @@ def test_silent_series_alert_and_resume(spark):
     assert seen[:2] == [[], [first]]
     assert seen[2] == sorted([(KEY[0], "2018-01-01 00:00:00", "2018-01-09 00:00:00"), (KEY[0], "2018-01-09 00:00:00", "2018-01-20 00:00:00"),
                               (OTHER[0], "2018-01-08 00:00:01", "None"), (third[0], "2018-01-08 00:00:01", "None")])
+
+
+def test_silence_is_told_to_the_microsecond_without_python(spark):
+    d = tempfile.mkdtemp(prefix="headroom-silent-")
+    start = "2018-01-01 00:00:00"
+    for i, (key, at) in enumerate([(KEY, start), (OTHER, "2018-01-08 00:00:00"), (OTHER, "2018-01-08 00:00:00.000001")]):
+        arrived = telemetry(spark, [(i, key, 0, 0, 100.0, 1.0)]).withColumn("ingest_ts", F.lit(at).cast("timestamp_ntz"))
+        arrived.coalesce(1).write.parquet(f"{d}/inbox/{i}")
+        q = silence.start_silence_alerts(telemetry_stream(spark, f"{d}/inbox/*"), f"{d}/table", f"{d}/ckpt")
+        q.processAllAvailable()
+        q.stop()
+        alerts = silence.read_silence_alerts(spark, f"{d}/table").collect()
+        assert [(r.phub, str(r.silent_since), r.resumed_at) for r in alerts] == [(KEY[0], start, None)] * (i == 2)
+    plan = silence.series_arrivals(arrived, None)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Python" not in plan and "Pandas" not in plan
