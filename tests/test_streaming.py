@@ -9,6 +9,7 @@ from headroom.operators import rollup
 from headroom.streaming import jobs, silence
 from headroom.streaming.rollup_table import RollupTable
 from headroom.streaming.source import telemetry_stream
+from headroom.streaming.state import start_with_state_on_disk
 from headroom.streaming.upsert_log import batch_writer, read_latest
 from tests.helpers import KEY, telemetry
 
@@ -63,6 +64,18 @@ def test_growing_state_lies_on_disk(spark):
     assert spark.conf.getAll == before
 
 
+def test_streams_collect_sets_without_sorting(spark):
+    d = tempfile.mkdtemp(prefix="headroom-stream-")
+    deliver(spark, BATCH_1, os.path.join(d, "inbox"), "b1")
+    found = []
+    limit = lambda batch, _: found.append(int(batch.sparkSession.conf.get("spark.sql.objectHashAggregate.sortBased.fallbackThreshold")))
+    q = start_with_state_on_disk(spark, telemetry_stream(spark, os.path.join(d, "inbox") + "/*").writeStream
+                                 .option("checkpointLocation", os.path.join(d, "ckpt")).foreachBatch(limit))
+    q.processAllAvailable()
+    q.stop()
+    assert found and min(found) >= 10_000
+
+
 def test_overload_alerts_follow_the_final_capacity(spark):
     got = {(r.macdomain, r.day.day): r for r in run_twice(spark, jobs.start_overload_alerts,
                                                             jobs.read_overload_alerts).collect()}
