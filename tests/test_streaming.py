@@ -76,6 +76,16 @@ def test_streams_collect_sets_without_sorting(spark):
     assert found and min(found) >= 10_000
 
 
+def test_ingest_looks_up_each_sample_once(spark):
+    d = tempfile.mkdtemp(prefix="headroom-stream-")
+    deliver(spark, BATCH_1 + BATCH_2, os.path.join(d, "inbox"), "b1")
+    q = jobs.start_ingest(telemetry_stream(spark, os.path.join(d, "inbox") + "/*"), os.path.join(d, "table"), os.path.join(d, "ckpt"))
+    q.processAllAvailable()
+    q.stop()
+    batch = next(p for p in q.recentProgress if p["numInputRows"])
+    assert batch["stateOperators"][0]["customMetrics"]["rocksdbGetCount"] == len(BATCH_1 + BATCH_2)
+
+
 def test_overload_alerts_follow_the_final_capacity(spark):
     got = {(r.macdomain, r.day.day): r for r in run_twice(spark, jobs.start_overload_alerts,
                                                             jobs.read_overload_alerts).collect()}
