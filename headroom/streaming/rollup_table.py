@@ -5,7 +5,7 @@ Layout below the table folder, where ``merge=N`` counts the merges from 0:
 * ``days/merge=N/month=…`` – the months that merge ``N`` touched, whole: one row
   per series and day with its largest traffic, sum, count and largest capacity.
   The newest committed version of each month is the table.
-* ``seen/merge=N/month=…`` – ids of the samples that merge ``N`` counted; copies
+* ``seen/merge=N/month=…`` – ids of the samples with traffic in merge ``N``; copies
   of a sample share its day, so a batch is checked only against the ids of the
   months it touches.
 * ``_commits/N.B`` – written last: merge ``N`` was batch ``B``.
@@ -29,6 +29,7 @@ from headroom.sources.telemetry import has_traffic
 K = list(SERIES_KEYS)
 DAY_KEYS = K + ["day"]
 DAYS = ", ".join(f"{k} string" for k in K) + ", day date, max_traffic double, sum_traffic double, n long, max_capacity double"
+ID = "sample_id long"
 
 
 class RollupTable:
@@ -77,7 +78,7 @@ class RollupTable:
 
     def _load(self, kind: str, schema: str, parts: list[tuple[int, int]]) -> DataFrame:
         if not parts:
-            return self.spark.createDataFrame([], schema)
+            return self.spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*")
         root = f"{self.path}/{kind}"
         return self.spark.read.schema(schema).parquet(*[f"{root}/merge={merge}/month={month}" for month, merge in parts])
 
@@ -87,32 +88,36 @@ class RollupTable:
         return self._load("days", DAYS, [p for p in newest.items() if months is None or p[0] in months])
 
     def merge(self, batch: DataFrame, batch_id: int) -> bool:
-        """Merge one telemetry batch; returns False when it was already merged.  Batches may arrive in any order."""
+        """Merge one telemetry batch; returns False when it was already merged.  Batches may arrive in any order.
+
+        The batch is read several times: persist one that is costly to compute or could come out differently.
+        """
         done = self._merges()
         if batch_id in done:
             return False
         merges, merge = set(done.values()), self._next_merge()
         month = (F.year("day") * 100 + F.month("day")).alias("month")
-        counted = (batch.where(has_traffic())
-                   .select(*K, "sample_id", "ts", "traffic", "capacity")
-                   .distinct()
-                   .withColumn("day", F.to_date("ts"))
-                   .select("*", month)
-                   .persist())
+        counted = batch.where(has_traffic()).select(*K, "sample_id", "ts", F.to_date("ts").alias("day"), "traffic", "capacity")
+        ids = counted.select("sample_id", month)
+        touched = {r.month for r in ids.select("month").distinct().collect()}
+        earlier = [p for p in self._months("seen", merges) if p[0] in touched]
+        (ids.repartition("month", F.pmod(F.xxhash64("sample_id"), F.lit(32)))
+         .write.partitionBy("month").parquet(f"{self.path}/seen/merge={merge}"))
+        own = self._load("seen", ID, [p for p in self._months("seen", {merge})])
+        # Only ids are compared with earlier ones; the rows themselves move once, to their series and day.
+        again = own.join(self._load("seen", ID, earlier), "sample_id", "left_semi").distinct().persist()
         try:
-            touched = {r.month for r in counted.select("month").distinct().collect()}
-            seen = self._load("seen", "sample_id long", [p for p in self._months("seen", merges) if p[0] in touched])
-            new = counted.join(seen, "sample_id", "left_anti")
-            (new.select("sample_id", "month").repartition("month", F.pmod(F.xxhash64("sample_id"), F.lit(32)))
-             .write.partitionBy("month").parquet(f"{self.path}/seen/merge={merge}"))
-            added = new.select(*DAY_KEYS, F.col("traffic").alias("max_traffic"), F.col("traffic").alias("sum_traffic"),
-                               F.lit(1).cast("long").alias("n"), F.col("capacity").alias("max_capacity"))
+            again.count()  # with its size known, few ids are broadcast
+            new = counted.join(again, "sample_id", "left_anti").repartition(*DAY_KEYS).distinct()
+            added = new.groupBy(*DAY_KEYS).agg(
+                F.max("traffic").alias("max_traffic"), F.sum("traffic").alias("sum_traffic"),
+                F.count(F.lit(1)).alias("n"), F.max("capacity").alias("max_capacity"))
             days = self._days(merges, touched).unionByName(added).groupBy(*DAY_KEYS).agg(
                 F.max("max_traffic").alias("max_traffic"), F.sum("sum_traffic").alias("sum_traffic"),
                 F.sum("n").alias("n"), F.max("max_capacity").alias("max_capacity"))
             days.select("*", month).write.partitionBy("month").parquet(f"{self.path}/days/merge={merge}")
         finally:
-            counted.unpersist()
+            again.unpersist()
         self._fs.create(self._commit_path(batch_id, merge), False).close()
         return True
 

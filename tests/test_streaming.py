@@ -170,6 +170,18 @@ def test_batches_merge_in_any_order(spark):
     assert table.last_committed() == 2
 
 
+def test_merging_keeps_only_ids_that_came_before(spark, monkeypatch):
+    table = RollupTable(spark, tempfile.mkdtemp(prefix="headroom-ids-"))
+    first = [(1, KEY, 1, 1, 100.0, 5.0), (2, KEY, 1, 2, 100.0, 7.0)]
+    second = telemetry(spark, first[1:] + [(3, KEY, 1, 3, 100.0, 9.0)] * 2)
+    kept, persist = [], type(second).persist
+    table.merge(telemetry(spark, first), 0)
+    monkeypatch.setattr(type(second), "persist", lambda df, *level: kept.append([tuple(r) for r in df.collect()]) or persist(df, *level))
+    table.merge(second, 1)
+    assert kept == [[(2,)]]  # not the rows of the batch
+    assert [(r.n_samples, r.average) for r in table.read().collect()] == [(3, 7.0)]
+
+
 def test_merging_rewrites_only_the_months_of_a_batch(spark):
     path = tempfile.mkdtemp(prefix="headroom-months-")
     table = RollupTable(spark, path)
